@@ -9,9 +9,10 @@ cluster's checkpoint directory and return what they stored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickbars.operators import bars, validate
-from tickbars.sources import tables
+from tickbars.operators import bars, exchanges, export, lookups, reports, tickers, validate
+from tickbars.sources import exchange_csv, tables, workdir
 
 
 def _valid_trades(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,3 +42,164 @@ def bars_1m_consolidated(spark: SparkSession, folder: str) -> DataFrame:
 def bars_1d_consolidated(spark: SparkSession, folder: str) -> DataFrame:
     """New York daily bars under consolidated-tape rules."""
     return bars.bars_1d_consolidated(_valid_trades(spark, folder))
+
+
+# ---------------------------------------------------------------- exports
+
+EXPORT_TICKER = "QXZ"
+
+
+def export_ticker_bars(spark: SparkSession, folder: str, ticker: str = EXPORT_TICKER) -> DataFrame:
+    """One ticker's consolidated one-minute bars in the export format."""
+    return export.export_ticker_bars(bars.bars_1m_consolidated(_valid_trades(spark, folder)), ticker)
+
+
+def export_ticker_daily_bars(spark: SparkSession, folder: str, ticker: str = EXPORT_TICKER) -> DataFrame:
+    """One ticker's consolidated daily bars in the export format."""
+    return export.export_ticker_bars(bars.bars_1d_consolidated(_valid_trades(spark, folder)), ticker)
+
+
+def export_all_ticker_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ticker's consolidated one-minute bars in the export format, ticker first."""
+    return export.export_bars(bars.bars_1m_consolidated(_valid_trades(spark, folder)), with_ticker=True)
+
+
+def export_live_bars(spark: SparkSession, folder: str, ticker: str = EXPORT_TICKER) -> DataFrame:
+    """One ticker's live one-minute bars in the export format."""
+    return export.export_ticker_bars(bars.bars_1m(_valid_trades(spark, folder)), ticker)
+
+
+# ---------------------------------------------------------------- flags and code tables
+
+
+def trade_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """The two stored eligibility flags of every valid trade."""
+    return lookups.trade_flags(_valid_trades(spark, folder))
+
+
+def consolidated_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Consolidated-tape eligibility flags of every valid trade."""
+    return lookups.consolidated_flags(_valid_trades(spark, folder))
+
+
+def sql_rule_functions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every flag computed in SQL by the rule functions registered by name."""
+    return lookups.flags_by_sql(spark, _valid_trades(spark, folder))
+
+
+def decode_venues(spark: SparkSession, folder: str) -> DataFrame:
+    """Venue names of every valid trade's exchange and reporting facility."""
+    return lookups.decode_venues(_valid_trades(spark, folder))
+
+
+def decode_tape(spark: SparkSession, folder: str) -> DataFrame:
+    """Tape label of every valid trade."""
+    return lookups.decode_tape(_valid_trades(spark, folder))
+
+
+def decode_conditions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale-condition labels of every valid trade."""
+    return lookups.decode_conditions(_valid_trades(spark, folder))
+
+
+def lookup_exchange(spark: SparkSession, folder: str) -> DataFrame:
+    """Venue attributes of every valid trade from the latest venue reference response."""
+    venues = exchanges.venue_table(tables.read_exchange_feed(spark, folder))
+    return lookups.lookup_exchange(_valid_trades(spark, folder), venues)
+
+
+# ---------------------------------------------------------------- trade reports
+
+BACKFILL_CUTOFF = "2024-03-15"
+
+
+def quarantine_bad_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Trade rows that break the format's rules, with the rules they break."""
+    return validate.quarantine_trades(tables.read_raw_trades(spark, folder))
+
+
+def dedupe_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid trades with repeated rows removed."""
+    return reports.dedupe_trades(_valid_trades(spark, folder))
+
+
+def late_trade_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid trades delivered in a file dated differently from their trade date."""
+    return reports.late_trade_report(_valid_trades(spark, folder))
+
+
+def venue_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily prints, volume and volume share per venue."""
+    return reports.venue_daily_volume(_valid_trades(spark, folder))
+
+
+def condition_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each sale-condition code occurs, with its exclusion sets."""
+    return reports.condition_usage(_valid_trades(spark, folder))
+
+
+def plan_backfill(spark: SparkSession, folder: str, cutoff: str = BACKFILL_CUTOFF) -> DataFrame:
+    """Daily trade files to load up to the cutoff, newest first."""
+    files = tables.read_raw_trades(spark, folder).select(F.col("source_file").alias("path"))
+    return reports.plan_backfill(files, cutoff)
+
+
+# ---------------------------------------------------------------- ticker snapshots
+
+AS_OF_DATE = "2024-02-29"
+
+
+def _stored_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    return validate.conform_snapshots(tables.read_raw_tickers(spark, folder))
+
+
+def quarantine_bad_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot rows whose file name or numbers break the table's rules."""
+    return validate.quarantine_snapshots(tables.read_raw_tickers(spark, folder))
+
+
+def ticker_snapshot_latest(spark: SparkSession, folder: str, as_of: str = AS_OF_DATE) -> DataFrame:
+    """Each ticker's attributes from its latest snapshot on or before the as-of date."""
+    return tickers.snapshot_as_of(_stored_tickers(spark, folder), as_of)
+
+
+def ticker_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Attributes of each ticker that changed from one snapshot to its next."""
+    return tickers.ticker_changes(_stored_tickers(spark, folder))
+
+
+def ticker_listing_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last snapshot date per ticker and the snapshot days it missed."""
+    return tickers.ticker_listing_spans(_stored_tickers(spark, folder))
+
+
+def daily_market_cap(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily close valued by the latest weighted shares outstanding."""
+    daily = bars.bars_1d(_valid_trades(spark, folder))
+    return tickers.daily_market_cap(daily, _stored_tickers(spark, folder))
+
+
+# ---------------------------------------------------------------- venue reference feed
+
+
+def flatten_exchange_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every venue record of every saved reference response."""
+    return exchanges.flatten_feed(tables.read_exchange_feed(spark, folder))
+
+
+def exchange_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Venue ids shared by several records of one response."""
+    return exchanges.exchange_id_conflicts(tables.read_exchange_feed(spark, folder))
+
+
+def exchange_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes of the venue table from each saved response to the next."""
+    return exchanges.exchange_changes(tables.read_exchange_feed(spark, folder))
+
+
+def load_exchange_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The venue lookup table of the latest response, written to CSV and read back."""
+    venues = exchanges.venue_table(tables.read_exchange_feed(spark, folder))
+    path = workdir.new_run_folder(spark, "exchanges") + "/exchanges.csv"
+    exchange_csv.write_exchanges_csv(venues, path)
+    return exchange_csv.read_exchanges_csv(spark, path)

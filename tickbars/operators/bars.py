@@ -29,8 +29,14 @@ DAY = "day"
 PRICE_DECIMAL = "decimal(27,10)"
 SIZE_DECIMAL = "decimal(10,0)"
 KEY_DECIMAL = "decimal(38,0)"
-_TWO_POW_64 = F.expr("CAST(18446744073709551616 AS DECIMAL(20,0))")
-_TWO_POW_63 = F.expr("CAST(9223372036854775808 AS DECIMAL(19,0))")
+
+
+def _two_pow_64() -> Column:
+    return F.expr("CAST(18446744073709551616 AS DECIMAL(20,0))")
+
+
+def _two_pow_63() -> Column:
+    return F.expr("CAST(9223372036854775808 AS DECIMAL(19,0))")
 
 PARTIAL_COLUMNS = [
     "ticker",
@@ -60,7 +66,7 @@ def bucket_start_ns(grain: str) -> Column:
 def order_key(bucket_ns: Column) -> Column:
     """Trade order within a bucket, packed into one decimal."""
     offset = (F.col("time_ns") - bucket_ns).cast("decimal(18,0)")
-    return (offset * _TWO_POW_64 + (F.col("sequence_number").cast("decimal(20,0)") + _TWO_POW_63)).cast(KEY_DECIMAL)
+    return (offset * _two_pow_64() + (F.col("sequence_number").cast("decimal(20,0)") + _two_pow_63())).cast(KEY_DECIMAL)
 
 
 def notional() -> Column:
@@ -150,7 +156,7 @@ def rollup_to_days(minute_partials: DataFrame, consolidated: bool = False) -> Da
     midnight, so the day's open and close are exactly those of its trades.
     """
     day_start = timecols.ny_day_start_of_ts(F.col("time"))
-    shift = (timecols.epoch_ns_of_ts(F.col("time")) - timecols.epoch_ns_of_ts(day_start)).cast("decimal(18,0)") * _TWO_POW_64
+    shift = (timecols.epoch_ns_of_ts(F.col("time")) - timecols.epoch_ns_of_ts(day_start)).cast("decimal(18,0)") * _two_pow_64()
     shifted = minute_partials.withColumns(
         {
             "time": day_start,

@@ -110,7 +110,7 @@ def snapshot_date(snapshot_file: Column | str = "snapshot_file") -> Column:
     name = F.col(snapshot_file) if isinstance(snapshot_file, str) else snapshot_file
     return F.when(
         name.rlike(SNAPSHOT_FILE_PATTERN),
-        F.try_to_date(F.substring(name, 1, 10), F.lit("yyyy-MM-dd")),
+        F.try_to_date(F.substring(name, 1, 10), "yyyy-MM-dd"),
     )
 
 
