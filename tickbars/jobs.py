@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.operators import bars, exchanges, export, lookups, reports, tickers, validate
-from tickbars.sources import exchange_csv, tables, workdir
+from tickbars.plans import warehouse
+from tickbars.sources import exchange_csv, store, tables, workdir
 
 
 def _valid_trades(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,3 +204,90 @@ def load_exchange_feed(spark: SparkSession, folder: str) -> DataFrame:
     path = workdir.new_run_folder(spark, "exchanges") + "/exchanges.csv"
     exchange_csv.write_exchanges_csv(venues, path)
     return exchange_csv.read_exchanges_csv(spark, path)
+
+
+# ---------------------------------------------------------------- stored warehouse
+
+SCAN_TICKERS = ["QXZ", "ZVQ"]
+SCAN_START_NS = 1_704_205_800_000_000_000  # 2024-01-02T14:30:00Z
+SCAN_END_NS = 1_704_402_000_000_000_000  # 2024-01-04T21:00:00Z
+RELOAD_FILE = "2024-01-05.csv.zst"
+UPSERT_STORED_THROUGH = "2024-02-15"
+FILES_PER_LOAD = 5
+
+
+def rebuild_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Recreate every stored table from the raw trades and tickers; returns each table's row count.
+
+    The rebuild runs twice into the same root to show that it replaces
+    rather than appends.
+    """
+    root = workdir.new_run_folder(spark, "warehouse")
+    raw_trades, raw_tickers = tables.read_raw_trades(spark, folder), tables.read_raw_tickers(spark, folder)
+    warehouse.rebuild_warehouse(spark, raw_trades, raw_tickers, root)
+    return warehouse.rebuild_warehouse(spark, raw_trades, raw_tickers, root)
+
+
+def ingest_trade_files(spark: SparkSession, folder: str, cutoff: str = BACKFILL_CUTOFF) -> DataFrame:
+    """Load the daily trade files up to the cutoff, newest first; returns the stored trades."""
+    root = workdir.new_run_folder(spark, "ingest")
+    warehouse.ingest_trade_files(spark, tables.read_raw_trades(spark, folder), root, cutoff, FILES_PER_LOAD)
+    return warehouse.read_trades(spark, root)
+
+
+def ingest_ticker_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the daily ticker snapshot files; returns the stored ticker rows."""
+    root = workdir.new_run_folder(spark, "tickers")
+    warehouse.load_ticker_snapshots(spark, tables.read_raw_tickers(spark, folder), root)
+    return warehouse.read_tickers(spark, root)
+
+
+def reload_trade_day(spark: SparkSession, folder: str, source_file: str = RELOAD_FILE) -> DataFrame:
+    """Load every file, then one file again; the stored trades hold each row once."""
+    root = workdir.new_run_folder(spark, "reload")
+    raw = tables.read_raw_trades(spark, folder)
+    warehouse.ingest_trade_files(spark, raw, root, None, FILES_PER_LOAD)
+    warehouse.reload_trade_file(spark, raw, root, source_file)
+    return warehouse.read_trades(spark, root)
+
+
+def scan_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored trades of two tickers in a time range, reading only the days it covers."""
+    root = workdir.new_run_folder(spark, "scan-trades")
+    warehouse.ingest_trade_files(spark, tables.read_raw_trades(spark, folder), root, None, FILES_PER_LOAD)
+    return warehouse.scan_trades(spark, root, SCAN_TICKERS, SCAN_START_NS, SCAN_END_NS)
+
+
+def scan_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored minute bars of two tickers in a time range, reading only the months it covers."""
+    root = workdir.new_run_folder(spark, "scan-bars")
+    warehouse.store_bars(spark, root, store.AGG1M, _valid_trades(spark, folder))
+    return warehouse.scan_bars(spark, root, SCAN_TICKERS, SCAN_START_NS, SCAN_END_NS)
+
+
+def merge_partial_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Minute bars computed per delivering file, then merged exactly."""
+    per_file = bars.partial_bars(bars.intraday_trades(_valid_trades(spark, folder)), bars.MINUTE, by=["source_file"])
+    return bars.finish_bars(bars.merge_partials(per_file.drop("source_file")))
+
+
+def upsert_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the minute bars of later files into a stored minute-bar table, twice; returns the table."""
+    root = workdir.new_run_folder(spark, "upsert")
+    valid = _valid_trades(spark, folder)
+    early = reports.file_date() <= F.to_date(F.lit(UPSERT_STORED_THROUGH))
+    warehouse.store_bars(spark, root, store.AGG1M, valid.where(early), "initial")
+    batch = valid.where(~early)
+    load_id = f"files after {UPSERT_STORED_THROUGH}"
+    warehouse.upsert_bars(spark, root, store.AGG1M, batch, load_id)
+    warehouse.upsert_bars(spark, root, store.AGG1M, batch, load_id)
+    return warehouse.read_bars(spark, root, store.AGG1M)
+
+
+def compact_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Load files one load at a time with their partial bars, compact, and return the minute bars."""
+    root = workdir.new_run_folder(spark, "compact")
+    raw = tables.read_raw_trades(spark, folder)
+    warehouse.ingest_trade_files(spark, raw, root, None, FILES_PER_LOAD, update_bars=True)
+    warehouse.compact_tables(spark, root)
+    return warehouse.read_bars(spark, root, store.AGG1M)

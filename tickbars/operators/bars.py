@@ -83,11 +83,16 @@ def _bucket_time() -> Column:
     return F.timestamp_micros(F.call_function("div", F.col("_bucket_ns"), F.lit(timecols.NS_PER_US))).alias("time")
 
 
-def partial_bars(trades: DataFrame, grain: str) -> DataFrame:
-    """Partial live bars of the given trades (already filtered by the bar's rule)."""
+def partial_bars(trades: DataFrame, grain: str, by: list[str] | None = None) -> DataFrame:
+    """Partial live bars of the given trades (already filtered by the bar's rule).
+
+    `by` adds grouping columns, such as the delivering file, to keep one
+    partial per load.
+    """
     keyed = _keyed(trades, grain)
     key, price = F.col("_key"), F.col("price")
-    agg = keyed.groupBy("ticker", "_bucket_ns").agg(
+    extra = list(by or [])
+    agg = keyed.groupBy("ticker", "_bucket_ns", *extra).agg(
         F.min_by(price, key).alias("open"),
         F.min(key).alias("open_key"),
         F.max(price).alias("high"),
@@ -98,7 +103,7 @@ def partial_bars(trades: DataFrame, grain: str) -> DataFrame:
         F.sum(notional()).alias("notional"),
         F.count(F.lit(1)).alias("count"),
     )
-    return agg.select("ticker", _bucket_time(), *PARTIAL_COLUMNS[2:])
+    return agg.select("ticker", _bucket_time(), *PARTIAL_COLUMNS[2:], *extra)
 
 
 def consolidated_partial_bars(trades: DataFrame, grain: str) -> DataFrame:

@@ -137,7 +137,7 @@ def quarantine_snapshots(raw: DataFrame) -> DataFrame:
     return raw.select(*RAW_TICKER_COLUMNS).where(~snapshot_is_valid()).withColumn("reasons", reasons)
 
 
-def conform_snapshots(raw: DataFrame) -> DataFrame:
+def conform_snapshots(raw: DataFrame, keep_source: bool = False) -> DataFrame:
     """Stored ticker rows of valid snapshot rows: dated from the file name, missing text as ''."""
     cols = []
     for name in TICKER_COLUMNS:
@@ -147,4 +147,6 @@ def conform_snapshots(raw: DataFrame) -> DataFrame:
             cols.append(F.coalesce(F.col(name), F.lit("")).alias(name))
         else:
             cols.append(F.col(name))
+    if keep_source:
+        cols.append(F.col("snapshot_file"))
     return raw.where(snapshot_is_valid()).select(*cols)
