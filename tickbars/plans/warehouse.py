@@ -86,6 +86,18 @@ def _write_quarantine(spark: SparkSession, root: str, rows: DataFrame, by: str)
         )
 
 
+def append_quarantine(spark: SparkSession, root: str, rows: DataFrame, load_id: str) -> None:
+    """Append one load's quarantined trade rows (streaming loads), once per load."""
+    path = os.path.join(root, QUARANTINE_TRADES + "_streamed")
+    if load_id in store.committed_loads(spark, path):
+        return
+    with store._parquet_session(spark):
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(
+            path
+        )
+    store.log_event(spark, path, load_id, "committed")
+
+
 def load_trade_files(spark: SparkSession, raw: DataFrame, root: str, load_id: str, force: bool = False) -> bool:
     """Load whole daily files of raw trades: store valid rows, quarantine the rest.
 
