@@ -217,14 +217,9 @@ FILES_PER_LOAD = 5
 
 
 def rebuild_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Recreate every stored table from the raw trades and tickers; returns each table's row count.
-
-    The rebuild runs twice into the same root to show that it replaces
-    rather than appends.
-    """
+    """Recreate every stored table from the raw trades and tickers; returns each table's row count."""
     root = workdir.new_run_folder(spark, "warehouse")
     raw_trades, raw_tickers = tables.read_raw_trades(spark, folder), tables.read_raw_tickers(spark, folder)
-    warehouse.rebuild_warehouse(spark, raw_trades, raw_tickers, root)
     return warehouse.rebuild_warehouse(spark, raw_trades, raw_tickers, root)
 
 

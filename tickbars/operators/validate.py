@@ -23,9 +23,11 @@ def _venue_ok(c: Column) -> Column:
 
 
 def _conditions_bad(c: Column) -> Column:
+    # Ascending sort puts nulls first, so a null element shows up as a null first element.
+    has_null = (F.size(c) > 0) & F.try_element_at(F.sort_array(c), F.lit(1)).isNull()
     return (
         c.isNull()
-        | (F.size(F.array_compact(c)) != F.size(c))
+        | has_null
         | F.coalesce(F.array_min(c) < 0, F.lit(False))
         | F.coalesce(F.array_max(c) > UINT8_MAX, F.lit(False))
     )
