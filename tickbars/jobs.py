@@ -51,8 +51,14 @@ EXPORT_TICKER = "QXZ"
 
 
 def export_ticker_bars(spark: SparkSession, folder: str, ticker: str = EXPORT_TICKER) -> DataFrame:
-    """One ticker's consolidated one-minute bars in the export format."""
-    return export.export_ticker_bars(bars.bars_1m_consolidated(_valid_trades(spark, folder)), ticker)
+    """One ticker's consolidated one-minute bars in the export format, read from the stored bar table.
+
+    The consolidated minute bars are stored first; the export then reads only
+    the ticker's rows of that table.
+    """
+    root = workdir.new_run_folder(spark, "export")
+    warehouse.store_bars(spark, root, store.AGG1M_CONS, _valid_trades(spark, folder))
+    return export.export_bars(warehouse.read_bars(spark, root, store.AGG1M_CONS, tickers=[ticker]))
 
 
 def export_ticker_daily_bars(spark: SparkSession, folder: str, ticker: str = EXPORT_TICKER) -> DataFrame:

@@ -273,10 +273,17 @@ def read_partials(spark: SparkSession, root: str, name: str) -> DataFrame:
     return store.read_table(spark, store.table_path(root, name))
 
 
-def read_bars(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Finished bars of a stored bar table: partials merged to one exact row per key."""
+def read_bars(spark: SparkSession, root: str, name: str, tickers: list[str] | None = None) -> DataFrame:
+    """Finished bars of a stored bar table: partials merged to one exact row per key.
+
+    With `tickers`, only those tickers' rows are read (the filter reaches the
+    Parquet scan, whose files are sorted by ticker).
+    """
     consolidated = name in CONSOLIDATED_TABLES
-    merged = bars.merge_partials(read_partials(spark, root, name), consolidated)
+    partials = read_partials(spark, root, name)
+    if tickers is not None:
+        partials = partials.where(F.col("ticker").isin(tickers))
+    merged = bars.merge_partials(partials, consolidated)
     return bars.finish_consolidated_bars(merged) if consolidated else bars.finish_bars(merged)
 
 

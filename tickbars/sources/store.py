@@ -143,15 +143,27 @@ def log_event(spark: SparkSession, table: str, load: str, state: str, **extra) -
     write_text(spark, os.path.join(table, "_log", f"{uuid.uuid4().hex}.json"), json.dumps(entry))
 
 
+_LOG_CACHE: dict[str, tuple[set[str], dict[str, dict]]] = {}
+
+
 def load_states(spark: SparkSession, table: str) -> dict[str, dict]:
-    """Latest event per load id; 'committed' wins over 'staged'."""
-    states: dict[str, dict] = {}
-    for f in list_files(spark, os.path.join(table, "_log")):
+    """Latest event per load id; 'committed' wins over 'staged'.
+
+    Log entries are only ever added, so entries already read in this process
+    are kept and each call reads just the new ones.
+    """
+    log_dir = os.path.join(table, "_log")
+    seen, states = _LOG_CACHE.get(log_dir, (set(), {}))
+    for f in list_files(spark, log_dir):
+        if f in seen:
+            continue
         entry = json.loads(read_text(spark, f))
         prev = states.get(entry["load"])
         if prev is None or prev["state"] != "committed":
             states[entry["load"]] = entry
-    return states
+        seen.add(f)
+    _LOG_CACHE[log_dir] = (seen, states)
+    return dict(states)
 
 
 def committed_loads(spark: SparkSession, table: str) -> set[str]:
@@ -173,10 +185,29 @@ def _parquet_session(spark: SparkSession):
         spark.conf.set(key, before)
 
 
+TARGET_FILE_BYTES = 256 * 1024 * 1024
+
+
+def output_partitions(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> int:
+    """Write tasks for `df`: the optimizer's size estimate divided by the target file size.
+
+    The estimate comes from file sizes and the plan, so nothing is computed
+    to choose it; it is capped so that a wrong estimate cannot explode the
+    task count.
+    """
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return df.sparkSession.sparkContext.defaultParallelism
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    return max(parallelism, min(100_000, -(-size // target_bytes)))
+
+
 def _laid_out(name: str, df: DataFrame) -> DataFrame:
     parts, keys = partition_columns(name), sort_columns(name)
-    # Range partitioning on the sort keys splits a busy ticker across tasks by time.
-    return df.repartitionByRange(*parts, *keys).sortWithinPartitions(*parts, *keys)
+    # Range partitioning on the sort keys splits a busy ticker across tasks by time,
+    # and each task writes a contiguous, sorted slice of each partition.
+    return df.repartitionByRange(output_partitions(df), *parts, *keys).sortWithinPartitions(*parts, *keys)
 
 
 def write_table(spark: SparkSession, name: str, df: DataFrame, path: str, mode: str) -> None:
