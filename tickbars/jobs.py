@@ -292,3 +292,8 @@ def compact_tables(spark: SparkSession, folder: str) -> DataFrame:
     warehouse.ingest_trade_files(spark, raw, root, None, FILES_PER_LOAD, update_bars=True)
     warehouse.compact_tables(spark, root)
     return warehouse.read_bars(spark, root, store.AGG1M)
+
+
+def vwap_by_session(spark: SparkSession, folder: str) -> DataFrame:
+    """VWAP per ticker, New York day and clock session, with condition-12 print counts."""
+    return reports.vwap_by_session(_valid_trades(spark, folder))

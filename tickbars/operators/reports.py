@@ -81,3 +81,49 @@ def plan_backfill(files: DataFrame, cutoff: str) -> DataFrame:
     eligible = dated.where(F.col("file_date") <= F.to_date(F.lit(cutoff)))
     order = Window.orderBy(F.col("path").desc())
     return eligible.withColumn("load_order", F.row_number().over(order).cast("int"))
+
+
+# New York session boundaries, in microseconds after local midnight: 09:30 and 16:00.
+REGULAR_OPEN_US = (9 * 60 + 30) * 60 * 1_000_000
+REGULAR_CLOSE_US = 16 * 60 * 60 * 1_000_000
+
+
+def vwap_by_session(valid: DataFrame) -> DataFrame:
+    """VWAP per ticker, New York day and clock session of the trades allowed to update intraday bars.
+
+    Sessions follow the New York clock: 'pre' before 09:30, 'regular' until
+    16:00, 'post' after. `form_t_trades` counts prints with condition 12 (Form
+    T / extended hours), so a regular-session count above zero shows where the
+    condition and the clock disagree. Grouping by ticker, day and session is
+    reduced map-side before the shuffle.
+    """
+    ts = timecols.timestamp_of("time_ns")
+    local_us = F.pmod(timecols.ny_local_micros(ts), F.lit(timecols.US_PER_DAY))
+    session = (
+        F.when(local_us < REGULAR_OPEN_US, F.lit("pre"))
+        .when(local_us < REGULAR_CLOSE_US, F.lit("regular"))
+        .otherwise(F.lit("post"))
+    )
+    kept = valid.where(rules.update_intraday()).select(
+        "ticker",
+        timecols.ny_date_of_ts(ts).alias("trade_date"),
+        session.alias("session"),
+        "size",
+        (F.col("price").try_cast("decimal(27,10)") * F.col("size").cast("decimal(10,0)")).alias("_notional"),
+        rules.has_any("conditions", rules.DAY_EXCLUDED).alias("_form_t"),
+    )
+    agg = kept.groupBy("ticker", "trade_date", "session").agg(
+        F.count(F.lit(1)).alias("trades"),
+        F.sum("size").alias("volume"),
+        F.sum("_notional").alias("_notional"),
+        F.count(F.when(F.col("_form_t"), F.lit(1))).alias("form_t_trades"),
+    )
+    return agg.select(
+        "ticker",
+        "trade_date",
+        "session",
+        "trades",
+        "volume",
+        F.try_divide(F.col("_notional").cast("double"), F.col("volume").cast("double")).alias("vwap"),
+        "form_t_trades",
+    )
