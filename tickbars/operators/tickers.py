@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.functions import timecols
-from tickbars.schema import TICKER_COLUMNS, TICKER_TEXT_COLUMNS
+from tickbars.schema import TICKER_COLUMNS
 
 COMPARED_COLUMNS = [c for c in TICKER_COLUMNS if c not in ("ticker", "time")]
 
@@ -96,7 +96,3 @@ def daily_market_cap(daily_bars: DataFrame, stored: DataFrame) -> DataFrame:
         (F.col("close") * wso).alias("market_cap"),
     )
 
-
-def text_columns_filled(stored: DataFrame) -> DataFrame:
-    """Missing text as '' (already so for stored rows)."""
-    return stored.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) if c in TICKER_TEXT_COLUMNS else F.col(c) for c in TICKER_COLUMNS])
