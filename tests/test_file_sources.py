@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows
 from tickbars.operators import exchanges, validate
 from tickbars.schema import RAW_TRADE_COLUMNS
-from tickbars.sources import snapshot_files, tables, trade_files
+from tickbars.sources import exchange_json, snapshot_files, tables, trade_files
 
 ORDER_A = trade_files.FILE_COLUMNS
 ORDER_B = list(reversed(trade_files.FILE_COLUMNS))
@@ -122,9 +122,8 @@ def test_saved_responses_bind_fields_by_name(spark, scratch):
     with open(path, "w", encoding="utf-8") as f:
         json.dump(doc, f)
     os.utime(path, (time.time(), 1_700_000_000))
-    feed = spark.read.option("wholetext", True).text(path).select(
-        F.col("_metadata.file_modification_time").alias("fetched_at"), F.col("value").alias("response")
-    )
+    feed = exchange_json.read_saved_responses(spark, path)
+    assert feed.first()["fetched_at"].timestamp() == 1_700_000_000
     flat = {r["position"]: r for r in exchanges.flatten_feed(feed).collect()}
     assert flat[0]["mic"] is None and flat[1]["mic"] == "XTWO" and flat[0]["name"] == "One"
     venues = {r["id"]: r for r in exchanges.venue_table(feed).collect()}
