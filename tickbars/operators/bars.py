@@ -172,6 +172,25 @@ def rollup_to_days(minute_partials: DataFrame, consolidated: bool = False) -> Da
     return merge_partials(shifted, consolidated)
 
 
+def days_from_minute_bars(minute_bars: DataFrame) -> DataFrame:
+    """Daily bars from one-row-per-minute bars: open of the earliest minute, close of the latest.
+
+    Minutes are unique per ticker, so the minute start orders them and the
+    roll-up needs no trade-order keys. VWAP is the exact notional over volume.
+    """
+    day = timecols.ny_day_start_of_ts(F.col("time"))
+    agg = minute_bars.groupBy("ticker", day.alias("time")).agg(
+        F.min_by("open", "time").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "time").alias("close"),
+        F.sum("volume").alias("volume"),
+        F.sum("notional").alias("notional"),
+        F.sum("count").alias("count"),
+    )
+    return finish_bars(agg.withColumns({"open_key": F.lit(None), "close_key": F.lit(None)}))
+
+
 def finish_bars(partials: DataFrame) -> DataFrame:
     """Published live bars from one-row-per-key partials."""
     vwap = F.try_divide(F.col("notional").cast("double"), F.col("volume").cast("double"))
@@ -237,7 +256,7 @@ def bars_1d(valid: DataFrame) -> DataFrame:
 def bars_1d_intraday(valid: DataFrame) -> DataFrame:
     """New York daily bars rolled up from the one-minute bars, extended hours included."""
     minutes = partial_bars(intraday_trades(valid), MINUTE)
-    return finish_bars(rollup_to_days(minutes)).select(*BAR_COLUMNS)
+    return days_from_minute_bars(minutes).select(*BAR_COLUMNS)
 
 
 def bars_1m_consolidated(valid: DataFrame) -> DataFrame:
