@@ -195,11 +195,9 @@ def output_partitions(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> i
     to choose it; it is capped so that a wrong estimate cannot explode the
     task count.
     """
-    try:
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        return df.sparkSession.sparkContext.defaultParallelism
     parallelism = df.sparkSession.sparkContext.defaultParallelism
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    size = estimate if isinstance(estimate, int) else int(estimate.toString())
     return max(parallelism, min(100_000, -(-size // target_bytes)))
 
 
