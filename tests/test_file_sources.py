@@ -128,3 +128,44 @@ def test_saved_responses_bind_fields_by_name(spark, scratch):
     assert flat[0]["mic"] is None and flat[1]["mic"] == "XTWO" and flat[0]["name"] == "One"
     venues = {r["id"]: r for r in exchanges.venue_table(feed).collect()}
     assert venues[2]["mic"] == "XTW2" and venues[2]["name"] == "" and venues[1]["mic"] == ""
+
+
+def _write_days(spark, raw, folder, names, order=ORDER_A):
+    for name in names:
+        rows = [_as_file_row(r) for r in raw.where(F.col("source_file") == name).collect()]
+        _write_trade_file(os.path.join(folder, name), rows, order)
+
+
+def test_backfill_from_trade_files(spark, sf001, scratch):
+    from tickbars.plans import warehouse
+
+    raw = tables.read_raw_trades(spark, sf001)
+    names = sorted(r[0] for r in raw.select("source_file").distinct().collect())[:6]
+    files = os.path.join(scratch, "files")
+    os.makedirs(files)
+    _write_days(spark, raw, files, names)
+    root = os.path.join(scratch, "wh")
+    first = warehouse.ingest_trade_file_paths(spark, files, root, names[4][:10], files_per_load=2, max_files=2)
+    assert first == [names[4], names[3]]
+    rest = warehouse.ingest_trade_file_paths(spark, files, root, names[4][:10], files_per_load=2)
+    assert rest == [names[2], names[1], names[0]]
+    expected = validate.conform_trades(validate.valid_trades(raw.where(F.col("source_file").isin(names[:5]))))
+    assert_same_rows(warehouse.read_trades(spark, root).collect(), expected.select(*warehouse.TRADE_COLUMNS).collect())
+
+
+def test_trade_file_stream(spark, sf001, scratch):
+    from tickbars.operators import bars
+    from tickbars.sources import store
+    from tickbars.streaming import ingest
+    from tickbars.plans import warehouse
+
+    raw = tables.read_raw_trades(spark, sf001)
+    names = sorted(r[0] for r in raw.select("source_file").distinct().collect())[:5]
+    files = os.path.join(scratch, "arrivals")
+    os.makedirs(files)
+    _write_days(spark, raw, files, names)
+    root, ckpt = os.path.join(scratch, "wh"), os.path.join(scratch, "ckpt")
+    q = ingest.start_trade_stream(trade_files.trade_file_stream(spark, files, 2), root, ckpt, [store.AGG1M])
+    q.awaitTermination()
+    valid = validate.valid_trades(raw.where(F.col("source_file").isin(names)))
+    assert_same_rows(warehouse.read_bars(spark, root, store.AGG1M).collect(), bars.bars_1m(valid).collect())

@@ -179,6 +179,37 @@ def ingest_trade_files(
     return loaded
 
 
+def ingest_trade_file_paths(
+    spark: SparkSession,
+    folder: str,
+    root: str,
+    cutoff: str | None = None,
+    files_per_load: int = 1,
+    max_files: int | None = None,
+    update_bars: bool = False,
+) -> list[str]:
+    """Backfill daily trade files from a folder, newest first, reading only each load's own files.
+
+    The file plan comes from the folder listing; every load reads its files
+    with the header-bound trade file reader and is committed per file name,
+    exactly like `ingest_trade_files`.
+    """
+    from tickbars.sources import trade_files
+
+    plan = trade_files.plan_trade_files(spark, folder, cutoff or "9999-12-31").orderBy("load_order")
+    ordered = [(r["name"], r["path"]) for r in plan.collect()]
+    done = store.committed_loads(spark, store.table_path(root, TRADES))
+    todo = [(n, p) for n, p in ordered if n not in done]
+    if max_files is not None:
+        todo = todo[:max_files]
+    loaded: list[str] = []
+    for i in range(0, len(todo), files_per_load):
+        batch = todo[i : i + files_per_load]
+        raw = trade_files.read_trade_files(spark, [p for _, p in batch])
+        loaded += ingest_trade_files(spark, raw, root, cutoff, files_per_load=len(batch), update_bars=update_bars)
+    return loaded
+
+
 def reload_trade_file(spark: SparkSession, raw: DataFrame, root: str, source_file: str) -> None:
     """Load one daily file again, replacing exactly the rows it delivered before."""
     load_trade_files(spark, raw.where(F.col("source_file") == F.lit(source_file)), root, source_file, force=True)

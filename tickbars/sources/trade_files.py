@@ -90,6 +90,27 @@ def read_trade_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     return parse_trade_text(delimited.read_by_header(spark, paths, FILE_COLUMNS, "|"))
 
 
+def trade_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+    """Raw trade rows of trade files arriving in `folder`, as a stream.
+
+    A stream cannot group files by header, so every file must list the
+    columns in the standard order; a file whose header differs fails the
+    query instead of binding columns by position.
+    """
+    schema = ", ".join(f"`{c}` string" for c in FILE_COLUMNS)
+    text = (
+        spark.readStream.schema(schema)
+        .option("sep", "|")
+        .option("header", True)
+        .option("enforceSchema", False)
+        .option("escape", '"')
+        .option("maxFilesPerTrigger", files_per_batch)
+        .csv(folder)
+        .withColumn("_file", F.col("_metadata.file_name"))
+    )
+    return parse_trade_text(text)
+
+
 def plan_trade_files(spark: SparkSession, folder: str, cutoff: str) -> DataFrame:
     """Files of a folder to load up to `cutoff`, newest first: (path, name, file_date, load_order).
 
