@@ -83,3 +83,23 @@ def test_replaced_rule_is_seen_by_callers(spark):
         rules.register_rule_functions(spark)
     assert spark.sql("SELECT updateDay(1.0D, 1L, array(1S), 0S) AS d").first()["d"] is True
     assert spark.sql("SELECT updateHighLow(array(37S), 1Y) AS a, updateLast(array(1S), 2Y) AS b").first() == (False, True)
+
+
+def test_code_tables_round_trip(spark):
+    from pyspark.sql import functions as F
+
+    from tickbars.functions import codes
+
+    venues = spark.createDataFrame([(c,) for c in list(codes.VENUES) + [0, 22, 99]], "code tinyint")
+    got = venues.select("code", codes.venue_code(codes.venue_label("code")).alias("back"), codes.venue_label("code").alias("label")).collect()
+    for r in got:
+        assert r["back"] == (r["code"] if r["code"] in codes.VENUES else None)
+        assert r["label"] == codes.VENUES.get(r["code"])
+    tapes = spark.createDataFrame([(1,), (2,), (3,), (0,)], "code tinyint")
+    assert [r[0] for r in tapes.select(codes.tape_code(codes.tape_label("code"))).collect()] == [1, 2, 3, None]
+    conds = spark.createDataFrame([([12, 37, 0, 40, 200, 71],)], "c array<smallint>")
+    labels = conds.select(codes.condition_labels("c").alias("l")).first()["l"]
+    assert labels == ["Form T/Extended Hours", "Odd Lot Trade", None, None, None, "Financial Status - Redemptions Suspended"]
+    back = conds.select(codes.condition_codes(codes.condition_labels("c")).alias("b")).first()["b"]
+    assert back == [12, 37, None, None, None, 71]
+    assert spark.range(1).select(F.size(codes.condition_labels(F.array().cast("array<smallint>")))).first()[0] == 0

@@ -103,18 +103,20 @@ CONDITIONS: dict[int, str] = {
 }
 
 
+def _quote(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _code_map(table: dict[int, str], code_type: str) -> Column:
-    pairs = []
-    for code, label in table.items():
-        pairs += [F.lit(code).cast(code_type), F.lit(label)]
-    return F.create_map(*pairs)
+    """Literal map from code to label, built as one SQL expression."""
+    pairs = ", ".join(f"CAST({code} AS {code_type}), {_quote(label)}" for code, label in table.items())
+    return F.expr(f"map({pairs})")
 
 
 def _label_map(table: dict[int, str], code_type: str) -> Column:
-    pairs = []
-    for code, label in table.items():
-        pairs += [F.lit(label), F.lit(code).cast(code_type)]
-    return F.create_map(*pairs)
+    """Literal map from label to code, built as one SQL expression."""
+    pairs = ", ".join(f"{_quote(label)}, CAST({code} AS {code_type})" for code, label in table.items())
+    return F.expr(f"map({pairs})")
 
 
 def tape_label(code: Column | str) -> Column:

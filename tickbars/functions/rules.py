@@ -24,14 +24,36 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def sql_set(codes: tuple[int, ...]) -> str:
+    """SQL text of a literal array<smallint> of condition codes."""
+    return "array(" + ", ".join(f"{c}S" for c in codes) + ")"
+
+
+def _ref(c: Column | str) -> str | None:
+    return f"`{c}`" if isinstance(c, str) else None
+
+
 def code_set(codes: tuple[int, ...]) -> Column:
     """A literal array<smallint> of condition codes."""
-    return F.array(*[F.lit(c).cast("smallint") for c in codes])
+    return F.expr(sql_set(codes))
+
+
+def _has_any_sql(conditions: str, codes: tuple[int, ...]) -> str:
+    return f"arrays_overlap({conditions}, {sql_set(codes)})"
 
 
 def has_any(conditions: Column | str, codes: tuple[int, ...]) -> Column:
     """True when the condition array holds any of `codes`; false on an empty array."""
-    return F.arrays_overlap(_col(conditions), code_set(codes))
+    if isinstance(conditions, str):
+        return F.expr(_has_any_sql(_ref(conditions), codes))
+    return F.arrays_overlap(conditions, code_set(codes))
+
+
+def _intraday_sql(price: str, size: str, conditions: str, correction: str) -> str:
+    return (
+        f"({correction} = 0 AND {price} != 0 AND {size} != 0 "
+        f"AND NOT {_has_any_sql(conditions, INTRADAY_EXCLUDED)})"
+    )
 
 
 def update_intraday(price="price", size="size", conditions="conditions", correction="correction") -> Column:
@@ -40,6 +62,9 @@ def update_intraday(price="price", size="size", conditions="conditions", correct
     Uncorrected, with a non-zero price and size (negative prices pass), and no
     condition from the intraday exclusion set.
     """
+    refs = [_ref(c) for c in (price, size, conditions, correction)]
+    if all(refs):
+        return F.expr(_intraday_sql(*refs))
     return (
         (_col(correction) == 0)
         & (_col(price) != 0)
@@ -50,6 +75,9 @@ def update_intraday(price="price", size="size", conditions="conditions", correct
 
 def update_day(price="price", size="size", conditions="conditions", correction="correction") -> Column:
     """May the trade update daily bars: the intraday rule without condition 12."""
+    refs = [_ref(c) for c in (price, size, conditions, correction)]
+    if all(refs):
+        return F.expr(f"(NOT {_has_any_sql(refs[2], DAY_EXCLUDED)} AND {_intraday_sql(*refs)})")
     return ~has_any(conditions, DAY_EXCLUDED) & update_intraday(price, size, conditions, correction)
 
 
@@ -110,10 +138,6 @@ def with_consolidated_flags(trades):
     )
 
 
-def _sql_set(codes: tuple[int, ...]) -> str:
-    return "array(" + ", ".join(f"{c}S" for c in codes) + ")"
-
-
 # SQL bodies of the rule functions, in dependency order: later rules call earlier ones by name.
 RULE_FUNCTIONS: list[tuple[str, str, str, str]] = [
     (
@@ -121,16 +145,16 @@ RULE_FUNCTIONS: list[tuple[str, str, str, str]] = [
         "price DOUBLE, size BIGINT, conditions ARRAY<SMALLINT>, correction SMALLINT",
         "BOOLEAN",
         "correction = 0 AND price != 0 AND size != 0 "
-        f"AND NOT arrays_overlap(conditions, {_sql_set(INTRADAY_EXCLUDED)})",
+        f"AND NOT arrays_overlap(conditions, {sql_set(INTRADAY_EXCLUDED)})",
     ),
     (
         "updateDay",
         "price DOUBLE, size BIGINT, conditions ARRAY<SMALLINT>, correction SMALLINT",
         "BOOLEAN",
-        f"NOT arrays_overlap(conditions, {_sql_set(DAY_EXCLUDED)}) "
+        f"NOT arrays_overlap(conditions, {sql_set(DAY_EXCLUDED)}) "
         "AND updateIntraday(price, size, conditions, correction)",
     ),
-    ("neverAgg", "conditions ARRAY<SMALLINT>", "BOOLEAN", f"NOT arrays_overlap(conditions, {_sql_set(PRICE_EXCLUDED)})"),
+    ("neverAgg", "conditions ARRAY<SMALLINT>", "BOOLEAN", f"NOT arrays_overlap(conditions, {sql_set(PRICE_EXCLUDED)})"),
     ("ctaUpdateHighLow", "conditions ARRAY<SMALLINT>", "BOOLEAN", "neverAgg(conditions)"),
     ("ctaUpdateLast", "conditions ARRAY<SMALLINT>", "BOOLEAN", "neverAgg(conditions)"),
     ("utpUpdateHighLow", "conditions ARRAY<SMALLINT>", "BOOLEAN", "neverAgg(conditions)"),
@@ -147,7 +171,7 @@ RULE_FUNCTIONS: list[tuple[str, str, str, str]] = [
         "BOOLEAN",
         "CASE WHEN tape = 1 THEN ctaUpdateLast(conditions) ELSE utpUpdateLast(conditions) END",
     ),
-    ("updateVolume", "conditions ARRAY<SMALLINT>", "BOOLEAN", f"NOT arrays_overlap(conditions, {_sql_set(VOLUME_EXCLUDED)})"),
+    ("updateVolume", "conditions ARRAY<SMALLINT>", "BOOLEAN", f"NOT arrays_overlap(conditions, {sql_set(VOLUME_EXCLUDED)})"),
 ]
 
 

@@ -18,51 +18,43 @@ UINT8_MAX = 255
 VENUE_CODES = tuple(range(1, 22)) + (62,)
 
 
-def _venue_ok(c: Column) -> Column:
-    return c.between(1, 21) | (c == 62)
-
-
-def _conditions_bad(c: Column) -> Column:
-    # Ascending sort puts nulls first, so a null element shows up as a null first element.
-    has_null = (F.size(c) > 0) & F.try_element_at(F.sort_array(c), F.lit(1)).isNull()
-    return (
-        c.isNull()
-        | has_null
-        | F.coalesce(F.array_min(c) < 0, F.lit(False))
-        | F.coalesce(F.array_max(c) > UINT8_MAX, F.lit(False))
-    )
+def _venue_ok_sql(c: str) -> str:
+    return f"({c} BETWEEN 1 AND 21 OR {c} = 62)"
 
 
-def _price_bad(c: Column) -> Column:
-    return c.isNull() | F.isnan(c) | (c == F.lit(float("inf"))) | (c == F.lit(float("-inf")))
+# (check name, SQL predicate that is true when a trade row fails the check), in report order.
+TRADE_FAILURES: list[tuple[str, str]] = [
+    ("tape", "(tape IS NULL OR NOT tape BETWEEN 1 AND 3)"),
+    ("exchange", f"(exchange IS NULL OR NOT {_venue_ok_sql('exchange')})"),
+    ("trf", f"(trf IS NOT NULL AND NOT {_venue_ok_sql('trf')})"),
+    ("size", f"(size IS NULL OR NOT size BETWEEN 0 AND {UINT32_MAX})"),
+    (
+        "conditions",
+        # Ascending sort puts nulls first, so a null element shows up as a null first element.
+        "(conditions IS NULL"
+        " OR (size(conditions) > 0 AND try_element_at(sort_array(conditions), 1) IS NULL)"
+        " OR coalesce(array_min(conditions) < 0, false)"
+        f" OR coalesce(array_max(conditions) > {UINT8_MAX}, false))",
+    ),
+    ("correction", f"(correction IS NULL OR NOT correction BETWEEN 0 AND {UINT8_MAX})"),
+    ("price", "(price IS NULL OR isnan(price) OR price = double('Infinity') OR price = double('-Infinity'))"),
+]
 
 
 def trade_failures() -> list[tuple[str, Column]]:
     """(check name, failing predicate) for every format rule of a trade row, in report order."""
-    tape, exchange, trf = F.col("tape"), F.col("exchange"), F.col("trf")
-    size, correction = F.col("size"), F.col("correction")
-    return [
-        ("tape", tape.isNull() | ~tape.between(1, 3)),
-        ("exchange", exchange.isNull() | ~_venue_ok(exchange)),
-        ("trf", trf.isNotNull() & ~_venue_ok(trf)),
-        ("size", size.isNull() | ~size.between(0, UINT32_MAX)),
-        ("conditions", _conditions_bad(F.col("conditions"))),
-        ("correction", correction.isNull() | ~correction.between(0, UINT8_MAX)),
-        ("price", _price_bad(F.col("price"))),
-    ]
+    return [(name, F.expr(sql)) for name, sql in TRADE_FAILURES]
 
 
 def trade_is_valid() -> Column:
     """True when a trade row passes every format rule."""
-    bad = None
-    for _, failing in trade_failures():
-        bad = failing if bad is None else (bad | failing)
-    return ~bad
+    return F.expr("NOT (" + " OR ".join(sql for _, sql in TRADE_FAILURES) + ")")
 
 
 def trade_reasons() -> Column:
     """Names of the rules a trade row fails, in report order; empty when it passes."""
-    return F.array_compact(F.array(*[F.when(failing, F.lit(name)) for name, failing in trade_failures()]))
+    items = ", ".join(f"CASE WHEN {sql} THEN '{name}' END" for name, sql in TRADE_FAILURES)
+    return F.expr(f"array_compact(array({items}))")
 
 
 def valid_trades(raw: DataFrame) -> DataFrame:

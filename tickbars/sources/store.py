@@ -186,23 +186,27 @@ def _parquet_session(spark: SparkSession):
 
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
+# Below this estimated size a write goes to one task per table partition: no
+# sampling pass is needed and each partition gets one sorted file.
+SMALL_WRITE_BYTES = 64 * 1024 * 1024
 
 
-def output_partitions(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Write tasks for `df`: the optimizer's size estimate divided by the target file size.
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of `df`, from file sizes and the plan; nothing is computed."""
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate if isinstance(estimate, int) else int(estimate.toString())
 
-    The estimate comes from file sizes and the plan, so nothing is computed
-    to choose it; it is capped so that a wrong estimate cannot explode the
-    task count.
-    """
+
+def output_partitions(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> int:
+    """Write tasks for `df`: its estimated size over the target file size, capped against bad estimates."""
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    size = estimate if isinstance(estimate, int) else int(estimate.toString())
-    return max(parallelism, min(100_000, -(-size // target_bytes)))
+    return max(parallelism, min(100_000, -(-estimated_bytes(df) // target_bytes)))
 
 
 def _laid_out(name: str, df: DataFrame) -> DataFrame:
     parts, keys = partition_columns(name), sort_columns(name)
+    if estimated_bytes(df) < SMALL_WRITE_BYTES:
+        return df.repartition(*parts).sortWithinPartitions(*parts, *keys)
     # Range partitioning on the sort keys splits a busy ticker across tasks by time,
     # and each task writes a contiguous, sorted slice of each partition.
     return df.repartitionByRange(output_partitions(df), *parts, *keys).sortWithinPartitions(*parts, *keys)
