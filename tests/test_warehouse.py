@@ -33,6 +33,9 @@ def test_rebuild_twice_replaces(spark, sf001, raw, scratch):
     assert spark.sql("SELECT count(*) FROM agg1d_cons").first()[0] == first["agg1d_cons"]
     parts = os.listdir(store.table_path(scratch, store.TRADES))
     assert any(p.startswith("trade_date=") for p in parts)
+    quarantined = store.read_table(spark, os.path.join(scratch, store.QUARANTINE_TRADES))
+    expected_bad = validate.quarantine_trades(raw)
+    assert_same_rows(quarantined.select(*expected_bad.columns).collect(), expected_bad.collect())
 
 
 def test_backfill_resume_and_reload(spark, raw, scratch):

@@ -40,8 +40,8 @@ from tickbars.sources.store import (
 )
 
 NEW_YORK = ZoneInfo("America/New_York")
-QUARANTINE_TRADES = "quarantine_trades"
-QUARANTINE_TICKERS = "quarantine_tickers"
+QUARANTINE_TRADES = store.QUARANTINE_TRADES
+QUARANTINE_TICKERS = store.QUARANTINE_TICKERS
 
 
 def _staging(root: str) -> str:
@@ -76,14 +76,9 @@ def quarantined_trade_rows(raw: DataFrame, load_id: str) -> DataFrame:
 
 
 def _write_quarantine(spark: SparkSession, root: str, rows: DataFrame, by: str) -> None:
-    with store._parquet_session(spark):
-        (
-            rows.repartition(by)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(by)
-            .parquet(os.path.join(root, QUARANTINE_TRADES if by == "source_file" else QUARANTINE_TICKERS))
-        )
+    """Replace the quarantined rows of the loaded files, laid out like the stored tables."""
+    name = QUARANTINE_TRADES if by == "source_file" else QUARANTINE_TICKERS
+    store.write_table(spark, name, rows, os.path.join(root, name), "overwrite")
 
 
 def append_quarantine(spark: SparkSession, root: str, rows: DataFrame, load_id: str) -> None:

@@ -42,8 +42,13 @@ AGG1D_INTRA = "agg1d_intra"
 AGG1M_CONS = "agg1m_cons"
 AGG1D_CONS = "agg1d_cons"
 
+QUARANTINE_TRADES = "quarantine_trades"
+QUARANTINE_TICKERS = "quarantine_tickers"
+
 PARTITIONS = {
     TRADES: ["trade_date", "source_file"],
+    QUARANTINE_TRADES: ["source_file"],
+    QUARANTINE_TICKERS: ["snapshot_file"],
     TICKERS: ["year", "snapshot_file"],
     AGG1M: ["month"],
     AGG1M_CONS: ["month"],
@@ -53,6 +58,8 @@ PARTITIONS = {
 }
 SORT_KEYS = {
     TRADES: ["ticker", "time_ns", "sequence_number"],
+    QUARANTINE_TRADES: ["ticker", "time_ns", "sequence_number"],
+    QUARANTINE_TICKERS: ["ticker"],
     TICKERS: ["ticker", "time"],
 }
 BAR_TABLES = [AGG1M, AGG1D, AGG1D_INTRA, AGG1M_CONS, AGG1D_CONS]
