@@ -109,3 +109,15 @@ def test_scans_prune_partitions_and_push_filters(spark, raw, scratch):
     got = warehouse.scan_trades(spark, scratch, ["QXZ"], start, end).collect()
     want = _expected_trades(raw).where((F.col("ticker") == "QXZ") & F.col("time_ns").between(start, end - 1)).collect()
     assert_same_rows(got, want)
+
+
+def test_compaction_keeps_trades_and_tickers(spark, sf001, raw, scratch):
+    warehouse.ingest_trade_files(spark, raw, scratch, None, files_per_load=10)
+    warehouse.load_ticker_snapshots(spark, tables.read_raw_tickers(spark, sf001), scratch)
+    before_trades = warehouse.read_trades(spark, scratch, include_load=True).collect()
+    before_tickers = warehouse.read_tickers(spark, scratch).collect()
+    files_before = sum(len(f) for _, _, f in os.walk(store.table_path(scratch, store.TRADES)))
+    warehouse.compact_tables(spark, scratch, [store.TRADES, store.TICKERS])
+    assert_same_rows(warehouse.read_trades(spark, scratch, include_load=True).collect(), before_trades)
+    assert_same_rows(warehouse.read_tickers(spark, scratch).collect(), before_tickers)
+    assert sum(len(f) for _, _, f in os.walk(store.table_path(scratch, store.TRADES))) <= files_before
