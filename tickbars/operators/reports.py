@@ -20,9 +20,13 @@ def file_date(name: str = "source_file"):
 def dedupe_trades(valid: DataFrame) -> DataFrame:
     """One row per trade: rows equal in ticker, time_ns and sequence_number are copies.
 
-    The shuffle is keyed by all three, so a busy ticker spreads over its times.
+    Copies are equal in every column, so a distinct over all columns keeps
+    one of each. It runs as a hash aggregate with map-side partial
+    de-duplication (a subset key would have to carry the array column as an
+    aggregation buffer, which forces a sort-based plan), and the shuffle
+    hashes time and sequence number too, so a busy ticker spreads out.
     """
-    return valid.dropDuplicates(["ticker", "time_ns", "sequence_number"]).select(*RAW_TRADE_COLUMNS)
+    return valid.select(*RAW_TRADE_COLUMNS).distinct()
 
 
 def late_trade_report(valid: DataFrame) -> DataFrame:

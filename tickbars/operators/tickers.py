@@ -12,8 +12,12 @@ COMPARED_COLUMNS = [c for c in TICKER_COLUMNS if c not in ("ticker", "time")]
 
 
 def one_row_per_snapshot(stored: DataFrame) -> DataFrame:
-    """Drop repeated rows: a ticker has one row per snapshot date."""
-    return stored.dropDuplicates(["ticker", "time"])
+    """Drop repeated rows: a ticker has one row per snapshot date.
+
+    Rows of one ticker and date are copies, so a distinct over all columns
+    keeps one of each as a hash aggregate.
+    """
+    return stored.select(*TICKER_COLUMNS).distinct()
 
 
 def snapshot_as_of(stored: DataFrame, as_of: str) -> DataFrame:
