@@ -398,7 +398,8 @@ def rebuild_warehouse(spark: SparkSession, raw_trades: DataFrame, raw_tickers: D
 
     Tables are written with partition overwrite, so running the job again
     replaces them instead of appending. Bars are computed from the stored
-    trades in one pass per table, and every table is registered as a view.
+    trades table (the written table cuts the lineage back to the raw input),
+    one pass per bar table, and every table is registered as a view.
     """
     trades_path = store.table_path(root, TRADES)
     store.write_table(spark, TRADES, stored_trade_rows(raw_trades, "rebuild"), trades_path, "overwrite")

@@ -198,21 +198,36 @@ TARGET_FILE_BYTES = 256 * 1024 * 1024
 SMALL_WRITE_BYTES = 64 * 1024 * 1024
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of `df`, from file sizes and the plan; nothing is computed."""
+UNKNOWN_SIZE = 1 << 60
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of `df`, from file sizes and the plan; nothing is computed.
+
+    None when the plan has no estimate (for example data persisted but not
+    yet materialized, which reports the default "unknown" size).
+    """
     estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate if isinstance(estimate, int) else int(estimate.toString())
+    size = estimate if isinstance(estimate, int) else int(estimate.toString())
+    return None if size >= UNKNOWN_SIZE else size
 
 
 def output_partitions(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Write tasks for `df`: its estimated size over the target file size, capped against bad estimates."""
+    """Write tasks for `df`: its estimated size over the target file size.
+
+    Without an estimate, the session's shuffle partition count is used.
+    """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    return max(parallelism, min(100_000, -(-estimated_bytes(df) // target_bytes)))
+    size = estimated_bytes(df)
+    if size is None:
+        return max(parallelism, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return max(parallelism, min(100_000, -(-size // target_bytes)))
 
 
 def _laid_out(name: str, df: DataFrame) -> DataFrame:
     parts, keys = partition_columns(name), sort_columns(name)
-    if estimated_bytes(df) < SMALL_WRITE_BYTES:
+    size = estimated_bytes(df)
+    if size is not None and size < SMALL_WRITE_BYTES:
         return df.repartition(*parts).sortWithinPartitions(*parts, *keys)
     # Range partitioning on the sort keys splits a busy ticker across tasks by time,
     # and each task writes a contiguous, sorted slice of each partition.
