@@ -297,3 +297,8 @@ def compact_tables(spark: SparkSession, folder: str) -> DataFrame:
 def vwap_by_session(spark: SparkSession, folder: str) -> DataFrame:
     """VWAP per ticker, New York day and clock session, with condition-12 print counts."""
     return reports.vwap_by_session(_valid_trades(spark, folder))
+
+
+def bar_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes with a consolidated bar but no live bar, with the reasons their trades were kept out."""
+    return reports.bar_gaps(_valid_trades(spark, folder))

@@ -106,11 +106,12 @@ def partial_bars(trades: DataFrame, grain: str, by: list[str] | None = None) ->
     return agg.select("ticker", _bucket_time(), *PARTIAL_COLUMNS[2:], *extra)
 
 
-def consolidated_partial_bars(trades: DataFrame, grain: str) -> DataFrame:
+def consolidated_partial_bars(trades: DataFrame, grain: str, extra: dict[str, Column] | None = None) -> DataFrame:
     """Partial consolidated-tape bars: one eligibility rule per field, no row filter.
 
     Open and close follow the high/low rule and high and low the last-price
     rule (the rules are identical, so the pairing does not change results).
+    `extra` adds named aggregates computed in the same pass.
     """
     keyed = _keyed(trades, grain)
     key, price = F.col("_key"), F.col("price")
@@ -129,8 +130,9 @@ def consolidated_partial_bars(trades: DataFrame, grain: str) -> DataFrame:
         F.sum(notional()).alias("notional"),
         F.sum("size").alias("size_total"),
         F.count(F.lit(1)).alias("n"),
+        *[c.alias(name) for name, c in (extra or {}).items()],
     )
-    return agg.select("ticker", _bucket_time(), *CONSOLIDATED_PARTIAL_COLUMNS[2:])
+    return agg.select("ticker", _bucket_time(), *CONSOLIDATED_PARTIAL_COLUMNS[2:], *(extra or {}))
 
 
 def merge_partials(partials: DataFrame, consolidated: bool = False) -> DataFrame:
@@ -207,7 +209,7 @@ def finish_bars(partials: DataFrame) -> DataFrame:
     )
 
 
-def finish_consolidated_bars(partials: DataFrame) -> DataFrame:
+def finish_consolidated_bars(partials: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Published consolidated bars from one-row-per-key partials.
 
     VWAP covers every trade and is null when their sizes sum to zero. Bars
@@ -225,9 +227,10 @@ def finish_consolidated_bars(partials: DataFrame) -> DataFrame:
         F.coalesce(F.col("volume"), F.lit(0)).cast("long").alias("volume"),
         vwap.alias("vwap"),
         F.col("n").cast("long").alias("n"),
+        *(keep or []),
     )
     nonzero = (F.col("open") != 0) & (F.col("high") != 0) & (F.col("low") != 0) & (F.col("close") != 0)
-    return out.where(nonzero).select(*CONSOLIDATED_BAR_COLUMNS)
+    return out.where(nonzero).select(*CONSOLIDATED_BAR_COLUMNS, *(keep or []))
 
 
 # ---------------------------------------------------------------- the published bar tables

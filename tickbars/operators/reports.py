@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.functions import codes, rules, timecols
+from tickbars.operators import bars
 from tickbars.schema import RAW_TRADE_COLUMNS
 
 FILE_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -131,3 +132,46 @@ def vwap_by_session(valid: DataFrame) -> DataFrame:
         F.try_divide(F.col("_notional").cast("double"), F.col("volume").cast("double")).alias("vwap"),
         "form_t_trades",
     )
+
+
+def bar_gaps(valid: DataFrame) -> DataFrame:
+    """Minutes with a consolidated bar but no live bar, and what kept their trades out.
+
+    One aggregation per ticker and minute computes the consolidated partial
+    bar together with the number of trades allowed into the live bar, the
+    corrected and zero-price-or-size prints, and which intraday-excluding
+    conditions occurred. Those conditions are an 18-bit mask combined with
+    `bit_or`, so the aggregation buffer stays constant however many trades a
+    busy minute holds.
+    """
+    excluded = rules.INTRADAY_EXCLUDED
+    positions = "map(" + ", ".join(f"{c}S, {i}" for i, c in enumerate(excluded)) + ")"
+    mask = F.expr(
+        f"aggregate(conditions, 0L, (acc, c) -> acc | coalesce(shiftleft(1L, try_element_at({positions}, c)), 0L))"
+    )
+    flagged = valid.withColumns(
+        {
+            "_live": F.coalesce(rules.update_intraday(), F.lit(False)),
+            "_mask": mask,
+            "_corrected": F.col("correction") != 0,
+            "_zero": (F.col("price") == 0) | (F.col("size") == 0),
+        }
+    )
+    extra = {
+        "live_trades": F.count(F.when(F.col("_live"), F.lit(1))),
+        "excluded_mask": F.bit_or("_mask"),
+        "corrected_trades": F.count(F.when(F.col("_corrected"), F.lit(1))),
+        "zero_price_or_size_trades": F.count(F.when(F.col("_zero"), F.lit(1))),
+    }
+    minutes = bars.consolidated_partial_bars(flagged, bars.MINUTE, extra=extra)
+    finished = bars.finish_consolidated_bars(minutes, keep=list(extra))
+    codes_sql = "array(" + ", ".join(f"{c}S" for c in excluded) + ")"
+    present = F.expr(f"filter({codes_sql}, (c, i) -> shiftright(excluded_mask, i) & 1 = 1)")
+    return finished.where(F.col("live_trades") == 0).select(
+        "ticker",
+        "time",
+        "n",
+        present.alias("excluded_conditions"),
+        "corrected_trades",
+        "zero_price_or_size_trades",
+    )
