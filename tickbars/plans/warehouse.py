@@ -160,20 +160,25 @@ def ingest_trade_files(
     loaded: list[str] = []
     for i in range(0, len(todo), files_per_load):
         batch = todo[i : i + files_per_load]
-        batch_raw = raw.where(F.col("source_file").isin(batch))
-        for f in batch:
-            store.log_event(spark, store.table_path(root, TRADES), f, "staged")
-        store.write_table(spark, TRADES, stored_trade_rows(batch_raw, batch[0]), store.table_path(root, TRADES), "overwrite")
-        _write_quarantine(spark, root, quarantined_trade_rows(batch_raw, batch[0]), "source_file")
-        if update_bars:
-            stored = read_trades(spark, root, include_load=True).where(F.col("source_file").isin(batch))
-            add_bar_partials(spark, root, stored, "files:" + ",".join(batch))
-        for f in batch:
-            store.log_event(spark, store.table_path(root, TRADES), f, "committed")
+        _load_files(spark, raw.where(F.col("source_file").isin(batch)), root, batch, update_bars)
         loaded += batch
     return loaded
 
 
+def _load_files(spark: SparkSession, batch_raw: DataFrame, root: str, batch: list[str], update_bars: bool) -> None:
+    """Store one load of whole daily files (named in `batch`), its quarantine and optionally its partial bars."""
+    trades_path = store.table_path(root, TRADES)
+    for f in batch:
+        store.log_event(spark, trades_path, f, "staged")
+    store.write_table(spark, TRADES, stored_trade_rows(batch_raw, batch[0]), trades_path, "overwrite")
+    _write_quarantine(spark, root, quarantined_trade_rows(batch_raw, batch[0]), "source_file")
+    if update_bars:
+        stored = read_trades(spark, root, include_load=True).where(F.col("source_file").isin(batch))
+        add_bar_partials(spark, root, stored, "files:" + ",".join(batch))
+    for f in batch:
+        store.log_event(spark, trades_path, f, "committed")
+
+
 def ingest_trade_file_paths(
     spark: SparkSession,
     folder: str,
@@ -201,7 +206,8 @@ def ingest_trade_file_paths(
     for i in range(0, len(todo), files_per_load):
         batch = todo[i : i + files_per_load]
         raw = trade_files.read_trade_files(spark, [p for _, p in batch])
-        loaded += ingest_trade_files(spark, raw, root, cutoff, files_per_load=len(batch), update_bars=update_bars)
+        _load_files(spark, raw, root, [n for n, _ in batch], update_bars)
+        loaded += [n for n, _ in batch]
     return loaded
 
 
