@@ -302,3 +302,9 @@ def vwap_by_session(spark: SparkSession, folder: str) -> DataFrame:
 def bar_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Minutes with a consolidated bar but no live bar, with the reasons their trades were kept out."""
     return reports.bar_gaps(_valid_trades(spark, folder))
+
+
+def bars_with_reference(spark: SparkSession, folder: str) -> DataFrame:
+    """One-minute bars with the ticker's reference attributes as of each bar's New York day."""
+    minute = bars.bars_1m(_valid_trades(spark, folder))
+    return tickers.bars_with_reference(minute, _stored_tickers(spark, folder))
