@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.llm import mixing, packing, quality, sharding, topk, toxicity
+from tickbars.llm import line_duplicates, mixing, near_duplicates, packing, quality, sharding, topk, toxicity
 from tickbars.llm.storage import RunFolder
 
 SHARDS = 40
@@ -67,3 +67,16 @@ def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     whole = F.transform("embedding", lambda x: F.rint(F.floor(x.cast("double") * 1024).cast("double")))
     vectors = rows.filter(F.col("id").isNotNull() & topk.usable(F.col("embedding"))).select("id", whole.alias("vector"))
     return topk.exact_top_k(vectors, vectors.filter("id % 100 = 0"), 10, RunFolder(spark, "search").store)
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates of each document, and whether it is the one to keep."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    return near_duplicates.near_duplicate_groups(docs, RunFolder(spark, "near-duplicates").store)
+
+
+def find_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of each document that repeat an earlier line, exactly or but for one word."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    found = line_duplicates.with_repeated_lines(docs, RunFolder(spark, "lines").store)
+    return found.select("doc_id", "n_lines", F.size("repeated").alias("n_removed"), "repeated")

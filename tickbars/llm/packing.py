@@ -156,7 +156,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, most: int = SEQUENCE_TOKE
             parts = [cut_tokens(part, tokenizer, most) for part in text_slices(texts, TOKENIZE_BYTES)]
             yield pa.concat_arrays(parts) if parts else pa.array([], PIECE_ARROW)
 
-    cut = docs.select("doc_id", pieces(F.col("text").cast("string")).alias("pieces"))
+    cut = docs.select("doc_id", pieces.asNondeterministic()(F.col("text").cast("string")).alias("pieces"))
     return cut.select("doc_id", F.inline("pieces"))
 
 

@@ -150,7 +150,7 @@ def with_quality(docs: DataFrame, into: str = "quality") -> DataFrame:
     judged by itself, so repeated rows get equal verdicts, and an empty table
     stays empty.
     """
-    measured = docs.withColumn(into, _measures(F.col("text").cast("string")))
+    measured = docs.withColumn(into, _measures.asNondeterministic()(F.col("text").cast("string")))
     base_failed, kept = judge(F.col(into))
     return measured.withColumn(into, F.col(into).withField("base_failed", base_failed).withField("kept", kept))
 

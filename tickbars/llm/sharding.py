@@ -44,7 +44,7 @@ def shard_of(key: Column, shards: int) -> Column:
     def jump(hashes: pa.Array) -> pa.Array:
         return pa.array(jump_hash(hashes.to_numpy(zero_copy_only=False).view(np.uint64), shards).astype(np.int32))
 
-    return jump(F.xxhash64(key))
+    return jump.asNondeterministic()(F.xxhash64(key))
 
 
 def with_shards(docs: DataFrame, shards: int, key: str = "doc_id", into: str = "place") -> DataFrame:

@@ -139,7 +139,7 @@ def with_toxicity(docs: DataFrame, fitted: pd.DataFrame, into: str = "toxicity")
         for texts in batches:
             yield pa.array(np.concatenate([np.zeros(0), *(score_texts(part, weights) for part in text_slices(texts))]))
 
-    return docs.withColumn(into, score(F.col("text").cast("string")))
+    return docs.withColumn(into, score.asNondeterministic()(F.col("text").cast("string")))
 
 
 def training_texts(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:

@@ -40,10 +40,10 @@ class Words:
         return np.repeat(np.arange(len(self.offsets) - 1), self.counts)
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Split texts into words; a null text has none. `lower` folds A-Z only."""
+def split_words(texts: pa.Array) -> Words:
+    """Split texts into words; a null text has none."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
+    lists = pc.ascii_split_whitespace(texts)
     encoded = lists.flatten().dictionary_encode()
     codes = encoded.indices.to_numpy()
     starts = lists.offsets.to_numpy().astype(np.int64)
