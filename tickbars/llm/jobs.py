@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.llm import line_duplicates, mixing, near_duplicates, packing, quality, sharding, topk, toxicity
+from tickbars.llm import line_duplicates, mixing, near_duplicates, packing, pages, quality, repeated_text, sharding, topk, toxicity
 from tickbars.llm.storage import RunFolder
 
 SHARDS = 40
@@ -80,3 +80,14 @@ def find_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     docs = _read(spark, folder, "documents").select("doc_id", "text")
     found = line_duplicates.with_repeated_lines(docs, RunFolder(spark, "lines").store)
     return found.select("doc_id", "n_lines", F.size("repeated").alias("n_removed"), "repeated")
+
+
+def remove_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that occur elsewhere too."""
+    return repeated_text.summarize_removal(_read(spark, folder, "documents"), RunFolder(spark, "repeats").store)
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page and its length."""
+    read = pages.with_main_text(_read(spark, folder, "pages").select("page_id", "url", "html"))
+    return read.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
