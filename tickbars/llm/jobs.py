@@ -25,7 +25,7 @@ def tokenizer_path() -> str:
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of the sources takes."""
-    mixed = mixing.with_copies(_read(spark, folder, "documents").select("doc_id", "text", "source"))
+    mixed = mixing.with_copies(_read(spark, folder, "documents").select("doc_id", "text", "source"), RunFolder(spark, "mix").store)
     taken = F.col("mix.copies") * F.col("mix.size")
     return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target", taken.alias("taken"), "source", "mix.copies")
 

@@ -44,9 +44,13 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.withColumn("hash_a", F.xxhash64("content")).withColumn("hash_b", F.xxhash64(F.lit(1), "content"))
 
 
-def _halves(content: Column) -> Column:
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """An array made of a value that is worked out once, however often `use` refers to it."""
+    return F.flatten(F.transform(F.array(value), use))
+
+
+def _halves(words: Column) -> Column:
     """Hashes of the first and last half; none for a line of few words."""
-    words = F.split(content, " ")
     n = F.size(words)
     widths = F.array_distinct(F.array(_half(n), _half(n - 1)))
     both = F.flatten(
@@ -58,7 +62,7 @@ def _halves(content: Column) -> Column:
             ),
         )
     )
-    return F.when(n >= LEAST_WORDS, both)
+    return F.when(n >= LEAST_WORDS, both).otherwise(F.array().cast("array<struct<hash:bigint,width:int>>"))
 
 
 def _neighbourhood(words: Column, width: Column) -> Column:
@@ -75,7 +79,7 @@ def _neighbourhood(words: Column, width: Column) -> Column:
 
 def first_lines(docs: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """(doc_id, version, line) of the lines that stay, of those long enough to compare."""
-    found = _lines(docs).withColumn("halves", _halves(F.col("content")))
+    found = _lines(docs).withColumn("halves", _once(F.split("content", " "), _halves))
     place = F.struct("doc_id", "version", "line")
     distinct = store(found.groupBy("hash_a", "hash_b").agg(F.min(place).alias("place"), F.first("halves").alias("halves")).select("place", "halves"))
 
@@ -87,9 +91,15 @@ def first_lines(docs: DataFrame, store: Callable[[DataFrame], DataFrame]) -> Dat
     near = docs.join(
         alike.withColumnsRenamed({"doc_id": "_id", "version": "_version"}),
         F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version")),
-    ).select("doc_id", "version", F.split("text", "\n").alias("lines"), F.inline("alike"))
-    words = F.split(F.get("lines", F.col("line")), " ")
-    keys = near.select(place.alias("place"), F.explode(_neighbourhood(words, F.col("width"))).alias("key"))
+    )
+
+    def content(lines: Column) -> Column:
+        return F.transform("alike", lambda a: F.struct(a["line"].alias("line"), a["width"].alias("width"), F.get(lines, a["line"]).alias("content")))
+
+    near = near.select("doc_id", "version", F.inline(_once(F.split("text", "\n"), content)))
+    words = F.transform(F.split("content", " "), lambda word: F.xxhash64(word))
+    keys = _once(words, lambda hashes: _neighbourhood(hashes, F.col("width")))
+    keys = store(near.select(place.alias("place"), F.explode(keys).alias("key")))
     earliest = keys.groupBy("key").agg(F.min("place").alias("first"), F.max("place").alias("last")).filter("first < last")
     repeats = keys.join(earliest.select("key", "first"), "key").filter("place > first").select("place").distinct()
     return distinct.select("place").join(repeats, "place", "left_anti").select("place.*")

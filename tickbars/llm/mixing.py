@@ -13,6 +13,8 @@ Only totals and cuts are joined, so texts are never shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,8 +65,18 @@ def source_targets(
     return rows.select("source", "source_size", target.alias("target"))
 
 
+#: Most rows of a table of sources that is sent to every task.
+SMALL_TABLE_ROWS = 10_000
+
+
+def _small(table: DataFrame) -> DataFrame:
+    """Mark a stored table to be sent to every task if it is small; else Spark joins it by shuffling."""
+    return F.broadcast(table) if table.count() <= SMALL_TABLE_ROWS else table
+
+
 def with_copies(
     docs: DataFrame,
+    store: Callable[[DataFrame], DataFrame],
     seed: int = 17,
     preference: Column | None = None,
     weights: tuple[float, ...] = SOURCE_WEIGHTS,
@@ -78,7 +90,8 @@ def with_copies(
     by default they are equal. The random number of a document depends on its
     id, text and the seed alone, so runs agree. Rows equal in all three are
     used equally often. A null source is a source of its own, a null text has
-    no words, and an empty table stays empty.
+    no words, and an empty table stays empty. `store` writes a table to shared
+    storage and returns it.
     """
     wish = F.lit(1.0) if preference is None else preference.cast("double")
     random = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11).cast("double") + 0.5) / 2.0**53
@@ -94,6 +107,7 @@ def with_copies(
         "source", "source_size", "target", F.when(F.col("wished") > 0, F.col("target") / F.col("wished")).otherwise(0.0).alias("rate")
     )
 
+    shares = _small(store(shares))
     expected = F.col("rate") * F.col("wish")
     chance = expected - F.floor(expected)
     # the logarithm of the rank: odds of the random number over odds of inclusion
@@ -111,7 +125,7 @@ def with_copies(
     edge = bins.filter("before < wanted and before + words >= wanted").select(
         F.col("source").alias("_s"), F.col("bin").alias("_bin"), "before", "wanted"
     )
-    inside = ranked.join(edge, F.col("source").eqNullSafe(F.col("_s")) & (F.col("bin") == F.col("_bin")))
+    inside = ranked.join(_small(store(edge)), F.col("source").eqNullSafe(F.col("_s")) & (F.col("bin") == F.col("_bin")))
     running = Window.partitionBy("source", "bin").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
     # the document at the edge is taken if that comes nearer to what is wanted
     taken = F.col("before") + F.sum("size").over(running) - F.col("size") / 2 <= F.col("wanted")
@@ -124,7 +138,7 @@ def with_copies(
     decided = shares.join(cuts.withColumnRenamed("source", "_c"), F.col("source").eqNullSafe(F.col("_c")), "left").select(
         F.struct("source", "source_size", "target", "rate", "cut").alias("_mix_source")
     )
-    joined = sized.join(decided, F.col(into)["source"].eqNullSafe(F.col("_mix_source.source")), "left")
+    joined = sized.join(_small(store(decided)), F.col(into)["source"].eqNullSafe(F.col("_mix_source.source")), "left")
     expected = F.col("_mix_source.rate") * F.col(into)["wish"]
     chance = expected - F.floor(expected)
     odds = F.ln(F.col(into)["random"] / (1 - F.col(into)["random"])) - F.ln(chance / (1 - chance))
@@ -138,10 +152,10 @@ def with_copies(
     return joined.withColumn(into, out).drop("_mix_source")
 
 
-def mix_documents(docs: DataFrame, **options) -> DataFrame:
+def mix_documents(docs: DataFrame, store: Callable[[DataFrame], DataFrame], **options) -> DataFrame:
     """The documents of the mix, each row as often as it is used, with their columns unchanged."""
     name = "mix"
     while name in docs.columns:
         name += "_"
-    mixed = with_copies(docs, into=name, **options).filter(F.col(name)["copies"] > 0)
+    mixed = with_copies(docs, store, into=name, **options).filter(F.col(name)["copies"] > 0)
     return mixed.withColumn(name, F.explode(F.sequence(F.lit(1), F.col(name)["copies"].cast("int")))).drop(name)
