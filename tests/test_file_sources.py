@@ -11,13 +11,14 @@ import json
 import os
 import time
 
+import pytest
 import zstandard
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 from tickbars.operators import exchanges, validate
 from tickbars.schema import RAW_TRADE_COLUMNS
-from tickbars.sources import exchange_json, snapshot_files, tables, trade_files
+from tickbars.sources import exchange_csv, exchange_json, snapshot_files, tables, trade_files
 
 ORDER_A = trade_files.FILE_COLUMNS
 ORDER_B = list(reversed(trade_files.FILE_COLUMNS))
@@ -169,3 +170,43 @@ def test_trade_file_stream(spark, sf001, scratch):
     q.awaitTermination()
     valid = validate.valid_trades(raw.where(F.col("source_file").isin(names)))
     assert_same_rows(warehouse.read_bars(spark, root, store.AGG1M).collect(), bars.bars_1m(valid).collect())
+
+
+def test_header_is_found_at_any_compression(spark, scratch):
+    path = os.path.join(scratch, "2024-01-02.csv.zst")
+    rows = "".join(f"{i}|1|{i * 7919}|AAA|{1704205800000000100 + i * 977}|||10.5|100|[]|0|10|\n" for i in range(20_000))
+    text = "|".join(trade_files.FILE_COLUMNS) + "\n" + rows
+    with open(path, "wb") as f:
+        f.write(zstandard.ZstdCompressor(level=-1).compress(text.encode()))
+    assert trade_files.read_trade_files(spark, [path]).where("price = 10.5 and size = 100").count() == 20_000
+    empty = os.path.join(scratch, "2024-01-03.csv.zst")
+    with open(empty, "wb") as f:
+        f.write(zstandard.ZstdCompressor().compress(b""))
+    with pytest.raises(ValueError, match="no header"):
+        trade_files.read_trade_files(spark, [empty])
+
+
+def test_empty_fields_get_defaults_and_unreadable_values_a_reason(spark, scratch):
+    path = os.path.join(scratch, "2024-01-02.csv.zst")
+    good = {"sequence_number": "1", "tape": "1", "id": "5", "ticker": "AAA", "time": "1704205800000000100", "time_participant": "",
+            "time_trf": "", "price": "10.5", "size": "", "conditions": "", "correction": "", "exchange": "10", "trf": ""}
+    bad = {"sequence_number": "x", "id": "x", "time": "2024-13-01 10:00:00", "time_participant": "x", "price": "n/a", "size": "x",
+           "correction": "x", "exchange": "x", "trf": "x", "conditions": "[x]", "tape": "x"}
+    lines = [good] + [good | {name: value} for name, value in bad.items()]
+    text = "\n".join("|".join(row) for row in [list(good), *(r.values() for r in lines)]) + "\n"
+    with open(path, "wb") as f:
+        f.write(zstandard.ZstdCompressor().compress(text.encode()))
+    raw = trade_files.read_trade_files(spark, [path])
+    stored = validate.valid_trades(raw).collect()
+    assert [(r["size"], r["correction"], r["conditions"], r["trf"]) for r in stored] == [(0, 0, [], None)]
+    reasons = sorted(r["reasons"][0] for r in validate.quarantine_trades(raw).collect())
+    assert reasons == sorted("time" if name == "time_participant" else name for name in bad)
+
+
+def test_venue_text_survives_the_csv(spark, scratch):
+    odd = ["  lead and trail ", 'say "hi", ok', "two\nlines"]
+    fields = exchange_csv.CSV_SCHEMA.fieldNames()
+    rows = [(i, *([text] * (len(fields) - 1))) for i, text in enumerate(odd)]
+    exchange_csv.write_exchanges_csv(spark.createDataFrame(rows, exchange_csv.CSV_SCHEMA), os.path.join(scratch, "venues"))
+    read = exchange_csv.read_exchanges_csv(spark, os.path.join(scratch, "venues")).orderBy("id").collect()
+    assert [r[fields[1]] for r in read] == odd

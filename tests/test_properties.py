@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import as_multiset, assert_same_rows
+from comparing import as_multiset, assert_same_rows
 from tickbars.operators import bars, validate
 from tickbars.sources import tables
 

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from comparing import assert_same_rows, duck
 from tickbars import jobs
 
 SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "tickbars", "operators", "sql")

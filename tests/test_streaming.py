@@ -8,7 +8,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 from golden import golden_trades
 from tickbars.operators import bars, exchanges, validate
 from tickbars.plans import warehouse
@@ -46,7 +46,7 @@ def test_stream_equals_batch_with_restart_and_replay(spark, scratch, reverse):
     time.sleep(1.1)
     _deliver(second, arrivals, "b")
     _run(spark, arrivals, root, ckpt)
-    ingest.ingest_trade_batch(spark, second, 1, root)
+    ingest.ingest_trade_batch(spark, second, 1, root, prefix=ingest.stream_id("stream", ckpt))
     valid = validate.valid_trades(trades)
     expected = {
         store.AGG1M: bars.bars_1m(valid),
@@ -93,3 +93,14 @@ def test_venue_lookup_reloads_when_stale(spark, sf001):
     now[0] = 300.0
     assert lookup.get() is not first and lookup.reloads == 2
     assert_same_rows(lookup.get().collect(), exchanges.venue_table(feed).collect())
+
+
+def test_two_streams_into_one_warehouse_lose_nothing(spark, scratch):
+    trades = golden_trades(spark)
+    root = os.path.join(scratch, "wh")
+    for number, part in enumerate([F.col("sequence_number") <= 6, F.col("sequence_number") > 6]):
+        arrivals, checkpoint = os.path.join(scratch, f"in-{number}"), os.path.join(scratch, f"ckpt-{number}")
+        trades.where(part).write.parquet(arrivals)
+        stream = spark.readStream.schema(trades.schema).parquet(arrivals)
+        ingest.start_trade_stream(stream, root, checkpoint, [store.AGG1M]).awaitTermination()
+    assert_same_rows(warehouse.read_bars(spark, root, store.AGG1M).collect(), bars.bars_1m(validate.valid_trades(trades)).collect())

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 from tickbars.operators import bars, validate
 from tickbars.plans import warehouse
 from tickbars.schema import TRADE_COLUMNS
@@ -121,3 +121,28 @@ def test_compaction_keeps_trades_and_tickers(spark, sf001, raw, scratch):
     assert_same_rows(warehouse.read_trades(spark, scratch, include_load=True).collect(), before_trades)
     assert_same_rows(warehouse.read_tickers(spark, scratch).collect(), before_tickers)
     assert sum(len(f) for _, _, f in os.walk(store.table_path(scratch, store.TRADES))) <= files_before
+
+
+def test_rebuild_from_less_input_leaves_nothing_old(spark, sf001, raw, scratch):
+    rawt = tables.read_raw_tickers(spark, sf001)
+    warehouse.rebuild_warehouse(spark, raw, rawt, scratch)
+    names = sorted(r[0] for r in raw.select("source_file").distinct().collect())
+    less = raw.where(F.col("source_file").isin(names[:3]))
+    warehouse.rebuild_warehouse(spark, less, rawt, scratch)
+    assert_same_rows(warehouse.read_trades(spark, scratch).collect(), _expected_trades(less).collect())
+    expected = bars.bars_1m(validate.valid_trades(less)).collect()
+    assert_same_rows(warehouse.read_bars(spark, scratch, store.AGG1M).collect(), expected)
+    # a later backfill knows the files that the rebuild has counted
+    loaded = warehouse.ingest_trade_files(spark, raw.where(F.col("source_file").isin(names[:5])), scratch, None, 2, None, True)
+    assert sorted(loaded) == names[3:5]
+    expected = bars.bars_1m(validate.valid_trades(raw.where(F.col("source_file").isin(names[:5])))).collect()
+    assert_same_rows(warehouse.read_bars(spark, scratch, store.AGG1M).collect(), expected)
+
+
+def test_files_count_once_however_a_restart_groups_them(spark, raw, scratch):
+    names = sorted(r[0] for r in raw.select("source_file").distinct().collect())[:3]
+    valid = validate.valid_trades(raw.where(F.col("source_file").isin(names)))
+    stored = validate.conform_trades(valid, keep_source=True)
+    warehouse.add_bar_partials(spark, scratch, stored, names[:2], [store.AGG1M])
+    warehouse.add_bar_partials(spark, scratch, stored, names[1:], [store.AGG1M])
+    assert_same_rows(warehouse.read_bars(spark, scratch, store.AGG1M).collect(), bars.bars_1m(valid).collect())

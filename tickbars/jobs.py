@@ -308,3 +308,14 @@ def bars_with_reference(spark: SparkSession, folder: str) -> DataFrame:
     """One-minute bars with the ticker's reference attributes as of each bar's New York day."""
     minute = bars.bars_1m(_valid_trades(spark, folder))
     return tickers.bars_with_reference(minute, _stored_tickers(spark, folder))
+
+
+def trade_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Corrected prints next to the prints they correct."""
+    notices = spark.read.parquet(tables.table_path(folder, "correction_notices"))
+    return reports.trade_corrections(_valid_trades(spark, folder), notices)
+
+
+def reporting_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How long trades take to reach the consolidated tape, per day, venue and clock."""
+    return reports.reporting_delays(_valid_trades(spark, folder))

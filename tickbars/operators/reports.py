@@ -175,3 +175,45 @@ def bar_gaps(valid: DataFrame) -> DataFrame:
         "corrected_trades",
         "zero_price_or_size_trades",
     )
+
+
+def trade_corrections(valid: DataFrame, notices: DataFrame) -> DataFrame:
+    """Corrected prints next to the prints they correct, as named by the correction notices.
+
+    A print is known by ticker, time and sequence number; copies count once.
+    A corrected print without a notice, or whose original was never
+    delivered, keeps nulls for what is unknown.
+    """
+    key = ["ticker", "time_ns", "sequence_number"]
+    prints = valid.select(*key, "price", "size", "correction").dropDuplicates(key)
+    links = notices.select(*key, "original_time_ns", "original_sequence_number").distinct()
+    originals = prints.select(
+        "ticker",
+        F.col("time_ns").alias("original_time_ns"),
+        F.col("sequence_number").alias("original_sequence_number"),
+        *[F.col(c).alias(f"original_{c}") for c in ("price", "size", "correction")],
+    )
+    corrected = prints.where("correction <> 0").join(links, key, "left")
+    joined = corrected.join(originals, ["ticker", "original_time_ns", "original_sequence_number"], "left")
+    facts = ["price", "size", "correction"]
+    return joined.select(*key, *facts, "original_time_ns", "original_sequence_number", *[f"original_{c}" for c in facts])
+
+
+def reporting_delays(valid: DataFrame) -> DataFrame:
+    """Nanoseconds from the venue's or facility's clock to the consolidated tape, per New York day and venue.
+
+    The percentiles are delays that occur, within a ten-thousandth of the
+    asked share; their summaries merge, so a busy venue needs no sort.
+    """
+    delays = F.array(
+        F.struct(F.lit("participant").alias("clock"), (F.col("time_ns") - F.col("time_participant_ns")).alias("delay")),
+        F.struct(F.lit("trf").alias("clock"), (F.col("time_ns") - F.col("time_trf_ns")).alias("delay")),
+    )
+    rows = valid.select(timecols.ny_date("time_ns").alias("trade_date"), "exchange", F.inline(delays)).where("delay is not null")
+    return rows.groupBy("trade_date", "exchange", "clock").agg(
+        F.count("*").alias("delays"),
+        F.count_if(F.col("delay") < 0).alias("negative"),
+        F.max("delay").alias("max_ns"),
+        F.percentile_approx("delay", 0.5, 10_000).alias("p50_ns"),
+        F.percentile_approx("delay", 0.99, 10_000).alias("p99_ns"),
+    )

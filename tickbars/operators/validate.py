@@ -37,6 +37,9 @@ TRADE_FAILURES: list[tuple[str, str]] = [
         f" OR coalesce(array_max(conditions) > {UINT8_MAX}, false))",
     ),
     ("correction", f"(correction IS NULL OR NOT correction BETWEEN 0 AND {UINT8_MAX})"),
+    ("time", "(time_ns IS NULL)"),
+    ("sequence_number", "(sequence_number IS NULL)"),
+    ("id", "(id IS NULL)"),
     ("price", "(price IS NULL OR isnan(price) OR price = double('Infinity') OR price = double('-Infinity'))"),
 ]
 

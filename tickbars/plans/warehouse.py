@@ -75,15 +75,15 @@ def quarantined_trade_rows(raw: DataFrame, load_id: str) -> DataFrame:
     return validate.quarantine_trades(raw).withColumn("load_id", F.lit(load_id))
 
 
-def _write_quarantine(spark: SparkSession, root: str, rows: DataFrame, by: str) -> None:
-    """Replace the quarantined rows of the loaded files, laid out like the stored tables."""
+def _write_quarantine(spark: SparkSession, root: str, rows: DataFrame, by: str, mode: str = "overwrite") -> None:
+    """Replace the quarantined rows of the loaded files, or all with mode 'replace', laid out like the stored tables."""
     name = QUARANTINE_TRADES if by == "source_file" else QUARANTINE_TICKERS
-    store.write_table(spark, name, rows, os.path.join(root, name), "overwrite")
+    store.write_table(spark, name, rows, os.path.join(root, name), mode)
 
 
-def append_quarantine(spark: SparkSession, root: str, rows: DataFrame, load_id: str) -> None:
-    """Append one load's quarantined trade rows (streaming loads), once per load."""
-    path = os.path.join(root, QUARANTINE_TRADES + "_streamed")
+def append_quarantine(spark: SparkSession, root: str, rows: DataFrame, load_id: str, name: str = QUARANTINE_TRADES) -> None:
+    """Append one load's quarantined rows (streaming loads), once per load."""
+    path = os.path.join(root, name + "_streamed")
     if load_id in store.committed_loads(spark, path):
         return
     with store._parquet_session(spark):
@@ -110,17 +110,21 @@ def load_trade_files(spark: SparkSession, raw: DataFrame, root: str, load_id: st
     return True
 
 
-def append_load(spark: SparkSession, name: str, path: str, rows: DataFrame, load_id: str, root: str) -> bool:
-    """Append one load's rows (carrying `load_id`) to a table, exactly once.
+def append_load(spark: SparkSession, name: str, path: str, rows: DataFrame, loads: str | list[str], root: str) -> bool:
+    """Append the rows of one or several loads (named in their `load_id`) to a table, each load exactly once.
 
     A load logged as staged but never committed may have left some files; it
     is redone by rewriting the partitions it touches without its earlier rows.
     """
-    state = store.load_states(spark, path).get(load_id)
-    if state is not None and state["state"] == "committed":
+    states = store.load_states(spark, path)
+    wanted = [loads] if isinstance(loads, str) else loads
+    todo = [load for load in wanted if load not in states or states[load]["state"] != "committed"]
+    if not todo:
         return False
-    if state is None or not store.table_exists(spark, path):
-        store.log_event(spark, path, load_id, "staged")
+    if len(todo) < len(wanted):
+        rows = rows.where(F.col("load_id").isin(todo))
+    if not any(load in states for load in todo) or not store.table_exists(spark, path):
+        store.log_event(spark, path, todo, "staged")
         store.write_table(spark, name, rows, path, "append")
     else:
         parts = store.partition_columns(name)
@@ -128,9 +132,9 @@ def append_load(spark: SparkSession, name: str, path: str, rows: DataFrame, load
         touched = _partition_values(staged_rows, parts)
         if touched:
             existing = store.read_table(spark, path).where(_partition_filter(parts, touched))
-            kept = existing.where(F.col("load_id") != F.lit(load_id)).select(*staged_rows.columns)
+            kept = existing.where(~F.col("load_id").isin(todo)).select(*staged_rows.columns)
             store.replace_partitions(spark, name, kept.unionByName(staged_rows), path, _staging(root))
-    store.log_event(spark, path, load_id, "committed")
+    store.log_event(spark, path, todo, "committed")
     return True
 
 
@@ -174,7 +178,7 @@ def _load_files(spark: SparkSession, batch_raw: DataFrame, root: str, batch: lis
     _write_quarantine(spark, root, quarantined_trade_rows(batch_raw, batch[0]), "source_file")
     if update_bars:
         stored = read_trades(spark, root, include_load=True).where(F.col("source_file").isin(batch))
-        add_bar_partials(spark, root, stored, "files:" + ",".join(batch))
+        add_bar_partials(spark, root, stored, batch)
     for f in batch:
         store.log_event(spark, trades_path, f, "committed")
 
@@ -275,6 +279,7 @@ def scan_bars(spark: SparkSession, root: str, tickers: list[str], start_ns: int,
 
 
 def _partials_for(name: str, trades: DataFrame, minute_partials: DataFrame | None = None) -> DataFrame:
+    """Partial bars of a table. Given minute partials, the daily roll-up reads those instead of the trades."""
     if name == AGG1M:
         return bars.partial_bars(bars.intraday_trades(trades), bars.MINUTE)
     if name == AGG1D:
@@ -289,16 +294,23 @@ def _partials_for(name: str, trades: DataFrame, minute_partials: DataFrame | Non
     raise ValueError(name)
 
 
-def add_bar_partials(spark: SparkSession, root: str, trades: DataFrame, load_id: str, tables: list[str] | None = None) -> None:
-    """Append one load's partial bars to every bar table, exactly once.
+def add_bar_partials(
+    spark: SparkSession, root: str, trades: DataFrame, loads: str | list[str], tables: list[str] | None = None
+) -> None:
+    """Append the partial bars of one load, or of several files, to every bar table, each exactly once.
 
-    The daily-from-minute table is rolled up from this load's minute
-    partials, never from the trades.
+    Each file's partials carry its own name as load id, so files count once
+    however a restarted backfill groups them. The daily-from-minute table is
+    rolled up from the minute partials of the load, never from the trades.
     """
+    parts = [(loads, trades)] if isinstance(loads, str) else [(f, trades.where(F.col("source_file") == F.lit(f))) for f in loads]
     for name in tables or BAR_TABLES:
         path = store.table_path(root, name)
-        partials = store.with_partition_columns(name, _partials_for(name, trades)).withColumn("load_id", F.lit(load_id))
-        append_load(spark, name, path, partials, load_id, root)
+        rows = None
+        for load, own in parts:
+            one = store.with_partition_columns(name, _partials_for(name, own)).withColumn("load_id", F.lit(load))
+            rows = one if rows is None else rows.unionByName(one)
+        append_load(spark, name, path, rows, loads, root)
 
 
 def read_partials(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -319,12 +331,24 @@ def read_bars(spark: SparkSession, root: str, name: str, tickers: list[str] | No
     return bars.finish_consolidated_bars(merged) if consolidated else bars.finish_bars(merged)
 
 
-def store_bars(spark: SparkSession, root: str, name: str, trades: DataFrame, load_id: str = "rebuild") -> None:
-    """Compute a bar table over all given trades and store it, replacing the partitions it covers."""
-    partials = store.with_partition_columns(name, _partials_for(name, trades)).withColumn("load_id", F.lit(load_id))
+def store_bars(
+    spark: SparkSession,
+    root: str,
+    name: str,
+    trades: DataFrame,
+    load_id: str = "rebuild",
+    files: list[str] | None = None,
+    minute_partials: DataFrame | None = None,
+) -> None:
+    """Compute a bar table over all given trades and store it in place of what was there.
+
+    `files` are logged as loaded, so that a later backfill does not add them again.
+    """
+    partials = _partials_for(name, trades, minute_partials)
+    partials = store.with_partition_columns(name, partials).withColumn("load_id", F.lit(load_id))
     path = store.table_path(root, name)
-    store.write_table(spark, name, partials, path, "overwrite")
-    store.log_event(spark, path, load_id, "committed")
+    store.write_table(spark, name, partials, path, "replace")
+    store.log_event(spark, path, [load_id, *(files or [])], "committed")
 
 
 def upsert_bars(spark: SparkSession, root: str, name: str, trades: DataFrame, load_id: str) -> bool:
@@ -362,12 +386,14 @@ def upsert_bars(spark: SparkSession, root: str, name: str, trades: DataFrame, lo
 # ---------------------------------------------------------------- tickers
 
 
-def load_ticker_snapshots(spark: SparkSession, raw: DataFrame, root: str, load_id: str = "snapshots") -> None:
+def load_ticker_snapshots(
+    spark: SparkSession, raw: DataFrame, root: str, load_id: str = "snapshots", mode: str = "overwrite"
+) -> None:
     """Store valid snapshot rows by year and file, quarantine the rest; a file loaded again replaces itself."""
     path = store.table_path(root, TICKERS)
     stored = store.with_partition_columns(TICKERS, validate.conform_snapshots(raw, keep_source=True))
-    store.write_table(spark, TICKERS, stored.withColumn("load_id", F.lit(load_id)), path, "overwrite")
-    _write_quarantine(spark, root, validate.quarantine_snapshots(raw).withColumn("load_id", F.lit(load_id)), "snapshot_file")
+    store.write_table(spark, TICKERS, stored.withColumn("load_id", F.lit(load_id)), path, mode)
+    _write_quarantine(spark, root, validate.quarantine_snapshots(raw).withColumn("load_id", F.lit(load_id)), "snapshot_file", mode)
     store.log_event(spark, path, load_id, "committed")
 
 
@@ -402,19 +428,21 @@ def compact_tables(spark: SparkSession, root: str, tables: list[str] | None = No
 def rebuild_warehouse(spark: SparkSession, raw_trades: DataFrame, raw_tickers: DataFrame, root: str) -> DataFrame:
     """Recreate every table from the raw inputs and return (table, rows).
 
-    Tables are written with partition overwrite, so running the job again
-    replaces them instead of appending. Bars are computed from the stored
-    trades table (the written table cuts the lineage back to the raw input),
-    one pass per bar table, and every table is registered as a view.
+    Every table is replaced as a whole, with its load log, which then names
+    each file of the input: a later backfill adds new files only. Bars are
+    computed from the stored trades, and daily bars of intraday trades from
+    the stored minute bars. Every table is registered as a view.
     """
+    files = [r[0] for r in raw_trades.select("source_file").distinct().collect()]
     trades_path = store.table_path(root, TRADES)
-    store.write_table(spark, TRADES, stored_trade_rows(raw_trades, "rebuild"), trades_path, "overwrite")
-    _write_quarantine(spark, root, quarantined_trade_rows(raw_trades, "rebuild"), "source_file")
-    store.log_event(spark, trades_path, "rebuild", "committed")
-    load_ticker_snapshots(spark, raw_tickers, root, "rebuild")
+    store.write_table(spark, TRADES, stored_trade_rows(raw_trades, "rebuild"), trades_path, "replace")
+    _write_quarantine(spark, root, quarantined_trade_rows(raw_trades, "rebuild"), "source_file", "replace")
+    store.log_event(spark, trades_path, ["rebuild", *files], "committed")
+    load_ticker_snapshots(spark, raw_tickers, root, "rebuild", "replace")
     stored = read_trades(spark, root)
     for name in BAR_TABLES:
-        store_bars(spark, root, name, stored, "rebuild")
+        minutes = read_partials(spark, root, AGG1M) if name == AGG1D_INTRA else None
+        store_bars(spark, root, name, stored, "rebuild", files, minutes)
     return register_views(spark, root)
 
 

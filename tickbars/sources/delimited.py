@@ -2,8 +2,8 @@
 
 Spark's CSV reader binds columns by position, so files whose headers list
 the columns in different orders would silently mix. Files are grouped by
-their header line (read from the first bytes of each file on the driver,
-which is one small read per daily file), each group is read with its own
+their header line (read on the driver, which is one small read per daily
+file), each group is read with its own
 column order, and the groups are unioned by name.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tickbars.sources import store
 
-HEADER_BYTES = 1 << 16
+READ_BYTES = 1 << 16
 
 
 def list_files(spark: SparkSession, pattern: str) -> list[str]:
@@ -33,25 +33,36 @@ def list_files(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(p for p in out if not p.rsplit("/", 1)[-1].startswith(("_", ".")))
 
 
-def _decompress_head(path: str, data: bytes) -> bytes:
+def _decompressor(path: str):
+    """A function that turns the next compressed bytes of a file into plain ones."""
     if path.endswith(".zst"):
         import zstandard
 
-        return zstandard.ZstdDecompressor().decompressobj().decompress(data)
+        return zstandard.ZstdDecompressor().decompressobj().decompress
     if path.endswith(".gz"):
-        return zlib.decompressobj(zlib.MAX_WBITS | 16).decompress(data)
-    return data
+        return zlib.decompressobj(zlib.MAX_WBITS | 16).decompress
+    return bytes
 
 
 def header_of(spark: SparkSession, path: str, sep: str) -> tuple[str, ...]:
-    """Column names in the first line of a (possibly compressed) delimited file."""
+    """Column names in the first line of a (possibly compressed) delimited file.
+
+    The file is read until that line ends. A file without one is an error.
+    """
     fs, jpath = store._fs(spark, path)
     stream = fs.open(jpath)
+    decompress, head = _decompressor(path), b""
     try:
-        head = bytes(stream.readNBytes(HEADER_BYTES))
+        while b"\n" not in head:
+            data = bytes(stream.readNBytes(READ_BYTES))
+            if not data:
+                break
+            head += decompress(data)
     finally:
         stream.close()
-    first = _decompress_head(path, head).split(b"\n", 1)[0].decode("utf-8-sig").rstrip("\r")
+    first = head.split(b"\n", 1)[0].decode("utf-8-sig").rstrip("\r")
+    if not first.strip():
+        raise ValueError(f"{path} has no header line")
     return tuple(c.strip().strip('"') for c in first.split(sep))
 
 

@@ -22,6 +22,8 @@ def write_exchanges_csv(venues: DataFrame, path: str) -> None:
         .option("header", True)
         .option("escape", '"')
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

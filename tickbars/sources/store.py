@@ -104,8 +104,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """A table exists once a write job committed into it."""
-    return path_exists(spark, os.path.join(path, "_SUCCESS"))
+    """A table exists once a write job committed a partition or an empty table into it."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return False
+    names = [s.getPath().getName() for s in fs.listStatus(jpath)]
+    return any("=" in name or name == "_SUCCESS" for name in names)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -144,8 +148,8 @@ def read_text(spark: SparkSession, path: str) -> str:
 # ---------------------------------------------------------------- load log
 
 
-def log_event(spark: SparkSession, table: str, load: str, state: str, **extra) -> None:
-    """Record that `load` reached `state` ('staged' or 'committed') for the table at `table`."""
+def log_event(spark: SparkSession, table: str, load: str | list[str], state: str, **extra) -> None:
+    """Record that a load, or each of several, reached `state` ('staged' or 'committed') for the table at `table`."""
     entry = {"load": load, "state": state, **extra}
     write_text(spark, os.path.join(table, "_log", f"{uuid.uuid4().hex}.json"), json.dumps(entry))
 
@@ -160,14 +164,18 @@ def load_states(spark: SparkSession, table: str) -> dict[str, dict]:
     are kept and each call reads just the new ones.
     """
     log_dir = os.path.join(table, "_log")
+    files = list_files(spark, log_dir)
     seen, states = _LOG_CACHE.get(log_dir, (set(), {}))
-    for f in list_files(spark, log_dir):
+    if not seen <= set(files):  # the table was replaced, and its log with it
+        seen, states = set(), {}
+    for f in files:
         if f in seen:
             continue
         entry = json.loads(read_text(spark, f))
-        prev = states.get(entry["load"])
-        if prev is None or prev["state"] != "committed":
-            states[entry["load"]] = entry
+        loads = entry["load"] if isinstance(entry["load"], list) else [entry["load"]]
+        for load in loads:
+            if load not in states or states[load]["state"] != "committed":
+                states[load] = entry
         seen.add(f)
     _LOG_CACHE[log_dir] = (seen, states)
     return dict(states)
@@ -235,12 +243,15 @@ def _laid_out(name: str, df: DataFrame) -> DataFrame:
 
 
 def write_table(spark: SparkSession, name: str, df: DataFrame, path: str, mode: str) -> None:
-    """Write rows of table `name` with its layout; 'overwrite' replaces only the partitions written."""
+    """Write rows of table `name` with its layout.
+
+    Mode 'overwrite' replaces only the partitions written; 'replace' the whole table and its load log.
+    """
     with _parquet_session(spark):
         (
             _laid_out(name, df)
-            .write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
+            .write.mode("overwrite" if mode == "replace" else mode)
+            .option("partitionOverwriteMode", "static" if mode == "replace" else "dynamic")
             .partitionBy(*partition_columns(name))
             .parquet(path)
         )

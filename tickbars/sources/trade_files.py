@@ -3,8 +3,9 @@
 A file is named for its trading day (`YYYY-MM-DD...`). Times are epoch
 nanoseconds or New York local text with up to nine fractional digits; tape
 and venues are codes or labels; conditions are a JSON-style array such as
-`[12,37]`; `\\N` and empty fields are null. Values that do not parse become
-null and the row is quarantined by the format checks rather than stored.
+`[12,37]`. An empty field or `\\N` is the type's default: 0 for numbers that a
+trade always has, null for others. A row with a value that cannot be read fails
+the format checks, so it is quarantined rather than stored.
 """
 
 from __future__ import annotations
@@ -40,10 +41,15 @@ def _text(name: str) -> Column:
     return F.when((c == "") | (c == "\\N"), F.lit(None)).otherwise(c)
 
 
+def _number(name: str, kind: str) -> Column:
+    """A number that is 0 when empty and null when it cannot be read."""
+    return F.when(_text(name).isNull(), F.lit(0).cast(kind)).otherwise(F.col(name).try_cast(kind))
+
+
 def epoch_ns_of_text(c: Column) -> Column:
     """Epoch nanoseconds of epoch-nanosecond digits or of New York local 'yyyy-MM-dd HH:mm:ss[.f]' text."""
     digits = c.rlike(r"^-?[0-9]+$")
-    local = F.make_timestamp(
+    local = F.try_make_timestamp(
         F.substring(c, 1, 4).try_cast("int"),
         F.substring(c, 6, 2).try_cast("int"),
         F.substring(c, 9, 2).try_cast("int"),
@@ -65,22 +71,27 @@ def _code(c: Column, label_to_code) -> Column:
 def parse_trade_text(text: DataFrame) -> DataFrame:
     """Typed raw trade rows from the text columns of trade files (with `_file`)."""
     conditions = _text("conditions")
+    times = {name: epoch_ns_of_text(_text(name)) for name in ("time", "time_participant", "time_trf")}
+    unreadable = F.lit(False)
+    for name in ("time_participant", "time_trf"):
+        unreadable = unreadable | (_text(name).isNotNull() & times[name].isNull())
+    trf = _text("trf")
     return text.select(
-        _text("sequence_number").try_cast("long").alias("sequence_number"),
+        _number("sequence_number", "long").alias("sequence_number"),
         _code(_text("tape"), codes.tape_code).alias("tape"),
-        _text("id").try_cast("decimal(20,0)").alias("id"),
-        F.col("ticker"),
-        epoch_ns_of_text(_text("time")).alias("time_ns"),
-        epoch_ns_of_text(_text("time_participant")).alias("time_participant_ns"),
-        epoch_ns_of_text(_text("time_trf")).alias("time_trf_ns"),
-        _text("price").try_cast("double").alias("price"),
-        _text("size").try_cast("long").alias("size"),
+        _number("id", "decimal(20,0)").alias("id"),
+        F.coalesce("ticker", F.lit("")).alias("ticker"),
+        F.when(~unreadable, times["time"]).alias("time_ns"),
+        times["time_participant"].alias("time_participant_ns"),
+        times["time_trf"].alias("time_trf_ns"),
+        _number("price", "double").alias("price"),
+        _number("size", "long").alias("size"),
         F.when(conditions.isNull(), F.array().cast("array<smallint>"))
         .otherwise(F.from_json(conditions, "array<smallint>"))
         .alias("conditions"),
-        _text("correction").try_cast("smallint").alias("correction"),
+        _number("correction", "smallint").alias("correction"),
         _code(_text("exchange"), codes.venue_code).alias("exchange"),
-        _code(_text("trf"), codes.venue_code).alias("trf"),
+        F.when(trf.isNotNull(), F.coalesce(_code(trf, codes.venue_code), F.lit(-1).cast("tinyint"))).alias("trf"),
         F.col("_file").alias("source_file"),
     ).select(*RAW_TRADE_COLUMNS)
 

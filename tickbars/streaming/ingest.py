@@ -15,6 +15,7 @@ bars to each maintained table through the tables' load logs, so:
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,11 @@ from tickbars.sources import store
 ALL_BARS = list(store.BAR_TABLES)
 
 
+def stream_id(kind: str, checkpoint: str) -> str:
+    """A name that tells streams apart by their checkpoint, which numbers their batches from 0."""
+    return f"{kind}-{uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex[:12]}"
+
+
 def load_id_of(prefix: str, batch_id: int) -> str:
     return f"{prefix}-{batch_id:010d}"
 
@@ -72,7 +78,7 @@ def start_trade_stream(
     spark = stream.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        ingest_trade_batch(spark, batch, batch_id, root, bar_tables, store_trades)
+        ingest_trade_batch(spark, batch, batch_id, root, bar_tables, store_trades, stream_id("stream", checkpoint))
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     if query_name:
@@ -88,12 +94,14 @@ def ingest_snapshot_batch(spark: SparkSession, batch: DataFrame, batch_id: int,
     rows = store.with_partition_columns(store.TICKERS, validate.conform_snapshots(batch, keep_source=True))
     rows = rows.withColumn("load_id", F.lit(load_id))
     warehouse.append_load(spark, store.TICKERS, store.table_path(root, store.TICKERS), rows, load_id, root)
+    bad = validate.quarantine_snapshots(batch).withColumn("load_id", F.lit(load_id))
+    warehouse.append_quarantine(spark, root, bad, load_id, store.QUARANTINE_TICKERS)
 
 
 def start_snapshot_stream(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start a stream of raw ticker snapshot rows into the stored ticker table."""
     spark = stream.sparkSession
-    writer = stream.writeStream.foreachBatch(lambda b, i: ingest_snapshot_batch(spark, b, i, root)).option(
+    writer = stream.writeStream.foreachBatch(lambda b, i: ingest_snapshot_batch(spark, b, i, root, stream_id("snapshots", checkpoint))).option(
         "checkpointLocation", checkpoint
     )
     if available_now:
