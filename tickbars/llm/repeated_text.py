@@ -36,6 +36,8 @@ SAMPLE = 81
 PART_BYTES = 1 << 20
 #: Contexts with one sampled name that a task compares at once; larger groups are compared by Spark, row by row.
 GROUP_CONTEXTS = 20_000
+#: Mean number of contexts that are compared in one call.
+CALL_CONTEXTS = 4_000
 
 CONTEXTS = ArrayType(
     StructType(
@@ -131,20 +133,31 @@ def _window_names(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array([_names(np.frombuffer(s.as_py(), np.uint8))[1].view(np.int64) for s in strings], pa.list_(pa.int64()))
 
 
-def _repeats_in_group(group: pd.DataFrame) -> pd.DataFrame:
-    """Runs of starts whose window occurs in another context of the group, for contexts that occur once."""
-    names = [_names(np.frombuffer(b, np.uint8))[1] for b in group["bytes"]]
-    order = np.argsort(joined := np.concatenate(names), kind="stable")
-    alike = joined[order][1:] == joined[order][:-1]
-    again = np.zeros(len(joined), bool)
-    again[order[1:][alike]] = again[order[:-1][alike]] = True
-    rows, at = [], 0
-    for own, single, doc_id, version, start in zip(names, group["single"], group["doc_id"], group["version"], group["start"]):
-        if single:
-            edges = np.flatnonzero(np.diff(np.concatenate(([0], again[at : at + len(own)].astype(np.int8), [0]))))
-            rows += [(doc_id, version, start + a, start + b - 1) for a, b in edges.reshape(-1, 2)]
-        at += len(own)
-    return pd.DataFrame(rows, columns=["doc_id", "version", "start", "last"]).astype({"doc_id": "Int64"})
+def _repeats_in_groups(groups: pd.DataFrame) -> pd.DataFrame:
+    """Runs of starts whose window occurs in another context with the same sampled name, for contexts that occur once."""
+    sizes = groups["bytes"].map(len).to_numpy()
+    windows = sizes - LENGTH + 1
+    of = np.repeat(np.arange(len(groups)), windows)
+    offset = np.arange(len(of)) - (np.cumsum(windows) - windows)[of]
+    names = _names(np.frombuffer(b"".join(groups["bytes"]), np.uint8))[1][(np.cumsum(sizes) - sizes)[of] + offset]
+    names = scramble(names ^ groups["sample"].to_numpy(np.int64).view(np.uint64)[of])
+    order = np.argsort(names, kind="stable")
+    alike = np.flatnonzero(names[order][1:] == names[order][:-1])
+    again = np.zeros(len(names), bool)
+    again[order[alike]] = again[order[alike + 1]] = True
+    again &= groups["single"].to_numpy(bool)[of]
+    joined = again[1:] & again[:-1] & (of[1:] == of[:-1])
+    first = np.flatnonzero(again & ~np.concatenate(([False], joined)))
+    last = np.flatnonzero(again & ~np.concatenate((joined, [False])))
+    found = groups.iloc[of[first]]
+    return pd.DataFrame(
+        {
+            "doc_id": found["doc_id"].astype("Int64"),
+            "version": found["version"],
+            "start": found["start"] + offset[first],
+            "last": found["start"] + offset[last],
+        }
+    )
 
 
 def repeated_starts(docs: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -164,9 +177,10 @@ def repeated_starts(docs: DataFrame, store: Callable[[DataFrame], DataFrame]) ->
     cut = cut.withColumn("bytes", F.substring("bytes", F.col("start") + 1, F.col("end") - F.col("start") + LENGTH))
     cut = store(cut)
 
-    small = cut.filter(F.col("contexts") <= GROUP_CONTEXTS).groupBy("sample").applyInPandas(
-        _repeats_in_group, "doc_id long, version long, start int, last int"
-    )
+    # many small groups share a task's call
+    calls = max(1, cut.count() // CALL_CONTEXTS)
+    small = cut.filter(F.col("contexts") <= GROUP_CONTEXTS).groupBy(F.pmod("sample", F.lit(calls)).alias("call"))
+    small = small.applyInPandas(_repeats_in_groups, "doc_id long, version long, start int, last int")
     large = cut.filter(F.col("contexts") > GROUP_CONTEXTS).withColumn("names", _window_names.asNondeterministic()("bytes"))
     large = large.select("sample", "single", "doc_id", "version", "start", F.posexplode("names").alias("offset", "name"))
     again = large.groupBy("sample", "name").agg(F.count("*").alias("n")).filter("n > 1").select("sample", "name")
