@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,3 +84,13 @@ def test_consolidated_export_row(valid):
 def test_export_matches_ticker_exactly(valid):
     assert export.export_ticker_bars(bars.bars_1m(valid), "aaa").count() == 0
     assert export.export_ticker_bars(bars.bars_1m(valid), "BBB").count() == 1
+
+
+@pytest.mark.parametrize("prices", [[98.96000000000001], [1e-11, 3e-11], [2e17, 1.0], [2e17, 4e17], [1234567.8912345678, 0.1]])
+def test_vwap_keeps_every_digit_of_a_price(spark, prices):
+    base = golden_trades(spark).where("sequence_number = 3").drop("price", "size")
+    rows = spark.createDataFrame([(p, 7) for p in prices], "price double, size long")
+    trades = base.crossJoin(rows).select(*golden_trades(spark).columns)
+    exact = float(sum(Fraction(p) for p in prices) / len(prices))
+    for op in (bars.bars_1m, bars.bars_1d_intraday, bars.bars_1d_consolidated):
+        assert math.isclose(op(trades).first()["vwap"], exact, rel_tol=4e-16)

@@ -19,6 +19,10 @@ def raw(spark, sf001):
     return tables.read_raw_trades(spark, sf001)
 
 
+def _data_files(root, name):
+    return sum(f.endswith(".parquet") for _, _, files in os.walk(store.table_path(root, name)) for f in files)
+
+
 def _expected_trades(raw):
     return validate.conform_trades(validate.valid_trades(raw)).select(*TRADE_COLUMNS)
 
@@ -56,7 +60,7 @@ def test_half_written_load_is_redone_once(spark, raw, scratch):
     one = raw.where(F.col("source_file") == name)
     path = store.table_path(scratch, store.TRADES)
     store.log_event(spark, path, name, "staged")
-    store.write_table(spark, store.TRADES, warehouse.stored_trade_rows(one.limit(5), name), path, "overwrite")
+    store.write_table(spark, store.TRADES, warehouse.stored_trade_rows(one.limit(5), name), path, "append")
     warehouse.ingest_trade_files(spark, one, scratch)
     assert_same_rows(warehouse.read_trades(spark, scratch).collect(), _expected_trades(one).collect())
 
@@ -116,11 +120,12 @@ def test_compaction_keeps_trades_and_tickers(spark, sf001, raw, scratch):
     warehouse.load_ticker_snapshots(spark, tables.read_raw_tickers(spark, sf001), scratch)
     before_trades = warehouse.read_trades(spark, scratch, include_load=True).collect()
     before_tickers = warehouse.read_tickers(spark, scratch).collect()
-    files_before = sum(len(f) for _, _, f in os.walk(store.table_path(scratch, store.TRADES)))
+    files_before = _data_files(scratch, store.TRADES)
     warehouse.compact_tables(spark, scratch, [store.TRADES, store.TICKERS])
     assert_same_rows(warehouse.read_trades(spark, scratch, include_load=True).collect(), before_trades)
     assert_same_rows(warehouse.read_tickers(spark, scratch).collect(), before_tickers)
-    assert sum(len(f) for _, _, f in os.walk(store.table_path(scratch, store.TRADES))) <= files_before
+    assert _data_files(scratch, store.TRADES) < files_before
+    assert os.listdir(os.path.join(scratch, "_staging")) == []
 
 
 def test_rebuild_from_less_input_leaves_nothing_old(spark, sf001, raw, scratch):
@@ -146,3 +151,40 @@ def test_files_count_once_however_a_restart_groups_them(spark, raw, scratch):
     warehouse.add_bar_partials(spark, scratch, stored, names[:2], [store.AGG1M])
     warehouse.add_bar_partials(spark, scratch, stored, names[1:], [store.AGG1M])
     assert_same_rows(warehouse.read_bars(spark, scratch, store.AGG1M).collect(), bars.bars_1m(valid).collect())
+
+
+def test_redelivered_file_replaces_all_it_had_reached(spark, raw, scratch):
+    name = "2024-01-05.csv.zst"
+    bad = raw.where(F.col("source_file") == name).limit(1).withColumn("tape", F.lit(9).cast(raw.schema["tape"].dataType))
+    warehouse.rebuild_trades(spark, raw.unionByName(bad), scratch)
+    own = raw.where(F.col("source_file") == name)
+    others = raw.where(F.col("source_file") != name)
+    less = own.where(F.col("sequence_number") % 3 == 0).withColumn("size", F.col("size") + 1)
+    for content in (less, own.limit(0)):
+        for _ in range(2):
+            warehouse.reload_trade_file(spark, content, scratch, name)
+        now = others.unionByName(content)
+        assert_same_rows(warehouse.read_trades(spark, scratch).collect(), _expected_trades(now).collect())
+        valid = validate.valid_trades(now)
+        assert_same_rows(warehouse.read_bars(spark, scratch, store.AGG1M).collect(), bars.bars_1m(valid).collect())
+        assert_same_rows(warehouse.read_bars(spark, scratch, store.AGG1D_INTRA).collect(), bars.bars_1d_intraday(valid).collect())
+        assert_same_rows(warehouse.read_bars(spark, scratch, store.AGG1D_CONS).collect(), bars.bars_1d_consolidated(valid).collect())
+        quarantined = store.read_table(spark, os.path.join(scratch, store.QUARANTINE_TRADES))
+        assert quarantined.where(F.col("source_file") == name).count() == validate.quarantine_trades(content).count()
+
+
+def test_change_cut_off_after_staging_is_finished_by_the_next(spark, raw, scratch, monkeypatch):
+    names = sorted(r[0] for r in raw.select("source_file").distinct().collect())[:3]
+    some = raw.where(F.col("source_file").isin(names))
+    warehouse.ingest_trade_files(spark, some.where(F.col("source_file") != names[2]), scratch)
+
+    def stop(*args):
+        raise RuntimeError("cut off")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "_apply_change", stop)
+        with pytest.raises(RuntimeError):
+            warehouse.reload_trade_file(spark, some.where(F.col("sequence_number") % 2 == 0), scratch, names[0])
+    warehouse.reload_trade_file(spark, some, scratch, names[0])
+    warehouse.ingest_trade_files(spark, some, scratch)
+    assert_same_rows(warehouse.read_trades(spark, scratch).collect(), _expected_trades(some).collect())

@@ -219,7 +219,6 @@ SCAN_START_NS = 1_704_205_800_000_000_000  # 2024-01-02T14:30:00Z
 SCAN_END_NS = 1_704_402_000_000_000_000  # 2024-01-04T21:00:00Z
 RELOAD_FILE = "2024-01-05.csv.zst"
 UPSERT_STORED_THROUGH = "2024-02-15"
-FILES_PER_LOAD = 5
 
 
 def rebuild_warehouse(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,7 +231,7 @@ def rebuild_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_trade_files(spark: SparkSession, folder: str, cutoff: str = BACKFILL_CUTOFF) -> DataFrame:
     """Load the daily trade files up to the cutoff, newest first; returns the stored trades."""
     root = workdir.new_run_folder(spark, "ingest")
-    warehouse.ingest_trade_files(spark, tables.read_raw_trades(spark, folder), root, cutoff, FILES_PER_LOAD)
+    warehouse.ingest_trade_files(spark, tables.read_raw_trades(spark, folder), root, cutoff)
     return warehouse.read_trades(spark, root)
 
 
@@ -247,7 +246,7 @@ def reload_trade_day(spark: SparkSession, folder: str, source_file: str = RELOAD
     """Load every file, then one file again; the stored trades hold each row once."""
     root = workdir.new_run_folder(spark, "reload")
     raw = tables.read_raw_trades(spark, folder)
-    warehouse.ingest_trade_files(spark, raw, root, None, FILES_PER_LOAD)
+    warehouse.ingest_trade_files(spark, raw, root)
     warehouse.reload_trade_file(spark, raw, root, source_file)
     return warehouse.read_trades(spark, root)
 
@@ -255,7 +254,8 @@ def reload_trade_day(spark: SparkSession, folder: str, source_file: str = RELOAD
 def scan_trades(spark: SparkSession, folder: str) -> DataFrame:
     """Stored trades of two tickers in a time range, reading only the days it covers."""
     root = workdir.new_run_folder(spark, "scan-trades")
-    warehouse.ingest_trade_files(spark, tables.read_raw_trades(spark, folder), root, None, FILES_PER_LOAD)
+    raw = tables.read_raw_trades(spark, folder)
+    store.write_table(spark, store.TRADES, warehouse.stored_trade_rows(raw, "all"), store.table_path(root, store.TRADES), "replace")
     return warehouse.scan_trades(spark, root, SCAN_TICKERS, SCAN_START_NS, SCAN_END_NS)
 
 
@@ -289,11 +289,19 @@ def compact_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Load files one load at a time with their partial bars, compact, and return the minute bars."""
     root = workdir.new_run_folder(spark, "compact")
     raw = tables.read_raw_trades(spark, folder)
-    warehouse.ingest_trade_files(spark, raw, root, None, FILES_PER_LOAD, update_bars=True)
+    warehouse.ingest_trade_files(spark, raw, root, update_bars=True)
     warehouse.compact_tables(spark, root)
     return warehouse.read_bars(spark, root, store.AGG1M)
 
 
+def compact_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Load trades and ticker snapshots file by file, then compact both; returns the files of each partition."""
+    root = workdir.new_run_folder(spark, "compact-history")
+    warehouse.ingest_trade_files(spark, tables.read_raw_trades(spark, folder), root)
+    warehouse.append_ticker_snapshots(spark, tables.read_raw_tickers(spark, folder), root)
+    return warehouse.compact_history(spark, root)
+
+
 def vwap_by_session(spark: SparkSession, folder: str) -> DataFrame:
     """VWAP per ticker, New York day and clock session, with condition-12 print counts."""
     return reports.vwap_by_session(_valid_trades(spark, folder))

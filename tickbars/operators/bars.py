@@ -2,8 +2,9 @@
 
 Bars are computed in two steps. A *partial* bar holds mergeable state for one
 ticker and bucket: open and close with the trade-order key that chose them,
-high, low, volume, the exact notional sum(price * size) as a decimal, and the
-row count. Partials from any split of the trades merge exactly
+high, low, volume, the notional sum(price * size) and the row count. The
+notional is an exact decimal for prices of up to ten places; what finer or huge
+prices hold beyond that is summed beside it as a double. Partials from any split of the trades merge exactly
 (`merge_partials`), which is what incremental loads, upserts, streaming and
 compaction rely on. `finish_bars` turns merged partials into the published
 columns.
@@ -25,7 +26,7 @@ from tickbars.schema import BAR_COLUMNS, CONSOLIDATED_BAR_COLUMNS
 MINUTE = "minute"
 DAY = "day"
 
-# Prices are carried with 10 decimal places (up to 10^17) so notional sums are exact.
+# Ten decimal places, below 10^17.
 PRICE_DECIMAL = "decimal(27,10)"
 SIZE_DECIMAL = "decimal(10,0)"
 KEY_DECIMAL = "decimal(38,0)"
@@ -49,6 +50,7 @@ PARTIAL_COLUMNS = [
     "close_key",
     "volume",
     "notional",
+    "notional_rest",
     "count",
 ]
 CONSOLIDATED_PARTIAL_COLUMNS = PARTIAL_COLUMNS[:-1] + ["size_total", "n"]
@@ -69,9 +71,20 @@ def order_key(bucket_ns: Column) -> Column:
     return (offset * _two_pow_64() + (F.col("sequence_number").cast("decimal(20,0)") + _two_pow_63())).cast(KEY_DECIMAL)
 
 
-def notional() -> Column:
-    """Exact price * size of one trade."""
-    return F.col("price").try_cast(PRICE_DECIMAL) * F.col("size").cast(SIZE_DECIMAL)
+def notional_sums() -> list[Column]:
+    """Sum of price * size, in two columns: exact to ten places of the price, and the rest of each price."""
+    rounded = F.col("price").try_cast(PRICE_DECIMAL)
+    rest = F.col("price") - F.coalesce(rounded.cast("double"), F.lit(0.0))
+    return [
+        F.sum(rounded * F.col("size").cast(SIZE_DECIMAL)).alias("notional"),
+        F.sum(rest * F.col("size")).alias("notional_rest"),
+    ]
+
+
+def vwap(volume: str) -> Column:
+    """Notional of merged sums over the volume in the named column; null when that is zero."""
+    notional = F.coalesce(F.col("notional").cast("double"), F.lit(0.0)) + F.col("notional_rest")
+    return F.try_divide(notional, F.col(volume).cast("double")).alias("vwap")
 
 
 def _keyed(trades: DataFrame, grain: str) -> DataFrame:
@@ -100,7 +113,7 @@ def partial_bars(trades: DataFrame, grain: str, by: list[str] | None = None) ->
         F.max_by(price, key).alias("close"),
         F.max(key).alias("close_key"),
         F.sum("size").alias("volume"),
-        F.sum(notional()).alias("notional"),
+        *notional_sums(),
         F.count(F.lit(1)).alias("count"),
     )
     return agg.select("ticker", _bucket_time(), *PARTIAL_COLUMNS[2:], *extra)
@@ -127,7 +140,7 @@ def consolidated_partial_bars(trades: DataFrame, grain: str, extra: dict[str, Co
         F.max_by(price, hl_key).alias("close"),
         F.max(hl_key).alias("close_key"),
         F.sum(F.when(vol, F.col("size"))).alias("volume"),
-        F.sum(notional()).alias("notional"),
+        *notional_sums(),
         F.sum("size").alias("size_total"),
         F.count(F.lit(1)).alias("n"),
         *[c.alias(name) for name, c in (extra or {}).items()],
@@ -151,6 +164,7 @@ def merge_partials(partials: DataFrame, consolidated: bool = False) -> DataFrame
         F.max("close_key").alias("close_key"),
         F.sum("volume").alias("volume"),
         F.sum("notional").alias("notional"),
+        F.sum("notional_rest").alias("notional_rest"),
         *[F.sum(c).alias(c) for c in sums],
     )
     return agg.select(*(CONSOLIDATED_PARTIAL_COLUMNS if consolidated else PARTIAL_COLUMNS))
@@ -178,7 +192,7 @@ def days_from_minute_bars(minute_bars: DataFrame) -> DataFrame:
     """Daily bars from one-row-per-minute bars: open of the earliest minute, close of the latest.
 
     Minutes are unique per ticker, so the minute start orders them and the
-    roll-up needs no trade-order keys. VWAP is the exact notional over volume.
+    roll-up needs no trade-order keys.
     """
     day = timecols.ny_day_start_of_ts(F.col("time"))
     agg = minute_bars.groupBy("ticker", day.alias("time")).agg(
@@ -188,6 +202,7 @@ def days_from_minute_bars(minute_bars: DataFrame) -> DataFrame:
         F.max_by("close", "time").alias("close"),
         F.sum("volume").alias("volume"),
         F.sum("notional").alias("notional"),
+        F.sum("notional_rest").alias("notional_rest"),
         F.sum("count").alias("count"),
     )
     return finish_bars(agg.withColumns({"open_key": F.lit(None), "close_key": F.lit(None)}))
@@ -195,7 +210,6 @@ def days_from_minute_bars(minute_bars: DataFrame) -> DataFrame:
 
 def finish_bars(partials: DataFrame) -> DataFrame:
     """Published live bars from one-row-per-key partials."""
-    vwap = F.try_divide(F.col("notional").cast("double"), F.col("volume").cast("double"))
     return partials.select(
         "ticker",
         "time",
@@ -204,7 +218,7 @@ def finish_bars(partials: DataFrame) -> DataFrame:
         "low",
         "close",
         F.col("volume").cast("long").alias("volume"),
-        vwap.alias("vwap"),
+        vwap("volume"),
         F.col("count").cast("long").alias("count"),
     )
 
@@ -216,7 +230,6 @@ def finish_consolidated_bars(partials: DataFrame, keep: list[str] | None = None)
     whose final open, high, low or close is zero or missing are dropped, so
     this filter runs only after all partials are merged.
     """
-    vwap = F.try_divide(F.col("notional").cast("double"), F.col("size_total").cast("double"))
     out = partials.select(
         "ticker",
         "time",
@@ -225,7 +238,7 @@ def finish_consolidated_bars(partials: DataFrame, keep: list[str] | None = None)
         "low",
         "close",
         F.coalesce(F.col("volume"), F.lit(0)).cast("long").alias("volume"),
-        vwap.alias("vwap"),
+        vwap("size_total"),
         F.col("n").cast("long").alias("n"),
         *(keep or []),
     )

@@ -114,13 +114,13 @@ def vwap_by_session(valid: DataFrame) -> DataFrame:
         timecols.ny_date_of_ts(ts).alias("trade_date"),
         session.alias("session"),
         "size",
-        (F.col("price").try_cast("decimal(27,10)") * F.col("size").cast("decimal(10,0)")).alias("_notional"),
+        "price",
         rules.has_any("conditions", rules.DAY_EXCLUDED).alias("_form_t"),
     )
     agg = kept.groupBy("ticker", "trade_date", "session").agg(
         F.count(F.lit(1)).alias("trades"),
         F.sum("size").alias("volume"),
-        F.sum("_notional").alias("_notional"),
+        *bars.notional_sums(),
         F.count(F.when(F.col("_form_t"), F.lit(1))).alias("form_t_trades"),
     )
     return agg.select(
@@ -129,7 +129,7 @@ def vwap_by_session(valid: DataFrame) -> DataFrame:
         "session",
         "trades",
         "volume",
-        F.try_divide(F.col("_notional").cast("double"), F.col("volume").cast("double")).alias("vwap"),
+        bars.vwap("volume"),
         "form_t_trades",
     )
 

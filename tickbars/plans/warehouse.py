@@ -1,15 +1,14 @@
 """Jobs that load, update, compact and rebuild the stored warehouse tables.
 
-A *load* is one unit of new input (one or more daily files, or one streaming
-micro-batch) with a load id. Every table records in its load log which loads
-it has committed, so repeating a load never counts it twice, and a load that
-stopped half way is redone exactly:
-
-* trades and tickers are partitioned by the file that delivered them, so a
-  file load overwrites exactly that file's partitions;
-* bar tables hold mergeable partial bars; a load appends its partials, and a
-  load found half-done is redone by rewriting the partitions it touched
-  without its earlier rows;
+A *load* is one unit of new input (a daily file or one streaming micro-batch)
+with a load id. Every table records in its load log which loads it has
+committed, so repeating a load never counts it twice, and a load that stopped
+half way is redone exactly:
+
+* a load appends its trades and its mergeable partial bars; one found half done
+  is redone by rewriting the partitions it touches without its earlier rows;
+* a file delivered again replaces its rows wherever they are stored, and the
+  bars of the days it had or has trades on are computed again;
 * upserts and compaction rewrite whole partitions from a staging copy, and
   readers merge partials, so every read sees one exact bar per key.
 """
@@ -17,13 +16,13 @@ stopped half way is redone exactly:
 from __future__ import annotations
 
 import os
-import uuid
 from datetime import date, datetime, timezone
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickbars.functions import timecols
 from tickbars.operators import bars, reports, validate
 from tickbars.schema import TICKER_COLUMNS, TRADE_COLUMNS
 from tickbars.sources import store
@@ -44,41 +43,23 @@ QUARANTINE_TRADES = store.QUARANTINE_TRADES
 QUARANTINE_TICKERS = store.QUARANTINE_TICKERS
 
 
-def _staging(root: str) -> str:
-    return os.path.join(root, "_staging", uuid.uuid4().hex)
-
-
-def _partition_values(df: DataFrame, cols: list[str]) -> list[tuple]:
-    """Distinct partition values a load touches (a handful of days or months per load)."""
-    return [tuple(r) for r in df.select(*cols).distinct().collect()]
-
-
-def _partition_filter(cols: list[str], values: list[tuple]):
-    cond = F.lit(False)
-    for v in values:
-        one = F.lit(True)
-        for c, x in zip(cols, v):
-            one = one & (F.col(c) == F.lit(x))
-        cond = cond | one
-    return cond
-
-
 # ---------------------------------------------------------------- trades
 
 
-def stored_trade_rows(raw: DataFrame, load_id: str) -> DataFrame:
+def stored_trade_rows(raw: DataFrame, load_id: str | Column) -> DataFrame:
     """Valid raw rows as stored trades, with their file and load id."""
-    return validate.conform_trades(validate.valid_trades(raw), keep_source=True).withColumn("load_id", F.lit(load_id))
+    load = F.lit(load_id) if isinstance(load_id, str) else load_id
+    return validate.conform_trades(validate.valid_trades(raw), keep_source=True).withColumn("load_id", load)
 
 
-def quarantined_trade_rows(raw: DataFrame, load_id: str) -> DataFrame:
-    return validate.quarantine_trades(raw).withColumn("load_id", F.lit(load_id))
+def quarantined_trade_rows(raw: DataFrame, load_id: str | Column) -> DataFrame:
+    load = F.lit(load_id) if isinstance(load_id, str) else load_id
+    return validate.quarantine_trades(raw).withColumn("load_id", load)
 
 
-def _write_quarantine(spark: SparkSession, root: str, rows: DataFrame, by: str, mode: str = "overwrite") -> None:
-    """Replace the quarantined rows of the loaded files, or all with mode 'replace', laid out like the stored tables."""
-    name = QUARANTINE_TRADES if by == "source_file" else QUARANTINE_TICKERS
-    store.write_table(spark, name, rows, os.path.join(root, name), mode)
+def _write_quarantine(spark: SparkSession, root: str, name: str, rows: DataFrame, mode: str = "overwrite") -> None:
+    """Store the quarantined rows of some files in place of their earlier ones, or of all files with mode 'replace'."""
+    store.write_table(spark, name, rows, store.table_path(root, name), mode)
 
 
 def append_quarantine(spark: SparkSession, root: str, rows: DataFrame, load_id: str, name: str = QUARANTINE_TRADES) -> None:
@@ -93,29 +74,13 @@ def append_quarantine(spark: SparkSession, root: str, rows: DataFrame, load_id:
     store.log_event(spark, path, load_id, "committed")
 
 
-def load_trade_files(spark: SparkSession, raw: DataFrame, root: str, load_id: str, force: bool = False) -> bool:
-    """Load whole daily files of raw trades: store valid rows, quarantine the rest.
-
-    Each file's rows replace that file's partitions, so loading a file again
-    (a repeated delivery) leaves one copy. Returns False when the load was
-    already committed and `force` is not set.
-    """
-    path = store.table_path(root, TRADES)
-    if not force and load_id in store.committed_loads(spark, path):
-        return False
-    store.log_event(spark, path, load_id, "staged")
-    store.write_table(spark, TRADES, stored_trade_rows(raw, load_id), path, "overwrite")
-    _write_quarantine(spark, root, quarantined_trade_rows(raw, load_id), "source_file")
-    store.log_event(spark, path, load_id, "committed")
-    return True
-
-
 def append_load(spark: SparkSession, name: str, path: str, rows: DataFrame, loads: str | list[str], root: str) -> bool:
     """Append the rows of one or several loads (named in their `load_id`) to a table, each load exactly once.
 
     A load logged as staged but never committed may have left some files; it
     is redone by rewriting the partitions it touches without its earlier rows.
     """
+    store.finish_changes(spark, name, path)
     states = store.load_states(spark, path)
     wanted = [loads] if isinstance(loads, str) else loads
     todo = [load for load in wanted if load not in states or states[load]["state"] != "committed"]
@@ -123,21 +88,33 @@ def append_load(spark: SparkSession, name: str, path: str, rows: DataFrame, load
         return False
     if len(todo) < len(wanted):
         rows = rows.where(F.col("load_id").isin(todo))
-    if not any(load in states for load in todo) or not store.table_exists(spark, path):
+    if any(load in states for load in todo) and store.table_exists(spark, path):
+        replace_rows(spark, root, name, rows, F.col("load_id").isin(todo), todo)
+    else:
         store.log_event(spark, path, todo, "staged")
         store.write_table(spark, name, rows, path, "append")
-    else:
-        parts = store.partition_columns(name)
-        staged_rows = store.stage(spark, rows, _staging(root))
-        touched = _partition_values(staged_rows, parts)
-        if touched:
-            existing = store.read_table(spark, path).where(_partition_filter(parts, touched))
-            kept = existing.where(~F.col("load_id").isin(todo)).select(*staged_rows.columns)
-            store.replace_partitions(spark, name, kept.unionByName(staged_rows), path, _staging(root))
-    store.log_event(spark, path, todo, "committed")
+        store.log_event(spark, path, todo, "committed")
     return True
 
 
+def replace_rows(
+    spark: SparkSession, root: str, name: str, rows: DataFrame, old: Column, loads: list[str] | None = None
+) -> set[tuple]:
+    """Put `rows` in the place of all stored rows for which `old` holds; returns the partitions changed.
+
+    Only partitions that hold such rows, or get new ones, are rewritten.
+    """
+    path = store.table_path(root, name)
+    store.finish_changes(spark, name, path)
+    stored = store.read_table(spark, path)
+    with store.staged(spark, rows, root) as new:
+        touched = store.partition_values(new, name) | store.partition_values(stored.where(old), name)
+        kept = stored.where(store.in_partitions(name, touched)).where(~F.coalesce(old, F.lit(False)))
+        content = kept.select(*new.columns).unionByName(new)
+        store.replace_partitions(spark, name, content, path, root, touched, loads)
+    return touched
+
+
 def ingest_trade_files(
     spark: SparkSession,
     raw: DataFrame,
@@ -161,26 +138,25 @@ def ingest_trade_files(
     todo = [f for f in ordered if f not in done]
     if max_files is not None:
         todo = todo[:max_files]
-    loaded: list[str] = []
-    for i in range(0, len(todo), files_per_load):
-        batch = todo[i : i + files_per_load]
-        _load_files(spark, raw.where(F.col("source_file").isin(batch)), root, batch, update_bars)
-        loaded += batch
-    return loaded
-
-
-def _load_files(spark: SparkSession, batch_raw: DataFrame, root: str, batch: list[str], update_bars: bool) -> None:
-    """Store one load of whole daily files (named in `batch`), its quarantine and optionally its partial bars."""
-    trades_path = store.table_path(root, TRADES)
-    for f in batch:
-        store.log_event(spark, trades_path, f, "staged")
-    store.write_table(spark, TRADES, stored_trade_rows(batch_raw, batch[0]), trades_path, "overwrite")
-    _write_quarantine(spark, root, quarantined_trade_rows(batch_raw, batch[0]), "source_file")
-    if update_bars:
-        stored = read_trades(spark, root, include_load=True).where(F.col("source_file").isin(batch))
-        add_bar_partials(spark, root, stored, batch)
-    for f in batch:
-        store.log_event(spark, trades_path, f, "committed")
+    if todo:
+        # One pass splits the rows by file, so that each load reads its own files only.
+        with store.staged(spark, raw.where(F.col("source_file").isin(todo)), root, by="source_file") as split:
+            for i in range(0, len(todo), files_per_load):
+                batch = todo[i : i + files_per_load]
+                _load_files(spark, split.where(F.col("source_file").isin(batch)), root, batch, update_bars)
+    return todo
+
+
+def _load_files(spark: SparkSession, raw: DataFrame, root: str, files: list[str], update_bars: bool) -> None:
+    """Append the trades of whole daily files, their quarantine and optionally their partial bars."""
+    rows = stored_trade_rows(raw, F.col("source_file")).persist()
+    try:
+        _write_quarantine(spark, root, QUARANTINE_TRADES, quarantined_trade_rows(raw, F.col("source_file")))
+        if update_bars:
+            add_bar_partials(spark, root, rows, files)
+        append_load(spark, TRADES, store.table_path(root, TRADES), rows, files, root)
+    finally:
+        rows.unpersist()
 
 
 def ingest_trade_file_paths(
@@ -216,8 +192,30 @@ def ingest_trade_file_paths(
 
 
 def reload_trade_file(spark: SparkSession, raw: DataFrame, root: str, source_file: str) -> None:
-    """Load one daily file again, replacing exactly the rows it delivered before."""
-    load_trade_files(spark, raw.where(F.col("source_file") == F.lit(source_file)), root, source_file, force=True)
+    """Replace all that one daily file delivered before by the raw rows `raw` holds of it now.
+
+    Covers its trades on every day, its quarantined rows and the bars of those
+    days in every bar table kept. The content may differ from the earlier one.
+    A reload that was cut off can be run again.
+    """
+    raw = raw.where(F.col("source_file") == F.lit(source_file))
+    same_file = F.col("source_file") == F.lit(source_file)
+    bad = quarantined_trade_rows(raw, source_file)
+    if store.table_exists(spark, store.table_path(root, QUARANTINE_TRADES)):
+        replace_rows(spark, root, QUARANTINE_TRADES, bad, same_file)
+    else:
+        _write_quarantine(spark, root, QUARANTINE_TRADES, bad)
+    days = replace_rows(spark, root, TRADES, stored_trade_rows(raw, source_file), same_file, [source_file])
+    restate_bars(spark, root, [day for (day,) in days], [source_file])
+
+
+def restate_bars(spark: SparkSession, root: str, days: list[date], loads: list[str] | None = None) -> None:
+    """Compute the bars of some New York days again from the stored trades, in every bar table kept."""
+    trades = read_trades(spark, root).where(F.col("trade_date").isin(days))
+    for name in BAR_TABLES:
+        if days and store.table_exists(spark, store.table_path(root, name)):
+            rows = store.with_partition_columns(name, _partials_for(name, trades)).withColumn("load_id", F.lit("restated"))
+            replace_rows(spark, root, name, rows, timecols.ny_date_of_ts(F.col("time")).isin(days), loads)
 
 
 def read_trades(spark: SparkSession, root: str, include_load: bool = False) -> DataFrame:
@@ -361,42 +359,64 @@ def upsert_bars(spark: SparkSession, root: str, name: str, trades: DataFrame, lo
     repeated batch is skipped.
     """
     path = store.table_path(root, name)
-    state = store.load_states(spark, path).get(load_id)
-    if state is not None and state["state"] == "committed":
+    store.finish_changes(spark, name, path)
+    if load_id in store.committed_loads(spark, path):
         return False
-    if state is not None and state.get("staging"):
-        staged = spark.read.parquet(state["staging"])
-    else:
-        parts = store.partition_columns(name)
-        consolidated = name in CONSOLIDATED_TABLES
-        new = store.with_partition_columns(name, _partials_for(name, trades)).withColumn("load_id", F.lit(load_id))
-        new = store.stage(spark, new, _staging(root))
-        touched = _partition_values(new, parts)
-        existing = store.read_table(spark, path).where(_partition_filter(parts, touched)).select(*new.columns)
+    consolidated = name in CONSOLIDATED_TABLES
+    partials = store.with_partition_columns(name, _partials_for(name, trades)).withColumn("load_id", F.lit(load_id))
+    with store.staged(spark, partials, root) as new:
+        touched = store.partition_values(new, name)
+        existing = store.read_table(spark, path).where(store.in_partitions(name, touched)).select(*new.columns)
         merged = bars.merge_partials(existing.unionByName(new), consolidated)
         merged = store.with_partition_columns(name, merged).withColumn("load_id", F.lit("merged"))
-        staging = _staging(root)
-        staged = store.stage(spark, merged, staging)
-        store.log_event(spark, path, load_id, "staged", staging=staging)
-    store.write_table(spark, name, staged, path, "overwrite")
-    store.log_event(spark, path, load_id, "committed")
+        store.replace_partitions(spark, name, merged, path, root, touched, [load_id])
     return True
 
 
 # ---------------------------------------------------------------- tickers
 
 
+def stored_ticker_rows(raw: DataFrame, load_id: str) -> DataFrame:
+    """Valid raw snapshot rows as stored tickers, with their file, year and load id."""
+    rows = validate.conform_snapshots(raw, keep_source=True).withColumn("load_id", F.lit(load_id))
+    return store.with_partition_columns(TICKERS, rows)
+
+
 def load_ticker_snapshots(
     spark: SparkSession, raw: DataFrame, root: str, load_id: str = "snapshots", mode: str = "overwrite"
 ) -> None:
-    """Store valid snapshot rows by year and file, quarantine the rest; a file loaded again replaces itself."""
+    """Store valid snapshot rows by year, quarantine the rest; a file loaded again replaces itself.
+
+    Mode 'replace' replaces the whole table.
+    """
     path = store.table_path(root, TICKERS)
-    stored = store.with_partition_columns(TICKERS, validate.conform_snapshots(raw, keep_source=True))
-    store.write_table(spark, TICKERS, stored.withColumn("load_id", F.lit(load_id)), path, mode)
-    _write_quarantine(spark, root, validate.quarantine_snapshots(raw).withColumn("load_id", F.lit(load_id)), "snapshot_file", mode)
+    rows = stored_ticker_rows(raw, load_id)
+    bad = validate.quarantine_snapshots(raw).withColumn("load_id", F.lit(load_id))
+    if mode == "replace" or not store.table_exists(spark, path):
+        store.write_table(spark, TICKERS, rows, path, "replace")
+        _write_quarantine(spark, root, QUARANTINE_TICKERS, bad, "replace")
+    else:
+        files = [r[0] for r in raw.select("snapshot_file").distinct().collect()]
+        same_files = F.col("snapshot_file").isin(files)
+        replace_rows(spark, root, QUARANTINE_TICKERS, bad, same_files)
+        replace_rows(spark, root, TICKERS, rows, same_files)
     store.log_event(spark, path, load_id, "committed")
 
 
+def append_ticker_snapshots(spark: SparkSession, raw: DataFrame, root: str) -> None:
+    """Load snapshot files one by one, oldest first, each appending to what is stored; loaded files are skipped."""
+    path = store.table_path(root, TICKERS)
+    files = sorted(r[0] for r in raw.select("snapshot_file").where(F.col("snapshot_file").isNotNull()).distinct().collect())
+    done = store.committed_loads(spark, path)
+    with store.staged(spark, raw, root, by="snapshot_file") as split:
+        for name in files:
+            if name not in done:
+                own = split.where(F.col("snapshot_file") == F.lit(name))
+                bad = validate.quarantine_snapshots(own).withColumn("load_id", F.lit(name))
+                _write_quarantine(spark, root, QUARANTINE_TICKERS, bad)
+                append_load(spark, TICKERS, path, stored_ticker_rows(own, name), name, root)
+
+
 def read_tickers(spark: SparkSession, root: str) -> DataFrame:
     return store.read_table(spark, store.table_path(root, TICKERS)).select(*TICKER_COLUMNS)
 
@@ -407,22 +427,51 @@ def read_tickers(spark: SparkSession, root: str) -> DataFrame:
 def compact_tables(spark: SparkSession, root: str, tables: list[str] | None = None) -> None:
     """Rewrite tables into fewer sorted files; bar tables merge partials into one row per key.
 
-    Each table is staged in full and then overwrites its partitions, so a
-    partition switches to its compacted files only when they are complete.
-    Refuses to run while a load is half done.
+    Partitions of trades and tickers that lie in one file already are left
+    alone. A partition switches to its compacted files only when they are
+    complete. Refuses to run while a load is half done.
     """
     for name in tables or [TRADES, TICKERS, *BAR_TABLES]:
         path = store.table_path(root, name)
         if not store.table_exists(spark, path):
             continue
+        store.finish_changes(spark, name, path)
         pending = [k for k, v in store.load_states(spark, path).items() if v["state"] != "committed"]
         if pending:
             raise RuntimeError(f"{name}: loads {pending} are not committed; finish them before compacting")
         rows = store.read_table(spark, path)
         if name in BAR_TABLES:
+            touched = store.partition_values(rows, name)
             merged = bars.merge_partials(rows, name in CONSOLIDATED_TABLES)
             rows = store.with_partition_columns(name, merged).withColumn("load_id", F.lit("compacted"))
-        store.replace_partitions(spark, name, rows, path, _staging(root))
+        else:
+            touched = store.partition_values(files_per_partition(spark, root, name).where("files > 1"), name)
+            rows = rows.where(store.in_partitions(name, touched))
+        if touched:
+            store.replace_partitions(spark, name, rows, path, root, touched)
+
+
+def files_per_partition(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Rows of each partition of a stored table, and the data files that hold them."""
+    rows = store.read_table(spark, store.table_path(root, name))
+    per_file = rows.groupBy(*store.partition_columns(name), F.col("_metadata.file_path").alias("file")).count()
+    return per_file.groupBy(*store.partition_columns(name)).agg(F.sum("count").alias("rows"), F.count("file").alias("files"))
+
+
+def compact_history(spark: SparkSession, root: str) -> DataFrame:
+    """Compact trades and tickers; returns each partition's rows and its data files before and after."""
+    found = None
+    for name in (TRADES, TICKERS):
+        part = F.col(store.partition_columns(name)[0]).cast("string").alias("partition")
+        before = files_per_partition(spark, root, name).select(part, F.col("files").alias("files_before"))
+        before = store.stage(spark, before, store.new_staging(root))
+        compact_tables(spark, root, [name])
+        after = files_per_partition(spark, root, name).select(part, "rows", F.col("files").alias("files_after"))
+        one = after.join(before, "partition").select(
+            F.lit(name).alias("table"), "partition", "rows", "files_before", "files_after"
+        )
+        found = one if found is None else found.unionByName(one)
+    return found
 
 
 def rebuild_warehouse(spark: SparkSession, raw_trades: DataFrame, raw_tickers: DataFrame, root: str) -> DataFrame:
@@ -433,17 +482,22 @@ def rebuild_warehouse(spark: SparkSession, raw_trades: DataFrame, raw_tickers: D
     computed from the stored trades, and daily bars of intraday trades from
     the stored minute bars. Every table is registered as a view.
     """
-    files = [r[0] for r in raw_trades.select("source_file").distinct().collect()]
-    trades_path = store.table_path(root, TRADES)
-    store.write_table(spark, TRADES, stored_trade_rows(raw_trades, "rebuild"), trades_path, "replace")
-    _write_quarantine(spark, root, quarantined_trade_rows(raw_trades, "rebuild"), "source_file", "replace")
-    store.log_event(spark, trades_path, ["rebuild", *files], "committed")
+    rebuild_trades(spark, raw_trades, root)
     load_ticker_snapshots(spark, raw_tickers, root, "rebuild", "replace")
+    return register_views(spark, root)
+
+
+def rebuild_trades(spark: SparkSession, raw: DataFrame, root: str) -> None:
+    """Recreate the stored trades, their quarantine and every bar table from raw trades."""
+    files = [r[0] for r in raw.select("source_file").distinct().collect()]
+    path = store.table_path(root, TRADES)
+    store.write_table(spark, TRADES, stored_trade_rows(raw, "rebuild"), path, "replace")
+    _write_quarantine(spark, root, QUARANTINE_TRADES, quarantined_trade_rows(raw, "rebuild"), "replace")
+    store.log_event(spark, path, ["rebuild", *files], "committed")
     stored = read_trades(spark, root)
     for name in BAR_TABLES:
         minutes = read_partials(spark, root, AGG1M) if name == AGG1D_INTRA else None
         store_bars(spark, root, name, stored, "rebuild", files, minutes)
-    return register_views(spark, root)
 
 
 def register_views(spark: SparkSession, root: str) -> DataFrame:

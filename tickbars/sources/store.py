@@ -2,20 +2,21 @@
 
 Layout, under one warehouse root:
 
-* ``trades``        partitioned by New York ``trade_date`` and ``source_file``
-* ``tickers``       partitioned by snapshot ``year`` and ``snapshot_file``
+* ``trades``        by New York ``trade_date``
+* ``tickers``       by snapshot ``year``
 * ``agg1m``, ``agg1m_cons``                       partial bars by ``month`` (yyyymm)
 * ``agg1d``, ``agg1d_intra``, ``agg1d_cons``      partial bars by ``year``
 
-Files are range-partitioned and sorted by ticker and time inside each
-partition, so Parquet statistics skip row groups for a ticker filter and
-partition pruning skips whole days, months or years for a time filter.
+Rows are gathered by partition and sorted by ticker and time inside each
+file, so Parquet statistics skip row groups for a ticker filter and partition
+pruning skips whole days, months or years for a time filter.
 
-Keeping the delivering file as a partition level makes "replace the rows of
-this file" an exact dynamic-partition overwrite. Every replacement first
-writes the new rows to a staging folder and then overwrites the target
-partitions from it, so new files replace old ones only once complete, and a
-job may read the partitions it rewrites.
+Trades and tickers keep the file that delivered them as a column. A change of
+stored rows first writes the new content of the partitions it touches to a
+staging folder, names that folder in the load log and then overwrites the
+partitions from it: new files replace old ones only once complete, a job may
+read the partitions it rewrites, and a change that was cut off is finished by
+the next one.
 
 Each table keeps a small load log (``_log``): one JSON line per event, so a
 load that was committed is never applied twice and a load that was staged
@@ -29,7 +30,7 @@ import json
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.functions import timecols
@@ -46,16 +47,23 @@ QUARANTINE_TRADES = "quarantine_trades"
 QUARANTINE_TICKERS = "quarantine_tickers"
 
 PARTITIONS = {
-    TRADES: ["trade_date", "source_file"],
+    TRADES: ["trade_date"],
     QUARANTINE_TRADES: ["source_file"],
     QUARANTINE_TICKERS: ["snapshot_file"],
-    TICKERS: ["year", "snapshot_file"],
+    TICKERS: ["year"],
     AGG1M: ["month"],
     AGG1M_CONS: ["month"],
     AGG1D: ["year"],
     AGG1D_INTRA: ["year"],
     AGG1D_CONS: ["year"],
 }
+# The column naming the file that delivered a row.
+FILE_COLUMNS = {
+    TRADES: "source_file",
+    TICKERS: "snapshot_file",
+    QUARANTINE_TRADES: "source_file",
+    QUARANTINE_TICKERS: "snapshot_file",
+}
 SORT_KEYS = {
     TRADES: ["ticker", "time_ns", "sequence_number"],
     QUARANTINE_TRADES: ["ticker", "time_ns", "sequence_number"],
@@ -188,58 +196,31 @@ def committed_loads(spark: SparkSession, table: str) -> set[str]:
 # ---------------------------------------------------------------- writes
 
 
+# Shuffled bytes that one write task should hold; Parquet files come out at about half of it.
+TASK_BYTES = "256MB"
+
+
 @contextlib.contextmanager
 def _parquet_session(spark: SparkSession):
-    """Write timestamps as INT64 microseconds so Parquet keeps min/max statistics for them."""
-    key = "spark.sql.parquet.outputTimestampType"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "TIMESTAMP_MICROS")
+    """Size write tasks by TASK_BYTES, and store timestamps as INT64 so that Parquet keeps statistics for them."""
+    wanted = {
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": TASK_BYTES,
+    }
+    before = {key: spark.conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
-
-
-TARGET_FILE_BYTES = 256 * 1024 * 1024
-# Below this estimated size a write goes to one task per table partition: no
-# sampling pass is needed and each partition gets one sorted file.
-SMALL_WRITE_BYTES = 64 * 1024 * 1024
-
-
-UNKNOWN_SIZE = 1 << 60
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of `df`, from file sizes and the plan; nothing is computed.
-
-    None when the plan has no estimate (for example data persisted but not
-    yet materialized, which reports the default "unknown" size).
-    """
-    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    size = estimate if isinstance(estimate, int) else int(estimate.toString())
-    return None if size >= UNKNOWN_SIZE else size
-
-
-def output_partitions(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Write tasks for `df`: its estimated size over the target file size.
-
-    Without an estimate, the session's shuffle partition count is used.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(df)
-    if size is None:
-        return max(parallelism, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return max(parallelism, min(100_000, -(-size // target_bytes)))
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def _laid_out(name: str, df: DataFrame) -> DataFrame:
-    parts, keys = partition_columns(name), sort_columns(name)
-    size = estimated_bytes(df)
-    if size is not None and size < SMALL_WRITE_BYTES:
-        return df.repartition(*parts).sortWithinPartitions(*parts, *keys)
-    # Range partitioning on the sort keys splits a busy ticker across tasks by time,
-    # and each task writes a contiguous, sorted slice of each partition.
-    return df.repartitionByRange(output_partitions(df), *parts, *keys).sortWithinPartitions(*parts, *keys)
+    """Rows gathered by partition and sorted. Adaptive execution splits large partitions and joins small ones."""
+    parts = partition_columns(name)
+    return df.hint("rebalance", *[F.col(c) for c in parts]).sortWithinPartitions(*parts, *sort_columns(name))
 
 
 def write_table(spark: SparkSession, name: str, df: DataFrame, path: str, mode: str) -> None:
@@ -257,18 +238,89 @@ def write_table(spark: SparkSession, name: str, df: DataFrame, path: str, mode:
         )
 
 
-def stage(spark: SparkSession, df: DataFrame, staging: str) -> DataFrame:
-    """Materialize rows in a staging folder and read them back, cutting the lineage."""
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.option("basePath", path).parquet(path)
+
+
+# ---------------------------------------------------------------- staged changes
+
+
+def new_staging(root: str) -> str:
+    return os.path.join(root, "_staging", uuid.uuid4().hex)
+
+
+def stage(spark: SparkSession, df: DataFrame, staging: str, by: str | None = None) -> DataFrame:
+    """Write rows to a staging folder, in one part for each value of `by` if given, and read them back."""
     with _parquet_session(spark):
-        df.write.mode("errorifexists").parquet(staging)
-    return spark.read.parquet(staging)
+        if by is None:
+            df.write.mode("errorifexists").parquet(staging)
+        else:
+            df.hint("rebalance", F.col(by)).write.mode("errorifexists").partitionBy(by).parquet(staging)
+    return spark.read.schema(df.schema).parquet(staging)
 
 
-def replace_partitions(spark: SparkSession, name: str, df: DataFrame, path: str, staging: str) -> None:
-    """Replace exactly the partitions of `path` that `df` has rows for, via a staging copy."""
-    staged = stage(spark, df, staging)
-    write_table(spark, name, staged, path, "overwrite")
+@contextlib.contextmanager
+def staged(spark: SparkSession, df: DataFrame, root: str, by: str | None = None):
+    """Rows staged for the length of a `with` block, whose staging folder is removed when the block succeeds."""
+    staging = new_staging(root)
+    yield stage(spark, df, staging, by)
+    _remove_staging(spark, staging)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("basePath", path).parquet(path)
+def _remove_staging(spark: SparkSession, staging: str) -> None:
+    fs, jpath = _fs(spark, staging)
+    fs.delete(jpath, True)
+
+
+def partition_values(df: DataFrame, name: str) -> set[tuple]:
+    """Partitions of table `name` that the rows fall into: days, months, years or files."""
+    return {tuple(r) for r in df.select(*partition_columns(name)).distinct().collect()}
+
+
+def in_partitions(name: str, values: set[tuple]) -> Column:
+    """Whether a row lies in one of the given partitions."""
+    found = F.lit(False)
+    for value in values:
+        same = F.lit(True)
+        for column, part in zip(partition_columns(name), value):
+            same = same & F.col(column).eqNullSafe(F.lit(part))
+        found = found | same
+    return found
+
+
+def _partition_folder(spark: SparkSession, name: str, value: tuple) -> str:
+    names = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    parts = zip(partition_columns(name), value)
+    return "/".join(names.getPartitionPathString(c, None if v is None else str(v)) for c, v in parts)
+
+
+def replace_partitions(
+    spark: SparkSession, name: str, df: DataFrame, path: str, root: str, touched: set[tuple], loads: list[str] | None = None
+) -> None:
+    """Make `df` the whole content of the `touched` partitions, and log `loads` as committed with it.
+
+    Partitions without rows in `df` end up empty.
+    """
+    staging = new_staging(root)
+    rows = stage(spark, df, staging)
+    emptied = [_partition_folder(spark, name, value) for value in touched - partition_values(rows, name)]
+    entry = {"load": [f"change-{uuid.uuid4().hex}", *(loads or [])], "staging": staging, "emptied": emptied}
+    log_event(spark, path, entry["load"], "staged", staging=staging, emptied=emptied)
+    _apply_change(spark, name, path, entry)
+    _remove_staging(spark, staging)
+
+
+def _apply_change(spark: SparkSession, name: str, path: str, entry: dict) -> None:
+    rows = spark.read.parquet(entry["staging"])
+    write_table(spark, name, rows, path, "overwrite")
+    for folder in entry["emptied"]:
+        nothing = rows.drop(*partition_columns(name)).limit(0)
+        nothing.write.mode("overwrite").parquet(os.path.join(path, folder))
+    log_event(spark, path, entry["load"], "committed")
+
+
+def finish_changes(spark: SparkSession, name: str, path: str) -> None:
+    """Finish a change of partitions that was cut off after its content had been staged."""
+    for load, entry in load_states(spark, path).items():
+        if load.startswith("change-") and entry["state"] == "staged":
+            _apply_change(spark, name, path, entry)

@@ -91,8 +91,7 @@ def start_trade_stream(
 def ingest_snapshot_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, prefix: str = "snapshots") -> None:
     """Apply one micro-batch of raw ticker snapshot rows to the stored ticker table."""
     load_id = load_id_of(prefix, batch_id)
-    rows = store.with_partition_columns(store.TICKERS, validate.conform_snapshots(batch, keep_source=True))
-    rows = rows.withColumn("load_id", F.lit(load_id))
+    rows = warehouse.stored_ticker_rows(batch, load_id)
     warehouse.append_load(spark, store.TICKERS, store.table_path(root, store.TICKERS), rows, load_id, root)
     bad = validate.quarantine_snapshots(batch).withColumn("load_id", F.lit(load_id))
     warehouse.append_quarantine(spark, root, bad, load_id, store.QUARANTINE_TICKERS)
