@@ -138,7 +138,7 @@ def test_rebuild_from_less_input_leaves_nothing_old(spark, sf001, raw, scratch):
     expected = bars.bars_1m(validate.valid_trades(less)).collect()
     assert_same_rows(warehouse.read_bars(spark, scratch, store.AGG1M).collect(), expected)
     # a later backfill knows the files that the rebuild has counted
-    loaded = warehouse.ingest_trade_files(spark, raw.where(F.col("source_file").isin(names[:5])), scratch, None, 2, None, True)
+    loaded = warehouse.ingest_trade_files(spark, raw.where(F.col("source_file").isin(names[:5])), scratch, None, 2, None, store.BAR_TABLES)
     assert sorted(loaded) == names[3:5]
     expected = bars.bars_1m(validate.valid_trades(raw.where(F.col("source_file").isin(names[:5])))).collect()
     assert_same_rows(warehouse.read_bars(spark, scratch, store.AGG1M).collect(), expected)

@@ -286,10 +286,13 @@ def upsert_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compact_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Load files one load at a time with their partial bars, compact, and return the minute bars."""
+    """Load files one by one with their partial bars, compact every table, and return the minute bars."""
     root = workdir.new_run_folder(spark, "compact")
-    raw = tables.read_raw_trades(spark, folder)
-    warehouse.ingest_trade_files(spark, raw, root, update_bars=True)
+    by_file = [store.AGG1M, store.AGG1D_INTRA]
+    warehouse.ingest_trade_files(spark, tables.read_raw_trades(spark, folder), root, bar_tables=by_file)
+    for name in store.BAR_TABLES:
+        if name not in by_file:
+            warehouse.store_bars(spark, root, name, warehouse.read_trades(spark, root))
     warehouse.compact_tables(spark, root)
     return warehouse.read_bars(spark, root, store.AGG1M)
 

@@ -122,13 +122,14 @@ def ingest_trade_files(
     cutoff: str | None = None,
     files_per_load: int = 1,
     max_files: int | None = None,
-    update_bars: bool = False,
+    bar_tables: list[str] | None = None,
 ) -> list[str]:
     """Load daily trade files newest first, up to `cutoff` (inclusive), skipping loaded ones.
 
     `raw` holds raw trade rows with `source_file`. Files are taken in
     descending name order and loaded `files_per_load` at a time; a restarted
-    backfill skips files already committed and redoes a half-written one.
+    backfill skips files already committed and redoes a half-written one. The
+    files' partial bars are added to the bar tables named in `bar_tables`.
     Returns the files loaded by this call.
     """
     files = raw.select(F.col("source_file").alias("path"))
@@ -143,17 +144,17 @@ def ingest_trade_files(
         with store.staged(spark, raw.where(F.col("source_file").isin(todo)), root, by="source_file") as split:
             for i in range(0, len(todo), files_per_load):
                 batch = todo[i : i + files_per_load]
-                _load_files(spark, split.where(F.col("source_file").isin(batch)), root, batch, update_bars)
+                _load_files(spark, split.where(F.col("source_file").isin(batch)), root, batch, bar_tables)
     return todo
 
 
-def _load_files(spark: SparkSession, raw: DataFrame, root: str, files: list[str], update_bars: bool) -> None:
-    """Append the trades of whole daily files, their quarantine and optionally their partial bars."""
+def _load_files(spark: SparkSession, raw: DataFrame, root: str, files: list[str], bar_tables: list[str] | None) -> None:
+    """Append the trades of whole daily files, their quarantine and their partial bars for the given bar tables."""
     rows = stored_trade_rows(raw, F.col("source_file")).persist()
     try:
         _write_quarantine(spark, root, QUARANTINE_TRADES, quarantined_trade_rows(raw, F.col("source_file")))
-        if update_bars:
-            add_bar_partials(spark, root, rows, files)
+        if bar_tables:
+            add_bar_partials(spark, root, rows, files, bar_tables)
         append_load(spark, TRADES, store.table_path(root, TRADES), rows, files, root)
     finally:
         rows.unpersist()
@@ -166,7 +167,7 @@ def ingest_trade_file_paths(
     cutoff: str | None = None,
     files_per_load: int = 1,
     max_files: int | None = None,
-    update_bars: bool = False,
+    bar_tables: list[str] | None = None,
 ) -> list[str]:
     """Backfill daily trade files from a folder, newest first, reading only each load's own files.
 
@@ -186,7 +187,7 @@ def ingest_trade_file_paths(
     for i in range(0, len(todo), files_per_load):
         batch = todo[i : i + files_per_load]
         raw = trade_files.read_trade_files(spark, [p for _, p in batch])
-        _load_files(spark, raw, root, [n for n, _ in batch], update_bars)
+        _load_files(spark, raw, root, [n for n, _ in batch], bar_tables)
         loaded += [n for n, _ in batch]
     return loaded
 
