@@ -102,7 +102,14 @@ def test_repeated_lines(spark, store):
     near = line.replace("five", "5")
     rows = [(2, line + "\nshort"), (1, "\n".join([line, line, "short", "short"])), (3, near + "\n" + line.replace("two", "2").replace("six", "6")), (4, None)]
     found = line_duplicates.with_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), store)
-    assert {r["doc_id"]: sorted(r["repeated"]) for r in found.collect()} == {1: [1], 2: [0], 3: [0], 4: []}
+    assert {r["doc_id"]: sorted(r["repeated"]) for r in found.collect()} == {1: [1, 3], 2: [0, 1], 3: [0], 4: []}
+
+
+def test_short_lines_of_a_copy_go_too(spark, store):
+    text = "A heading\n\n---\nOne line that is somewhat longer than the others.\nYes."
+    docs = spark.createDataFrame([(1, text), (2, text), (3, "Yes.\n---\nNo."), (4, "---\n")], "doc_id long, text string")
+    left = line_duplicates.drop_repeated_lines(docs, store).collect()
+    assert {r["doc_id"]: r["text"] for r in left} == {1: text, 3: "---\nNo.", 4: "---\n"}
 
 
 def test_near_duplicates(docs, rows, store):

@@ -18,9 +18,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Shorter lines always stay: headings, list marks and short answers repeat for good reasons.
+#: A line is compared if it holds a letter or digit; blank lines, rules and brackets always stay.
+WORD = r"[\p{L}\p{N}]"
+#: Shorter lines, and lines of fewer words, are only compared exactly.
 LEAST_CHARACTERS = 20
-#: Lines of fewer words are only compared exactly.
 LEAST_WORDS = 8
 
 
@@ -38,9 +39,9 @@ def _document_key(docs: DataFrame) -> DataFrame:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Lines long enough to compare, each with two hashes that identify it."""
+    """Lines that hold a word, each with two hashes that identify it."""
     lines = docs.select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    lines = lines.filter(F.length("content") >= LEAST_CHARACTERS)
+    lines = lines.filter(F.col("content").rlike(WORD))
     return lines.withColumn("hash_a", F.xxhash64("content")).withColumn("hash_b", F.xxhash64(F.lit(1), "content"))
 
 
@@ -78,8 +79,9 @@ def _neighbourhood(words: Column, width: Column) -> Column:
 
 
 def first_lines(docs: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """(doc_id, version, line) of the lines that stay, of those long enough to compare."""
-    found = _lines(docs).withColumn("halves", _once(F.split("content", " "), _halves))
+    """(doc_id, version, line) of the lines that stay, of those that hold a word."""
+    halves = F.when(F.length("content") >= LEAST_CHARACTERS, _once(F.split("content", " "), _halves))
+    found = _lines(docs).withColumn("halves", halves)
     place = F.struct("doc_id", "version", "line")
     distinct = store(found.groupBy("hash_a", "hash_b").agg(F.min(place).alias("place"), F.first("halves").alias("halves")).select("place", "halves"))
 
@@ -116,19 +118,19 @@ def with_repeated_lines(docs: DataFrame, store: Callable[[DataFrame], DataFrame]
     keyed = _document_key(docs)
     stay = first_lines(keyed, store).groupBy("doc_id", "version").agg(F.collect_list("line").alias("stay"))
     lines = F.split("text", "\n")
-    long = F.filter(F.transform(lines, lambda x, i: F.when(F.length(x) >= LEAST_CHARACTERS, i)), lambda i: i.isNotNull())
-    numbered = keyed.select("doc_id", "version", F.size(lines).alias("n_lines"), long.alias("long"))
+    compared = F.filter(F.transform(lines, lambda x, i: F.when(x.rlike(WORD), i)), lambda i: i.isNotNull())
+    numbered = keyed.select("doc_id", "version", F.size(lines).alias("n_lines"), compared.alias("compared"))
     joined = numbered.join(
         stay.withColumnsRenamed({"doc_id": "_id", "version": "_version"}),
         F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version")),
         "left",
     )
-    repeated = F.array_except("long", F.coalesce("stay", F.array().cast("array<int>")))
+    repeated = F.array_except("compared", F.coalesce("stay", F.array().cast("array<int>")))
     return joined.select("doc_id", "version", "n_lines", repeated.alias(into))
 
 
 def drop_repeated_lines(docs: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The documents without lines that repeat an earlier one; a document of which nothing is left goes.
+    """The documents without lines that repeat an earlier one; a document of which no word is left goes.
 
     `n_chars`, where there is one, follows the text. Other columns are unchanged.
     """
@@ -138,7 +140,7 @@ def drop_repeated_lines(docs: DataFrame, store: Callable[[DataFrame], DataFrame]
     joined = docs.join(found, same, "left")
     left = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("_repeated", i))
     text = F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
-    out = joined.withColumn("text", text).filter(F.col("_repeated").isNull() | (F.trim("text") != ""))
+    out = joined.withColumn("text", text).filter(F.col("_repeated").isNull() | F.col("text").rlike(WORD))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.col("_repeated").isNull(), F.col("n_chars")).otherwise(F.length("text")))
     return out.select(*docs.columns)
