@@ -120,6 +120,16 @@ def test_near_duplicates(docs, rows, store):
     assert {n for n, size, _, _ in found if size == 0} == {5, 6, 7}
 
 
+def test_copies_from_80_percent_on_are_dropped(spark, store):
+    words = [f"w{n}" for n in range(200)]
+    # 196 shingles each; 4 changed words leave 176 in common: 176 / 216 = 81 %
+    changed = [f"new{n}" if n in (30, 70, 110, 150) else word for n, word in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    assert [r["doc_id"] for r in near_duplicates.drop_near_duplicates(docs, store).collect()] == [1]
+    assert near_duplicates.near_duplicate_groups(docs, store, 85).filter("kept").count() == 2
+    assert [near_duplicates.band_count(percent) for percent in (80, 85)] == [13, 10]
+
+
 def test_components(spark, store):
     chain = spark.createDataFrame([(n, n + 1) for n in range(10, 60)] + [(3, 2), (2, 2)], "a long, b long")
     roots = {r["node"]: r["root"] for r in connected_components(chain, store).collect()}

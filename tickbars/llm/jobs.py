@@ -11,6 +11,8 @@ from tickbars.llm import line_duplicates, mixing, near_duplicates, packing, page
 from tickbars.llm.storage import RunFolder
 
 SHARDS = 40
+#: Least similarity of grouped documents, in percent of their joint shingles.
+GROUPED_PERCENT = 85
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
@@ -72,7 +74,7 @@ def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of each document, and whether it is the one to keep."""
     docs = _read(spark, folder, "documents").select("doc_id", "text")
-    return near_duplicates.near_duplicate_groups(docs, RunFolder(spark, "near-duplicates").store)
+    return near_duplicates.near_duplicate_groups(docs, RunFolder(spark, "near-duplicates").store, GROUPED_PERCENT)
 
 
 def find_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Documents that share most of their word shingles must meet in a table. Plain
 banding needs a set of minhashes for each table. Here two small collections of
-band hashes are computed, and every pair of one from each keys a table: 20
-bands of 3 minhashes give 100 tables of 6.
+band hashes are computed, and every pair of one from each keys a table: 26
+bands of 3 minhashes give 169 tables of 6.
 
 Meeting only makes candidates. Groups of candidates are then compared on
 their full shingle sets, in blocks of bounded size, and only the links that
@@ -12,13 +12,14 @@ join documents anew leave a task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
@@ -27,10 +28,11 @@ from tickbars.llm.words import MIX_A, hash_strings, scramble, split_words, text_
 
 SHINGLE_WORDS = 5
 #: Least similarity of linked documents, in percent of their joint shingles.
-LEAST_PERCENT = 85
-#: Bands in each of the two collections, and minhashes in a band. A pair at 85 % meets with a chance of 99.98 %.
-BANDS = 10
+LEAST_PERCENT = 80
+#: Minhashes in a band.
 BAND_HASHES = 3
+#: Chance that a pair of the least similarity agrees on no band of a collection. It meets with a chance of 99.98 %.
+MISSED = 1e-4
 #: Shingles of a group that are compared in one block.
 BLOCK_SHINGLES = 400_000
 
@@ -39,6 +41,12 @@ SKETCH = StructType(
 )
 
 
+def band_count(least_percent: int) -> int:
+    """Bands that each of the two collections needs for pairs of this similarity to meet."""
+    agree = (min(least_percent, 99) / 100) ** BAND_HASHES
+    return math.ceil(math.log(MISSED) / math.log(1 - agree))
+
+
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(offsets, hashes) of the distinct shingles of each text, in ascending order.
 
@@ -60,37 +68,41 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.searchsorted(of, np.arange(len(texts) + 1)), found
 
 
-def sketch_texts(texts: pa.Array) -> pa.StructArray:
+def sketch_texts(texts: pa.Array, n_bands: int) -> pa.StructArray:
     """Number of shingles, two hashes of the whole set, and its table keys."""
+    n_tables = n_bands * n_bands
     offsets, found = shingle_sets(texts)
     counts = np.diff(offsets)
     some = np.flatnonzero(counts)
     starts = offsets[some]
     set_a, set_b = np.zeros(len(texts), np.uint64), np.zeros(len(texts), np.uint64)
-    keys = np.zeros((len(some), BANDS * BANDS), np.uint64)
+    keys = np.zeros((len(some), n_tables), np.uint64)
     if len(some):
         set_a[some] = np.add.reduceat(scramble(found), starts)
         set_b[some] = np.add.reduceat(scramble(found ^ MIX_A), starts)
-        random = np.random.default_rng(11).integers(1, 2**63, (2 * BANDS, BAND_HASHES, 2), np.uint64)
-        bands = np.zeros((2 * BANDS, len(some)), np.uint64)
+        random = np.random.default_rng(11).integers(1, 2**63, (2 * n_bands, BAND_HASHES, 2), np.uint64)
+        bands = np.zeros((2 * n_bands, len(some)), np.uint64)
         for band, factors in zip(bands, random):
             for times, plus in factors:
                 band[:] = scramble(band + np.minimum.reduceat(found * (times | np.uint64(1)) + plus, starts))
-        pairs = bands[:BANDS, None] * MIX_A + bands[None, BANDS:]
-        numbers = np.arange(BANDS * BANDS, dtype=np.uint64)
-        keys = scramble(pairs.reshape(BANDS * BANDS, -1).T + numbers)
+        pairs = bands[:n_bands, None] * MIX_A + bands[None, n_bands:]
+        numbers = np.arange(n_tables, dtype=np.uint64)
+        keys = scramble(pairs.reshape(n_tables, -1).T + numbers)
     lists = pa.ListArray.from_arrays(
-        pa.array(np.concatenate(([0], np.cumsum(counts > 0) * BANDS * BANDS)), pa.int32()), pa.array(keys.ravel().view(np.int64))
+        pa.array(np.concatenate(([0], np.cumsum(counts > 0) * n_tables)), pa.int32()), pa.array(keys.ravel().view(np.int64))
     )
     return pa.StructArray.from_arrays(
         [pa.array(counts.astype(np.int64)), pa.array(set_a.view(np.int64)), pa.array(set_b.view(np.int64)), lists], names=SKETCH.names
     )
 
 
-@F.arrow_udf(SKETCH)
-def _sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for texts in batches:
-        yield pa.concat_arrays([sketch_texts(part) for part in text_slices(texts)] or [sketch_texts(texts)])
+def _sketch(text: Column, n_bands: int) -> Column:
+    @F.arrow_udf(SKETCH)
+    def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.concat_arrays([sketch_texts(part, n_bands) for part in text_slices(texts)] or [sketch_texts(texts, n_bands)])
+
+    return sketch.asNondeterministic()(text)
 
 
 def link_sets(ids: np.ndarray, sets: list[np.ndarray], least_percent: int) -> list[tuple[int, int]]:
@@ -161,7 +173,8 @@ def near_duplicate_groups(docs: DataFrame, store: Callable[[DataFrame], DataFram
     each and are kept or dropped alike. `store` writes a table to shared
     storage and returns it; an empty table gives none.
     """
-    sketches = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _sketch.asNondeterministic()(F.col("text").cast("string")).alias("sketch"))
+    sketch = _sketch(F.col("text").cast("string"), band_count(least_percent))
+    sketches = docs.select(F.col("doc_id").cast("long").alias("doc_id"), sketch.alias("sketch"))
     sketches = store(sketches.select("doc_id", "sketch.*"))
     known = sketches.filter("n_shingles > 0 and doc_id is not null")
     distinct = known.groupBy("set_a", "set_b").agg(
