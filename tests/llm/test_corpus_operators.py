@@ -112,6 +112,14 @@ def test_short_lines_of_a_copy_go_too(spark, store):
     assert {r["doc_id"]: r["text"] for r in left} == {1: text, 3: "---\nNo.", 4: "---\n"}
 
 
+def test_near_copies_of_lines_of_five_words_and_without_spaces(spark, store):
+    chinese = "春天的早晨我们沿着河边慢慢走到旧桥那里看日出"
+    rows = [(1, "Subscribe to our newsletter today"), (2, "Subscribe to our newsletter now"), (3, "Frequently asked questions here"), (4, "Frequently asked questions below")]
+    rows += [(5, chinese), (6, chinese.replace("旧", "新")), (7, chinese.replace("旧", "新").replace("早", "傍").replace("河", "湖"))]
+    found = line_duplicates.with_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), store)
+    assert {r["doc_id"] for r in found.collect() if r["repeated"]} == {2, 6}
+
+
 def test_near_duplicates(docs, rows, store):
     found = {(r["doc_id"], r["n_shingles"], r["component_id"], r["kept"]) for r in near_duplicates.near_duplicate_groups(docs, store).collect()}
     groups = {doc_id: component for doc_id, _, component, _ in found}

@@ -22,7 +22,10 @@ from pyspark.sql import functions as F
 WORD = r"[\p{L}\p{N}]"
 #: Shorter lines, and lines of fewer words, are only compared exactly.
 LEAST_CHARACTERS = 20
-LEAST_WORDS = 8
+LEAST_WORDS = 5
+#: Between words. Each character of a script written without spaces is a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+BETWEEN_WORDS = f" |(?<={UNSPACED})(?=[^ ])|(?<=[^ ])(?={UNSPACED})"
 
 
 def _half(words: Column) -> Column:
@@ -32,6 +35,10 @@ def _half(words: Column) -> Column:
     return (F.floor(half / step) * step).cast("int")
 
 
+def _words(content: Column) -> Column:
+    return F.when(content.rlike(UNSPACED), F.split(content, BETWEEN_WORDS)).otherwise(F.split(content, " "))
+
+
 def _document_key(docs: DataFrame) -> DataFrame:
     """Documents as (doc_id, version, text): rows with equal ids are told apart by their text."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -80,7 +87,7 @@ def _neighbourhood(words: Column, width: Column) -> Column:
 
 def first_lines(docs: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """(doc_id, version, line) of the lines that stay, of those that hold a word."""
-    halves = F.when(F.length("content") >= LEAST_CHARACTERS, _once(F.split("content", " "), _halves))
+    halves = F.when(F.length("content") >= LEAST_CHARACTERS, _once(_words(F.col("content")), _halves))
     found = _lines(docs).withColumn("halves", halves)
     place = F.struct("doc_id", "version", "line")
     distinct = store(found.groupBy("hash_a", "hash_b").agg(F.min(place).alias("place"), F.first("halves").alias("halves")).select("place", "halves"))
@@ -99,7 +106,7 @@ def first_lines(docs: DataFrame, store: Callable[[DataFrame], DataFrame]) -> Dat
         return F.transform("alike", lambda a: F.struct(a["line"].alias("line"), a["width"].alias("width"), F.get(lines, a["line"]).alias("content")))
 
     near = near.select("doc_id", "version", F.inline(_once(F.split("text", "\n"), content)))
-    words = F.transform(F.split("content", " "), lambda word: F.xxhash64(word))
+    words = F.transform(_words(F.col("content")), lambda word: F.xxhash64(word))
     keys = _once(words, lambda hashes: _neighbourhood(hashes, F.col("width")))
     keys = store(near.select(place.alias("place"), F.explode(keys).alias("key")))
     earliest = keys.groupBy("key").agg(F.min("place").alias("first"), F.max("place").alias("last")).filter("first < last")
