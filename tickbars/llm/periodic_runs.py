@@ -59,7 +59,7 @@ def sorted_suffixes(words: Words, least_lcp: int) -> np.ndarray:
     while True:
         sizes = np.bincount(rank[places], minlength=n)
         places = places[sizes[rank[places]] > 1]
-        if 2 * width > least_lcp and wanted is None:
+        if wanted is None and (2 * width > least_lcp or not len(places)):
             wanted = places
         if not len(places):
             break
