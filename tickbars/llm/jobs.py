@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.llm import line_duplicates, mixing, near_duplicates, packing, pages, quality, repeated_text, sharding, topk, toxicity
+from tickbars.llm import license_scan, line_duplicates, mixing, near_duplicates, packing, pages, quality, repeated_text, sharding, topk, toxicity
 from tickbars.llm.storage import RunFolder
 
 SHARDS = 40
@@ -93,3 +93,8 @@ def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page and its length."""
     read = pages.with_main_text(_read(spark, folder, "pages").select("page_id", "url", "html"))
     return read.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document names or quotes."""
+    return license_scan.scan_licenses(_read(spark, folder, "documents").select("doc_id", "text"))
