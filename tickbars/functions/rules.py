@@ -16,6 +16,8 @@ INTRADAY_EXCLUDED = (10, 15, 16, 17, 18, 19, 21, 22, 23, 24, 29, 30, 33, 38, 40,
 DAY_EXCLUDED = (12,)
 # Sale conditions whose price may not set open, high, low or close under consolidated-tape rules.
 PRICE_EXCLUDED = (2, 7, 15, 16, 20, 21, 29, 37, 52, 53)
+# Sale conditions whose price counts as last sale only while the day has none.
+FIRST_SALE_ONLY = (10, 22, 32, 33)
 # Sale conditions whose size does not count toward consolidated volume.
 VOLUME_EXCLUDED = (15, 16, 38)
 
@@ -180,6 +182,16 @@ def define_rule_function(spark: SparkSession, name: str, params: str, returns: s
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({params}) RETURNS {returns} RETURN {body}")
 
 
+def sets_last_sale(conditions="conditions") -> Column:
+    """May the trade set the last sale price of its day at all."""
+    return ~has_any(conditions, PRICE_EXCLUDED)
+
+
+def sets_first_sale_only(conditions="conditions") -> Column:
+    """Does the trade count as last sale only while the day has none."""
+    return has_any(conditions, FIRST_SALE_ONLY)
+
+
 def register_rule_functions(spark: SparkSession) -> list[str]:
     """Make every eligibility rule callable from SQL by name; returns the names."""
     for name, params, returns, body in RULE_FUNCTIONS:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.operators import bars, exchanges, export, lookups, reports, tickers, validate
+from tickbars.operators import bars, exchanges, export, lookups, reports, series, tickers, validate
 from tickbars.plans import warehouse
 from tickbars.sources import exchange_csv, store, tables, workdir
 
@@ -330,3 +330,23 @@ def trade_corrections(spark: SparkSession, folder: str) -> DataFrame:
 def reporting_delays(spark: SparkSession, folder: str) -> DataFrame:
     """How long trades take to reach the consolidated tape, per day, venue and clock."""
     return reports.reporting_delays(_valid_trades(spark, folder))
+
+
+def running_last_sale(spark: SparkSession, folder: str) -> DataFrame:
+    """The last sale price standing after each valid trade."""
+    return series.running_last_sale(_valid_trades(spark, folder))
+
+
+def fill_minute_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Gapless regular-session minute series of every ticker and day with a live bar."""
+    return series.fill_minute_series(bars.bars_1m(_valid_trades(spark, folder)))
+
+
+def market_index(spark: SparkSession, folder: str) -> DataFrame:
+    """A daily index over all tickers, weighted by market value."""
+    return series.market_index(bars.bars_1d(_valid_trades(spark, folder)), _stored_tickers(spark, folder))
+
+
+def delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What each day's trade and snapshot files brought, and where the two disagree."""
+    return reports.delivery_audit(tables.read_raw_trades(spark, folder), tables.read_raw_tickers(spark, folder))

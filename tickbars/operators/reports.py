@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.functions import codes, rules, timecols
-from tickbars.operators import bars
+from tickbars.operators import bars, validate
 from tickbars.schema import RAW_TRADE_COLUMNS
 
 FILE_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -217,3 +217,37 @@ def reporting_delays(valid: DataFrame) -> DataFrame:
         F.percentile_approx("delay", 0.5, 10_000).alias("p50_ns"),
         F.percentile_approx("delay", 0.99, 10_000).alias("p99_ns"),
     )
+
+
+def delivery_audit(raw_trades: DataFrame, raw_snapshots: DataFrame) -> DataFrame:
+    """What each day's trade and snapshot files brought, and where the two disagree.
+
+    Each feed is read once and reduced to one row per day and ticker. The two
+    are then laid over each other: a ticker may be traded but not listed that
+    day, or listed but not traded. `repeated_rows` are valid trade rows beyond
+    the first of each trade.
+    """
+    key = ["day", "ticker"]
+    valid = F.coalesce(validate.trade_is_valid(), F.lit(False))
+    prints = (
+        raw_trades.select(F.substring("source_file", 1, 10).alias("day"), "ticker", "time_ns", "sequence_number", valid.alias("valid"))
+        .groupBy(*key, "time_ns", "sequence_number", "valid")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    traded = prints.groupBy(*key).agg(
+        F.sum("rows").alias("trade_rows"),
+        F.sum(F.when(F.col("valid"), 0).otherwise(F.col("rows"))).alias("invalid_rows"),
+        F.sum(F.when(F.col("valid"), F.col("rows") - 1).otherwise(0)).alias("repeated_rows"),
+        F.max(F.col("valid").cast("int")).alias("traded"),
+        F.lit(0).alias("snapshot_rows"),
+    )
+    listed = raw_snapshots.groupBy(F.substring("snapshot_file", 1, 10).alias("day"), "ticker").agg(
+        *[F.lit(0).alias(c) for c in ("trade_rows", "invalid_rows", "repeated_rows", "traded")], F.count(F.lit(1)).alias("snapshot_rows")
+    )
+    counts = ["trade_rows", "invalid_rows", "repeated_rows", "snapshot_rows"]
+    both = traded.unionByName(listed).groupBy(*key).agg(*[F.sum(c).alias(c) for c in counts], F.max("traded").alias("traded"))
+    return both.groupBy("day").agg(
+        *[F.sum(c).alias(c) for c in counts],
+        F.count_if((F.col("traded") == 1) & (F.col("snapshot_rows") == 0)).alias("unlisted_tickers"),
+        F.count_if((F.col("traded") == 0) & (F.col("snapshot_rows") > 0)).alias("untraded_tickers"),
+    )
