@@ -63,14 +63,14 @@ def test_stream_equals_batch_with_restart_and_replay(spark, scratch, reverse):
 def test_half_applied_batch_is_redone_exactly(spark, scratch):
     trades = golden_trades(spark)
     root = os.path.join(scratch, "wh")
-    ingest.ingest_trade_batch(spark, trades.where(F.col("sequence_number") <= 6), 0, root, [store.AGG1M])
+    ingest.ingest_trade_batch(spark, trades.where(F.col("sequence_number") <= 6), 0, root, "stream", [store.AGG1M])
     batch = trades.where(F.col("sequence_number") > 6)
     rows = warehouse.stored_trade_rows(batch, ingest.load_id_of("stream", 1))
     path = store.table_path(root, store.AGG1M)
     partial = store.with_partition_columns(store.AGG1M, warehouse._partials_for(store.AGG1M, rows.limit(2)))
     store.log_event(spark, path, ingest.load_id_of("stream", 1), "staged")
     store.write_table(spark, store.AGG1M, partial.withColumn("load_id", F.lit(ingest.load_id_of("stream", 1))), path, "append")
-    ingest.ingest_trade_batch(spark, batch, 1, root, [store.AGG1M])
+    ingest.ingest_trade_batch(spark, batch, 1, root, "stream", [store.AGG1M])
     assert_same_rows(warehouse.read_bars(spark, root, store.AGG1M).collect(), bars.bars_1m(validate.valid_trades(trades)).collect())
 
 
@@ -104,3 +104,14 @@ def test_two_streams_into_one_warehouse_lose_nothing(spark, scratch):
         stream = spark.readStream.schema(trades.schema).parquet(arrivals)
         ingest.start_trade_stream(stream, root, checkpoint, [store.AGG1M]).awaitTermination()
     assert_same_rows(warehouse.read_bars(spark, root, store.AGG1M).collect(), bars.bars_1m(validate.valid_trades(trades)).collect())
+
+
+def test_two_enriching_streams_into_one_sink_lose_nothing(spark, sf001, scratch):
+    trades = golden_trades(spark)
+    sink = os.path.join(scratch, "sink")
+    lookup = ingest.VenueLookup(lambda: tables.read_exchange_feed(spark, sf001))
+    for number, part in enumerate([F.col("sequence_number") <= 6, F.col("sequence_number") > 6]):
+        arrivals, checkpoint = os.path.join(scratch, f"in-{number}"), os.path.join(scratch, f"ckpt-{number}")
+        trades.where(part).write.parquet(arrivals)
+        ingest.start_enrich_stream(spark.readStream.schema(trades.schema).parquet(arrivals), lookup, sink, checkpoint).awaitTermination()
+    assert sorted(r["sequence_number"] for r in spark.read.parquet(sink).collect()) == list(range(1, 14))

@@ -188,3 +188,12 @@ def test_change_cut_off_after_staging_is_finished_by_the_next(spark, raw, scratc
     warehouse.reload_trade_file(spark, some, scratch, names[0])
     warehouse.ingest_trade_files(spark, some, scratch)
     assert_same_rows(warehouse.read_trades(spark, scratch).collect(), _expected_trades(some).collect())
+
+
+def test_partition_filter_takes_thousands_of_days(spark):
+    days = spark.range(6000).select(F.date_from_unix_date(F.col("id").cast("int")).alias("trade_date"))
+    days = days.unionByName(spark.range(1).select(F.lit(None).cast("date").alias("trade_date")))
+    wanted = {(r[0],) for r in days.limit(5000).collect()}
+    assert days.where(store.in_partitions(store.TRADES, wanted)).count() == 5000
+    assert days.where(store.in_partitions(store.TRADES, {(None,)})).count() == 1
+    assert days.where(store.in_partitions(store.TRADES, set())).count() == 0

@@ -278,14 +278,10 @@ def partition_values(df: DataFrame, name: str) -> set[tuple]:
 
 
 def in_partitions(name: str, values: set[tuple]) -> Column:
-    """Whether a row lies in one of the given partitions."""
-    found = F.lit(False)
-    for value in values:
-        same = F.lit(True)
-        for column, part in zip(partition_columns(name), value):
-            same = same & F.col(column).eqNullSafe(F.lit(part))
-        found = found | same
-    return found
+    """Whether a row lies in one of the given partitions. Every table has one partition column."""
+    (column,) = partition_columns(name)
+    found = F.coalesce(F.col(column).isin([value for (value,) in values if value is not None]), F.lit(False))
+    return found | F.col(column).isNull() if (None,) in values else found
 
 
 def _partition_folder(spark: SparkSession, name: str, value: tuple) -> str:

@@ -11,14 +11,15 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint directory named by the session (`spark.checkpoint.dir`).
 
-    When the session names none, one is set under the SQL warehouse
-    directory, which is shared storage on a cluster.
+    Without one, a session on one machine gets a folder in its SQL warehouse.
+    On a cluster that is an error: its machines need a folder that they share.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    root = warehouse.rstrip("/") + "/tickbars-checkpoints"
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tickbars-checkpoints"
     spark.sparkContext.setCheckpointDir(root)
     return spark.sparkContext.getCheckpointDir() or root
 

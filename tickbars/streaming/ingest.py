@@ -42,11 +42,11 @@ def ingest_trade_batch(
     batch: DataFrame,
     batch_id: int,
     root: str,
+    prefix: str,
     bar_tables: list[str] | None = None,
     store_trades: bool = True,
-    prefix: str = "stream",
 ) -> None:
-    """Apply one micro-batch of raw trades to the warehouse at `root`."""
+    """Apply one micro-batch of raw trades to the warehouse at `root`, once per `prefix` (the stream's name) and batch."""
     load_id = load_id_of(prefix, batch_id)
     rows = warehouse.stored_trade_rows(batch, load_id).persist()
     try:
@@ -78,7 +78,7 @@ def start_trade_stream(
     spark = stream.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        ingest_trade_batch(spark, batch, batch_id, root, bar_tables, store_trades, stream_id("stream", checkpoint))
+        ingest_trade_batch(spark, batch, batch_id, root, stream_id("stream", checkpoint), bar_tables, store_trades)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     if query_name:
@@ -88,7 +88,7 @@ def start_trade_stream(
     return writer.start()
 
 
-def ingest_snapshot_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, prefix: str = "snapshots") -> None:
+def ingest_snapshot_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, prefix: str) -> None:
     """Apply one micro-batch of raw ticker snapshot rows to the stored ticker table."""
     load_id = load_id_of(prefix, batch_id)
     rows = warehouse.stored_ticker_rows(batch, load_id)
@@ -135,9 +135,9 @@ class VenueLookup:
         return self._table
 
 
-def enrich_trade_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lookup: VenueLookup, sink: str) -> None:
-    """Attach venue attributes to one micro-batch of valid trades and write them to `sink`, once per batch."""
-    load_id = load_id_of("enrich", batch_id)
+def enrich_trade_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lookup: VenueLookup, sink: str, prefix: str) -> None:
+    """Attach venue attributes to one micro-batch of valid trades and write them to `sink`, once per stream and batch."""
+    load_id = load_id_of(prefix, batch_id)
     if load_id in store.committed_loads(spark, sink):
         return
     enriched = lookups.lookup_exchange(validate.valid_trades(batch), lookup.get())
@@ -152,7 +152,7 @@ def start_enrich_stream(
 ) -> StreamingQuery:
     """Start a stream that enriches raw trades with venue attributes into the table at `sink`."""
     spark = stream.sparkSession
-    writer = stream.writeStream.foreachBatch(lambda b, i: enrich_trade_batch(spark, b, i, lookup, sink)).option(
+    writer = stream.writeStream.foreachBatch(lambda b, i: enrich_trade_batch(spark, b, i, lookup, sink, stream_id("enrich", checkpoint))).option(
         "checkpointLocation", checkpoint
     )
     if available_now:
