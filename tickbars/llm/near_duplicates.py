@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
@@ -33,6 +33,12 @@ LEAST_PERCENT = 80
 BAND_HASHES = 3
 #: Chance that a pair of the least similarity agrees on no band of a collection. It meets with a chance of 99.98 %.
 MISSED = 1e-4
+#: One node in so many is sampled to find large tables, nodes of the sample that make one, and the parts it is read in.
+SAMPLED = 1024
+LARGE_TABLE = 100
+TABLE_PARTS = 64
+#: Bits of the filter for texts that are compared: 8 MB.
+FILTER_BITS = 1 << 26
 #: Shingles of a group that are compared in one block.
 BLOCK_SHINGLES = 400_000
 
@@ -144,16 +150,33 @@ def _shingles_of(docs: DataFrame) -> DataFrame:
     return docs.withColumn("shingles", shingles.asNondeterministic()(F.col("text")))
 
 
+def _without_most_others(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts whose node is wanted, and some others, so that few need to be shuffled.
+
+    Every task gets a bitmap of the wanted nodes' hashes. It never takes more
+    than FILTER_BITS; the more nodes are wanted, the more others pass.
+    """
+    place = F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS)) + 1
+    bits = wanted.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+    bits = bits.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = texts.withColumn("bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bits), "bucket")
+    return found.filter(F.floor(byte / F.pow(F.lit(2), at % 8)) % 2 == 1).select(*texts.columns)
+
+
 def _verified_links(groups: DataFrame, docs: DataFrame, least_percent: int) -> DataFrame:
     """Links (a, b) inside candidate groups (node, root, n_shingles, set_a, set_b), by their full sets."""
     parts = groups.groupBy("root").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("parts"))
     placed = groups.join(parts, "root").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
-    texts = docs.select(F.col("doc_id").alias("node"), F.col("text").cast("string")).join(placed, "node")
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string"))
+    texts = _without_most_others(texts, placed).join(placed, "node")
     # every two parts of a group meet in one block
     blocks = _shingles_of(texts).withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     blocks = blocks.select("root", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"), "node", "set_a", "set_b", "shingles")
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("node")  # links then lead to the smallest node of a block
         sets = [np.asarray(s).view(np.uint64) for s in block["shingles"]]
         # an id may come with several texts; only the one that stands for its set counts
         meant = [(np.add.reduce(scramble(s)), np.add.reduce(scramble(s ^ MIX_A))) for s in sets]
@@ -165,6 +188,38 @@ def _verified_links(groups: DataFrame, docs: DataFrame, least_percent: int) -> D
     return blocks.groupBy("root", "low", "high").applyInPandas(compare, "a long, b long")
 
 
+def _meetings(distinct: DataFrame) -> DataFrame:
+    """(a, b): each node of a table with the table's smallest one.
+
+    The keys are shuffled once. In each table nodes are read in order, so the
+    smallest comes first and a task holds no more than a row. Tables that hold
+    many of a sample of nodes are read in parts, whose first nodes are then
+    brought together; this changes the work, not the links.
+    """
+    entries = distinct.select(F.explode("tables").alias("table"), "node")
+    sample = distinct.filter(F.pmod(F.xxhash64("node"), F.lit(SAMPLED)) == 0).select(F.explode("tables").alias("table"))
+    # a node lies in a fixed number of tables, so no more than a thousand times that number hold so large a share
+    least = max(LARGE_TABLE, distinct.count() // (1000 * SAMPLED))
+    large = sample.groupBy("table").count().filter(F.col("count") >= least).select("table", F.lit(True).alias("large"))
+
+    def first_of(*key: str) -> Column:
+        return F.min("node").over(Window.partitionBy(*key).orderBy("node").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    if large.isEmpty():
+        return entries.withColumn("first", first_of("table")).filter("node <> first").select("node", "first").toDF("a", "b")
+    entries = entries.join(F.broadcast(large), "table", "left")
+    part = F.when(F.col("large"), F.pmod(F.xxhash64(F.lit(1), "node"), F.lit(TABLE_PARTS))).otherwise(0)
+    read = entries.withColumn("part", part).withColumn("first", first_of("table", "part")).filter("node <> first or large")
+    tops = read.filter("large and node = first").select("table", "node").withColumn("first", first_of("table"))
+    return read.select("node", "first").unionByName(tops.select("node", "first")).filter("node <> first").toDF("a", "b")
+
+
+def _few_links(met: DataFrame) -> DataFrame:
+    """Links that connect the same nodes: each node goes to the smallest that it met, and so do the others that it met."""
+    nodes = met.groupBy("a").agg(F.collect_set("b").alias("others")).withColumn("least", F.array_min("others"))
+    return nodes.select(F.explode(F.array_append("others", F.col("a"))).alias("a"), F.col("least").alias("b")).filter("a <> b").distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, store: Callable[[DataFrame], DataFrame], least_percent: int = LEAST_PERCENT) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (smallest id that links reach) and kept.
 
@@ -182,12 +237,11 @@ def near_duplicate_groups(docs: DataFrame, store: Callable[[DataFrame], DataFram
     )
     distinct = store(distinct)
 
-    entries = distinct.select(F.explode("tables").alias("table"), "node")
-    shared = entries.groupBy("table").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first < last")
-    met = entries.join(shared.select("table", "first"), "table").filter("node <> first")
-    groups = connected_components(met.select(F.col("node").alias("a"), F.col("first").alias("b")), store)
+    groups = connected_components(_few_links(_meetings(distinct)), store)
     members = store(groups.join(distinct.drop("tables"), "node"))
-    linked = connected_components(_verified_links(members, docs, least_percent), store)
+    links = store(_verified_links(members, docs, least_percent))
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    linked = connected_components(_few_links(links), store)
 
     sets = distinct.select("set_a", "set_b", "node").join(linked, "node", "left")
     sets = sets.select("set_a", "set_b", F.coalesce("root", "node").alias("component_id"))
