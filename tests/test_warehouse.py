@@ -34,6 +34,8 @@ def test_rebuild_twice_replaces(spark, sf001, raw, scratch):
     assert first == second
     assert first["trades"] == validate.valid_trades(raw).count()
     assert first["agg1m"] == bars.bars_1m(validate.valid_trades(raw)).count()
+    expected_days = bars.bars_1d_consolidated(validate.valid_trades(raw)).collect()
+    assert_same_rows(warehouse.read_bars(spark, scratch, store.AGG1D_CONS).collect(), expected_days)
     assert spark.sql("SELECT count(*) FROM agg1d_cons").first()[0] == first["agg1d_cons"]
     parts = os.listdir(store.table_path(scratch, store.TRADES))
     assert any(p.startswith("trade_date=") for p in parts)
@@ -88,6 +90,35 @@ def test_bar_appends_upsert_and_compaction(spark, raw, scratch):
     assert_same_rows(warehouse.read_bars(spark, scratch, store.AGG1D_INTRA).collect(), expected[store.AGG1D_INTRA].collect())
 
 
+def test_compaction_leaves_compacted_partitions_alone(spark, raw, scratch):
+    warehouse.ingest_trade_files(spark, raw, scratch, None, files_per_load=25, bar_tables=[store.AGG1D_CONS])
+    tables_kept = [store.TRADES, store.AGG1D_CONS]
+
+    def files():
+        return {f for name in tables_kept for _, _, found in os.walk(store.table_path(scratch, name)) for f in found if f.endswith(".parquet")}
+
+    before = files()
+    warehouse.compact_tables(spark, scratch, tables_kept)
+    compacted = files()
+    assert compacted != before
+    warehouse.compact_tables(spark, scratch, tables_kept)
+    assert files() == compacted
+    assert_same_rows(warehouse.read_bars(spark, scratch, store.AGG1D_CONS).collect(), bars.bars_1d_consolidated(validate.valid_trades(raw)).collect())
+
+
+def test_load_log_finds_what_is_left_to_load(spark, scratch):
+    path = os.path.join(scratch, "some table")
+    store.log_committed(path, spark.range(500).select(F.format_string("%d: file=a/b %%.csv", "id")))
+    store.log_event(spark, path, ["begun", "done"], "staged")
+    store.log_event(spark, path, "done", "committed")
+    assert store.has_reached(spark, path, "7: file=a/b %.csv", "committed")
+    assert not store.has_reached(spark, path, "begun", "committed") and store.has_reached(spark, path, "begun", "staged")
+    files = spark.range(498, 502).select(F.format_string("%d: file=a/b %%.csv", "id").alias("name"))
+    assert sorted(r[0][:3] for r in store.not_loaded(spark, path, files, "name").collect()) == ["500", "501"]
+    assert [r[0] for r in store.open_loads(spark, path).collect()] == ["begun"]
+    assert store.not_loaded(spark, os.path.join(scratch, "none"), files, "name").count() == 4
+
+
 def test_upsert_counts_a_batch_once(spark, raw, scratch):
     valid = validate.valid_trades(raw)
     early = F.substring("source_file", 1, 10) <= "2024-01-20"

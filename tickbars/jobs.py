@@ -51,13 +51,13 @@ EXPORT_TICKER = "QXZ"
 
 
 def export_ticker_bars(spark: SparkSession, folder: str, ticker: str = EXPORT_TICKER) -> DataFrame:
-    """One ticker's consolidated one-minute bars in the export format, read from the stored bar table.
+    """One ticker's consolidated one-minute bars in the export format, read from a stored bar table.
 
-    The consolidated minute bars are stored first; the export then reads only
-    the ticker's rows of that table.
+    Only the ticker's trades are read to fill that table. Where the bars of
+    all tickers are stored already, export from those instead.
     """
     root = workdir.new_run_folder(spark, "export")
-    warehouse.store_bars(spark, root, store.AGG1M_CONS, _valid_trades(spark, folder))
+    warehouse.store_bars(spark, root, store.AGG1M_CONS, _valid_trades(spark, folder).where(F.col("ticker") == ticker))
     return export.export_bars(warehouse.read_bars(spark, root, store.AGG1M_CONS, tickers=[ticker]))
 
 

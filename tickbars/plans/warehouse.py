@@ -41,6 +41,10 @@ from tickbars.sources.store import (
 NEW_YORK = ZoneInfo("America/New_York")
 QUARANTINE_TRADES = store.QUARANTINE_TRADES
 QUARANTINE_TICKERS = store.QUARANTINE_TICKERS
+#: Daily tables that follow from a table of minute bars.
+MINUTES_OF = {AGG1D_INTRA: AGG1M, AGG1D_CONS: AGG1M_CONS}
+#: Compaction joins files below this size; a write task's share makes a file of several times as much.
+SMALL_FILE_BYTES = 16 << 20
 
 
 # ---------------------------------------------------------------- trades
@@ -65,7 +69,7 @@ def _write_quarantine(spark: SparkSession, root: str, name: str, rows: DataFrame
 def append_quarantine(spark: SparkSession, root: str, rows: DataFrame, load_id: str, name: str = QUARANTINE_TRADES) -> None:
     """Append one load's quarantined rows (streaming loads), once per load."""
     path = os.path.join(root, name + "_streamed")
-    if load_id in store.committed_loads(spark, path):
+    if store.has_reached(spark, path, load_id, "committed"):
         return
     with store._parquet_session(spark):
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(
@@ -81,14 +85,13 @@ def append_load(spark: SparkSession, name: str, path: str, rows: DataFrame, load
     is redone by rewriting the partitions it touches without its earlier rows.
     """
     store.finish_changes(spark, name, path)
-    states = store.load_states(spark, path)
     wanted = [loads] if isinstance(loads, str) else loads
-    todo = [load for load in wanted if load not in states or states[load]["state"] != "committed"]
+    todo = [load for load in wanted if not store.has_reached(spark, path, load, "committed")]
     if not todo:
         return False
     if len(todo) < len(wanted):
         rows = rows.where(F.col("load_id").isin(todo))
-    if any(load in states for load in todo) and store.table_exists(spark, path):
+    if any(store.has_reached(spark, path, load, "staged") for load in todo) and store.table_exists(spark, path):
         replace_rows(spark, root, name, rows, F.col("load_id").isin(todo), todo)
     else:
         store.log_event(spark, path, todo, "staged")
@@ -133,10 +136,9 @@ def ingest_trade_files(
     Returns the files loaded by this call.
     """
     files = raw.select(F.col("source_file").alias("path"))
-    plan = reports.plan_backfill(files, cutoff or "9999-12-31").orderBy("load_order")
-    ordered = [r["path"] for r in plan.select("path", "load_order").collect()]
-    done = store.committed_loads(spark, store.table_path(root, TRADES))
-    todo = [f for f in ordered if f not in done]
+    plan = reports.plan_backfill(files, cutoff or "9999-12-31")
+    plan = store.not_loaded(spark, store.table_path(root, TRADES), plan, "path").orderBy("load_order")
+    todo = [r["path"] for r in plan.select("path", "load_order").collect()]
     if max_files is not None:
         todo = todo[:max_files]
     if todo:
@@ -177,10 +179,9 @@ def ingest_trade_file_paths(
     """
     from tickbars.sources import trade_files
 
-    plan = trade_files.plan_trade_files(spark, folder, cutoff or "9999-12-31").orderBy("load_order")
-    ordered = [(r["name"], r["path"]) for r in plan.collect()]
-    done = store.committed_loads(spark, store.table_path(root, TRADES))
-    todo = [(n, p) for n, p in ordered if n not in done]
+    plan = trade_files.plan_trade_files(spark, folder, cutoff or "9999-12-31")
+    plan = store.not_loaded(spark, store.table_path(root, TRADES), plan, "name").orderBy("load_order")
+    todo = [(r["name"], r["path"]) for r in plan.collect()]
     if max_files is not None:
         todo = todo[:max_files]
     loaded: list[str] = []
@@ -288,6 +289,8 @@ def _partials_for(name: str, trades: DataFrame, minute_partials: DataFrame | Non
         return bars.rollup_to_days(minutes)
     if name == AGG1M_CONS:
         return bars.consolidated_partial_bars(trades, bars.MINUTE)
+    if name == AGG1D_CONS and minute_partials is not None:
+        return bars.rollup_to_days(minute_partials, consolidated=True)
     if name == AGG1D_CONS:
         return bars.consolidated_partial_bars(trades, bars.DAY)
     raise ValueError(name)
@@ -336,18 +339,20 @@ def store_bars(
     name: str,
     trades: DataFrame,
     load_id: str = "rebuild",
-    files: list[str] | None = None,
+    files: DataFrame | None = None,
     minute_partials: DataFrame | None = None,
 ) -> None:
     """Compute a bar table over all given trades and store it in place of what was there.
 
-    `files` are logged as loaded, so that a later backfill does not add them again.
+    `files`, a column of file names, are logged as loaded, so that a later backfill does not add them again.
     """
     partials = _partials_for(name, trades, minute_partials)
     partials = store.with_partition_columns(name, partials).withColumn("load_id", F.lit(load_id))
     path = store.table_path(root, name)
     store.write_table(spark, name, partials, path, "replace")
-    store.log_event(spark, path, [load_id, *(files or [])], "committed")
+    store.log_event(spark, path, load_id, "committed")
+    if files is not None:
+        store.log_committed(path, files)
 
 
 def upsert_bars(spark: SparkSession, root: str, name: str, trades: DataFrame, load_id: str) -> bool:
@@ -361,7 +366,7 @@ def upsert_bars(spark: SparkSession, root: str, name: str, trades: DataFrame, lo
     """
     path = store.table_path(root, name)
     store.finish_changes(spark, name, path)
-    if load_id in store.committed_loads(spark, path):
+    if store.has_reached(spark, path, load_id, "committed"):
         return False
     consolidated = name in CONSOLIDATED_TABLES
     partials = store.with_partition_columns(name, _partials_for(name, trades)).withColumn("load_id", F.lit(load_id))
@@ -407,15 +412,14 @@ def load_ticker_snapshots(
 def append_ticker_snapshots(spark: SparkSession, raw: DataFrame, root: str) -> None:
     """Load snapshot files one by one, oldest first, each appending to what is stored; loaded files are skipped."""
     path = store.table_path(root, TICKERS)
-    files = sorted(r[0] for r in raw.select("snapshot_file").where(F.col("snapshot_file").isNotNull()).distinct().collect())
-    done = store.committed_loads(spark, path)
-    with store.staged(spark, raw, root, by="snapshot_file") as split:
-        for name in files:
-            if name not in done:
-                own = split.where(F.col("snapshot_file") == F.lit(name))
-                bad = validate.quarantine_snapshots(own).withColumn("load_id", F.lit(name))
-                _write_quarantine(spark, root, QUARANTINE_TICKERS, bad)
-                append_load(spark, TICKERS, path, stored_ticker_rows(own, name), name, root)
+    files = raw.select("snapshot_file").where(F.col("snapshot_file").isNotNull()).distinct()
+    todo = sorted(r[0] for r in store.not_loaded(spark, path, files, "snapshot_file").collect())
+    with store.staged(spark, raw.where(F.col("snapshot_file").isin(todo)), root, by="snapshot_file") as split:
+        for name in todo:
+            own = split.where(F.col("snapshot_file") == F.lit(name))
+            bad = validate.quarantine_snapshots(own).withColumn("load_id", F.lit(name))
+            _write_quarantine(spark, root, QUARANTINE_TICKERS, bad)
+            append_load(spark, TICKERS, path, stored_ticker_rows(own, name), name, root)
 
 
 def read_tickers(spark: SparkSession, root: str) -> DataFrame:
@@ -428,8 +432,8 @@ def read_tickers(spark: SparkSession, root: str) -> DataFrame:
 def compact_tables(spark: SparkSession, root: str, tables: list[str] | None = None) -> None:
     """Rewrite tables into fewer sorted files; bar tables merge partials into one row per key.
 
-    Partitions of trades and tickers that lie in one file already are left
-    alone. A partition switches to its compacted files only when they are
+    Only partitions that gain by it are rewritten, so a second run writes
+    nothing. A partition switches to its compacted files only when they are
     complete. Refuses to run while a load is half done.
     """
     for name in tables or [TRADES, TICKERS, *BAR_TABLES]:
@@ -437,26 +441,38 @@ def compact_tables(spark: SparkSession, root: str, tables: list[str] | None = No
         if not store.table_exists(spark, path):
             continue
         store.finish_changes(spark, name, path)
-        pending = [k for k, v in store.load_states(spark, path).items() if v["state"] != "committed"]
+        pending = [r["load"] for r in store.open_loads(spark, path).take(10)]
         if pending:
             raise RuntimeError(f"{name}: loads {pending} are not committed; finish them before compacting")
-        rows = store.read_table(spark, path)
+        touched = store.partition_values(_scattered_partitions(spark, root, name), name)
+        if not touched:
+            continue
+        rows = store.read_table(spark, path).where(store.in_partitions(name, touched))
         if name in BAR_TABLES:
-            touched = store.partition_values(rows, name)
             merged = bars.merge_partials(rows, name in CONSOLIDATED_TABLES)
             rows = store.with_partition_columns(name, merged).withColumn("load_id", F.lit("compacted"))
-        else:
-            touched = store.partition_values(files_per_partition(spark, root, name).where("files > 1"), name)
-            rows = rows.where(store.in_partitions(name, touched))
-        if touched:
-            store.replace_partitions(spark, name, rows, path, root, touched)
+        store.replace_partitions(spark, name, rows, path, root, touched)
+
+
+def _scattered_partitions(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Partitions with several small files, or with bars of several loads, whose partials may share a key."""
+    scattered = files_per_partition(spark, root, name).where("small_files > 1").select(*store.partition_columns(name))
+    if name in BAR_TABLES:
+        loads = read_partials(spark, root, name).groupBy(*store.partition_columns(name))
+        loads = loads.agg(F.min("load_id").alias("first"), F.max("load_id").alias("last")).where("first <> last")
+        scattered = scattered.unionByName(loads.select(*store.partition_columns(name)))
+    return scattered
 
 
 def files_per_partition(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Rows of each partition of a stored table, and the data files that hold them."""
+    """Rows of each partition of a stored table, the data files that hold them, and how many of those are small."""
     rows = store.read_table(spark, store.table_path(root, name))
-    per_file = rows.groupBy(*store.partition_columns(name), F.col("_metadata.file_path").alias("file")).count()
-    return per_file.groupBy(*store.partition_columns(name)).agg(F.sum("count").alias("rows"), F.count("file").alias("files"))
+    per_file = rows.groupBy(*store.partition_columns(name), F.col("_metadata.file_path").alias("file")).agg(
+        F.count(F.lit(1)).alias("rows"), F.max("_metadata.file_size").alias("bytes")
+    )
+    return per_file.groupBy(*store.partition_columns(name)).agg(
+        F.sum("rows").alias("rows"), F.count("file").alias("files"), F.count_if(F.col("bytes") < SMALL_FILE_BYTES).alias("small_files")
+    )
 
 
 def compact_history(spark: SparkSession, root: str) -> DataFrame:
@@ -480,8 +496,8 @@ def rebuild_warehouse(spark: SparkSession, raw_trades: DataFrame, raw_tickers: D
 
     Every table is replaced as a whole, with its load log, which then names
     each file of the input: a later backfill adds new files only. Bars are
-    computed from the stored trades, and daily bars of intraday trades from
-    the stored minute bars. Every table is registered as a view.
+    computed from the stored trades, and daily bars that follow from minute bars
+    from those stored. Every table is registered as a view.
     """
     rebuild_trades(spark, raw_trades, root)
     load_ticker_snapshots(spark, raw_tickers, root, "rebuild", "replace")
@@ -490,14 +506,15 @@ def rebuild_warehouse(spark: SparkSession, raw_trades: DataFrame, raw_tickers: D
 
 def rebuild_trades(spark: SparkSession, raw: DataFrame, root: str) -> None:
     """Recreate the stored trades, their quarantine and every bar table from raw trades."""
-    files = [r[0] for r in raw.select("source_file").distinct().collect()]
     path = store.table_path(root, TRADES)
     store.write_table(spark, TRADES, stored_trade_rows(raw, "rebuild"), path, "replace")
     _write_quarantine(spark, root, QUARANTINE_TRADES, quarantined_trade_rows(raw, "rebuild"), "replace")
-    store.log_event(spark, path, ["rebuild", *files], "committed")
+    store.log_event(spark, path, "rebuild", "committed")
+    store.log_committed(path, raw.select("source_file"))
+    files = store.load_log(spark, path).select("load")
     stored = read_trades(spark, root)
     for name in BAR_TABLES:
-        minutes = read_partials(spark, root, AGG1M) if name == AGG1D_INTRA else None
+        minutes = read_partials(spark, root, MINUTES_OF[name]) if name in MINUTES_OF else None
         store_bars(spark, root, name, stored, "rebuild", files, minutes)
 
 

@@ -13,14 +13,15 @@ pruning skips whole days, months or years for a time filter.
 
 Trades and tickers keep the file that delivered them as a column. A change of
 stored rows first writes the new content of the partitions it touches to a
-staging folder, names that folder in the load log and then overwrites the
+staging folder, names that folder in a file beside them and then overwrites the
 partitions from it: new files replace old ones only once complete, a job may
 read the partitions it rewrites, and a change that was cut off is finished by
 the next one.
 
-Each table keeps a small load log (``_log``): one JSON line per event, so a
-load that was committed is never applied twice and a load that was staged
-can be finished after a crash.
+Each table keeps a load log (``_log``), itself a table partitioned by load and
+state: a load that was committed is never applied twice, and one that was
+begun is redone after a crash. Looking up one load takes one path, however
+many there are; a backfill finds the files still to load by a join.
 """
 
 from __future__ import annotations
@@ -120,22 +121,15 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return any("=" in name or name == "_SUCCESS" for name in names)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
     fs, jpath = _fs(spark, path)
-    out = fs.create(jpath, False)
+    out = fs.create(jpath, overwrite)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
 
 
-def list_files(spark: SparkSession, folder: str) -> list[str]:
-    fs, jpath = _fs(spark, folder)
-    if not fs.exists(jpath):
-        return []
-    return sorted(str(s.getPath().toString()) for s in fs.listStatus(jpath) if s.isFile())
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     fs, jpath = _fs(spark, path)
     stream = fs.open(jpath)
@@ -156,41 +150,51 @@ def read_text(spark: SparkSession, path: str) -> str:
 # ---------------------------------------------------------------- load log
 
 
-def log_event(spark: SparkSession, table: str, load: str | list[str], state: str, **extra) -> None:
-    """Record that a load, or each of several, reached `state` ('staged' or 'committed') for the table at `table`."""
-    entry = {"load": load, "state": state, **extra}
-    write_text(spark, os.path.join(table, "_log", f"{uuid.uuid4().hex}.json"), json.dumps(entry))
+def _log_path(table: str) -> str:
+    return os.path.join(table, "_log")
 
 
-_LOG_CACHE: dict[str, tuple[set[str], dict[str, dict]]] = {}
+def _log_entry(spark: SparkSession, table: str, load: str, state: str) -> str:
+    return os.path.join(_log_path(table), _partition_path(spark, {"load": load, "state": state}))
 
 
-def load_states(spark: SparkSession, table: str) -> dict[str, dict]:
-    """Latest event per load id; 'committed' wins over 'staged'.
+def log_event(spark: SparkSession, table: str, loads: str | list[str], state: str) -> None:
+    """Record that a load, or each of a few, reached `state` ('staged' or 'committed') for the table at `table`."""
+    for load in [loads] if isinstance(loads, str) else loads:
+        entry = _log_entry(spark, table, load, state)
+        if not path_exists(spark, entry):
+            write_text(spark, os.path.join(entry, f"{uuid.uuid4().hex}.json"), '{"logged": true}')
+
+
+def log_committed(table: str, loads: DataFrame) -> None:
+    """Record every load named in the only column of `loads` as committed, however many there are."""
+    named = loads.toDF("load").where("load is not null").distinct()
+    entries = named.select("load", F.lit("committed").alias("state"), F.lit(True).alias("logged"))
+    entries.repartition("load").write.mode("append").partitionBy("load", "state").json(_log_path(table))
+
+
+def has_reached(spark: SparkSession, table: str, load: str, state: str) -> bool:
+    """Whether a load was logged with this state. The log names each entry by its load, so nothing else is read."""
+    return path_exists(spark, _log_entry(spark, table, load, state))
 
-    Log entries are only ever added, so entries already read in this process
-    are kept and each call reads just the new ones.
-    """
-    log_dir = os.path.join(table, "_log")
-    files = list_files(spark, log_dir)
-    seen, states = _LOG_CACHE.get(log_dir, (set(), {}))
-    if not seen <= set(files):  # the table was replaced, and its log with it
-        seen, states = set(), {}
-    for f in files:
-        if f in seen:
-            continue
-        entry = json.loads(read_text(spark, f))
-        loads = entry["load"] if isinstance(entry["load"], list) else [entry["load"]]
-        for load in loads:
-            if load not in states or states[load]["state"] != "committed":
-                states[load] = entry
-        seen.add(f)
-    _LOG_CACHE[log_dir] = (seen, states)
-    return dict(states)
-
-
-def committed_loads(spark: SparkSession, table: str) -> set[str]:
-    return {k for k, v in load_states(spark, table).items() if v["state"] == "committed"}
+
+def load_log(spark: SparkSession, table: str) -> DataFrame:
+    """(load, state) of every entry in a table's load log."""
+    if not path_exists(spark, _log_path(table)):
+        return spark.createDataFrame([], "load string, state string")
+    return spark.read.schema("logged boolean, load string, state string").json(_log_path(table)).select("load", "state")
+
+
+def not_loaded(spark: SparkSession, table: str, files: DataFrame, name: str) -> DataFrame:
+    """The rows of `files` whose column `name` is no committed load of the table."""
+    done = load_log(spark, table).where("state = 'committed'").select(F.col("load").alias(name))
+    return files.join(done, name, "left_anti")
+
+
+def open_loads(spark: SparkSession, table: str) -> DataFrame:
+    """Loads that were begun and never committed."""
+    states = load_log(spark, table).groupBy("load").agg(F.bool_or(F.col("state") == "committed").alias("done"))
+    return states.where(~F.col("done")).select("load")
 
 
 # ---------------------------------------------------------------- writes
@@ -284,10 +288,14 @@ def in_partitions(name: str, values: set[tuple]) -> Column:
     return found | F.col(column).isNull() if (None,) in values else found
 
 
-def _partition_folder(spark: SparkSession, name: str, value: tuple) -> str:
+def _partition_path(spark: SparkSession, values: dict[str, object]) -> str:
     names = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-    parts = zip(partition_columns(name), value)
-    return "/".join(names.getPartitionPathString(c, None if v is None else str(v)) for c, v in parts)
+    return "/".join(names.getPartitionPathString(c, None if v is None else str(v)) for c, v in values.items())
+
+
+def _change_file(table: str) -> str:
+    """Names the latest change of partitions; each change is finished before the next is named here."""
+    return os.path.join(table, "_change.json")
 
 
 def replace_partitions(
@@ -299,24 +307,30 @@ def replace_partitions(
     """
     staging = new_staging(root)
     rows = stage(spark, df, staging)
-    emptied = [_partition_folder(spark, name, value) for value in touched - partition_values(rows, name)]
-    entry = {"load": [f"change-{uuid.uuid4().hex}", *(loads or [])], "staging": staging, "emptied": emptied}
-    log_event(spark, path, entry["load"], "staged", staging=staging, emptied=emptied)
-    _apply_change(spark, name, path, entry)
+    columns = partition_columns(name)
+    emptied = [_partition_path(spark, dict(zip(columns, value))) for value in touched - partition_values(rows, name)]
+    change = {"id": f"change-{uuid.uuid4().hex}", "loads": loads or [], "staging": staging, "emptied": emptied}
+    write_text(spark, _change_file(path), json.dumps(change), overwrite=True)
+    _apply_change(spark, name, path, change)
     _remove_staging(spark, staging)
 
 
-def _apply_change(spark: SparkSession, name: str, path: str, entry: dict) -> None:
-    rows = spark.read.parquet(entry["staging"])
+def _apply_change(spark: SparkSession, name: str, path: str, change: dict) -> None:
+    rows = spark.read.parquet(change["staging"])
     write_table(spark, name, rows, path, "overwrite")
-    for folder in entry["emptied"]:
+    for folder in change["emptied"]:
         nothing = rows.drop(*partition_columns(name)).limit(0)
         nothing.write.mode("overwrite").parquet(os.path.join(path, folder))
-    log_event(spark, path, entry["load"], "committed")
+    log_event(spark, path, [*change["loads"], change["id"]], "committed")
 
 
 def finish_changes(spark: SparkSession, name: str, path: str) -> None:
     """Finish a change of partitions that was cut off after its content had been staged."""
-    for load, entry in load_states(spark, path).items():
-        if load.startswith("change-") and entry["state"] == "staged":
-            _apply_change(spark, name, path, entry)
+    if not path_exists(spark, _change_file(path)):
+        return
+    try:
+        change = json.loads(read_text(spark, _change_file(path)))
+    except ValueError:  # cut off while it was being named, so nothing was changed yet
+        return
+    if not has_reached(spark, path, change["id"], "committed"):
+        _apply_change(spark, name, path, change)

@@ -138,7 +138,7 @@ class VenueLookup:
 def enrich_trade_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lookup: VenueLookup, sink: str, prefix: str) -> None:
     """Attach venue attributes to one micro-batch of valid trades and write them to `sink`, once per stream and batch."""
     load_id = load_id_of(prefix, batch_id)
-    if load_id in store.committed_loads(spark, sink):
+    if store.has_reached(spark, sink, load_id, "committed"):
         return
     enriched = lookups.lookup_exchange(validate.valid_trades(batch), lookup.get())
     enriched = enriched.withColumn("load_id", F.lit(load_id))
