@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import os
 import random
+import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tickbars.llm import line_duplicates, mixing, near_duplicates, packing, pages, quality, repeated_text, sharding, topk, toxicity
+from tickbars.llm import jobs, line_duplicates, mixing, near_duplicates, packing, pages, quality, repeated_text, sharding, topk, toxicity
 from tickbars.llm.components import connected_components
 from tickbars.llm.storage import RunFolder
 
@@ -194,3 +197,70 @@ def test_main_text_of_pages():
     assert pages.main_text(page) == f"Head & line {body.strip()} A short end."
     assert pages.main_text(None) == pages.main_text("") == pages.main_text("<p></p>") == ""
     assert pages.main_text("<article>Just this") == "Just this"
+
+
+def test_whole_article_stays():
+    body = "This is running text of some length that tells a story. " * 3
+    kept = f"{body.strip()} The end."
+    menu = "<nav><a href='/'>Home</a></nav>"
+    assert pages.main_text(f"<body>{menu}<div class='content has-sidebar'><p>{body}</p><p>The end.</p></div></body>") == kept
+    assert pages.main_text(f"<article class='ad-free'><p>{body}</p><aside>Read more {body}</aside><p>The end.</p></article>") == kept
+    assert pages.main_text(f"<main><h1>Head</h1><article><p>{body}</p><p>The end.</p></article></main>") == f"Head {kept}"
+    for name in ("site-footer", "commentList", "ad-300x250", "cookie_notice main", "post-comments"):
+        assert pages.main_text(f"<article><p>{body}</p><p>The end.</p><div class='{name}'><p>{body}</p></div></article>") == kept
+
+
+def test_columns_may_have_any_name(spark, store):
+    names = ["_id", "_version", "_repeated", "repeats", "_shard", "part_of_shard", "rows", "mix_source", "same", "quality", "shard"]
+    line = "one two three four five six seven eight nine ten eleven"
+    docs = spark.createDataFrame([(n, f"{line}\n{_text(n, 40)}", "s") for n in (1, 2, 3)], "doc_id long, text string, source string")
+    docs = docs.select("*", *(F.lit(7).alias(name) for name in names))
+    assert line_duplicates.drop_repeated_lines(docs, store).filter(F.col("text").startswith(line)).count() == 1
+    assert near_duplicates.drop_near_duplicates(docs, store).columns == docs.columns
+    assert mixing.mix_documents(docs, store).columns == docs.columns
+    placed = sharding.with_shards(docs, 3)
+    assert placed.columns == [*docs.columns, "place"] and placed.count() == 3
+
+
+def test_one_document_of_each_group_stays(spark, store):
+    one, other, third = (_text(n, 60) for n in (1, 2, 3))
+    near = one.replace(one.split(" ")[30], "new", 1)
+    rows = [(1, one, 1), (2, near, 2), (2, other, 3), (3, third, 4), (3, third, 4), (4, third, 5), (5, None, 6), (5, None, 6), (6, "", 7), (None, one, 8)]
+    # an id whose two texts are near copies of each other
+    rows += [(7, _text(4, 60), 9), (7, _text(4, 60) + " more", 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n int")
+    left = near_duplicates.drop_near_duplicates(docs, store)
+    assert sorted(r["n"] for r in left.collect()) == [1, 3, 4, 6, 7, 8, 9]
+
+
+def test_quality_counts_equal_a_plain_count():
+    chosen = random.Random(8)
+    texts = ["".join(chosen.choice(["a ", "b ", "é# ", "c\n", "\n", "\u00a0", "d\t"]) for _ in range(chosen.randrange(60))) for _ in range(200)]
+    for text, found in zip(texts, quality.measure_texts(pa.array(texts)).to_pylist()):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = [tuple(words[k : k + 5]) for k in range(len(words) - 4)]
+        again = {k + i for k, window in enumerate(windows) if windows.count(window) > 1 for i in range(5)}
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        counts = (len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(again))
+        assert tuple(found[c] for c in quality.COUNTS) == counts
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the folder of tokenizer files")
+def test_packed_pieces_hold_the_tokens_of_their_documents(docs, rows):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(jobs.tokenizer_path())
+    expected = collections.Counter()
+    for doc_id, text, *_ in rows:
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+        for piece, start in enumerate(range(0, len(ids), 4096)):
+            own = np.array(ids[start : start + 4096], "<u4")
+            expected[(doc_id, piece, start, len(own), zlib.crc32(own.tobytes()))] += 1
+    packed = packing.pack_documents(docs, jobs.tokenizer_path()).collect()
+    assert collections.Counter((r["doc_id"], r["piece"], r["start"], r["length"], r["ids_crc32"]) for r in packed) == expected
+    sequences = collections.defaultdict(list)
+    for row in packed:
+        sequences[row["sequence_id"]].append((row["offset"], row["length"]))
+    for places in sequences.values():
+        ends = [offset + length for offset, length in sorted(places)]
+        assert [offset for offset, _ in sorted(places)] == [0, *ends[:-1]] and ends[-1] <= 4096

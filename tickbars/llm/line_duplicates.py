@@ -4,7 +4,9 @@ Near copies are found by their deletion neighbourhood. A line emits a hashed
 key for each way to take out one word, and for each gap between words, with
 the place in the key. Lines that are one word's insertion, removal or
 replacement apart have an equal key, and no others do: the place verifies the
-edit distance. Of lines with an equal key, the earliest stays.
+edit distance. Of lines with an equal key, the earliest stays. A line also
+goes if the one that it repeats goes itself: of a chain of lines, each a word
+apart from the one before, only the first stays.
 
 Two such lines also agree on their first or last half. That is tested first,
 so that only lines which share a half emit keys, and only for the other half.
@@ -18,6 +20,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickbars.llm.storage import free_name
+
 #: A line is compared if it holds a letter or digit; blank lines, rules and brackets always stay.
 WORD = r"[\p{L}\p{N}]"
 #: Shorter lines, and lines of fewer words, are only compared exactly.
@@ -142,12 +146,14 @@ def drop_repeated_lines(docs: DataFrame, store: Callable[[DataFrame], DataFrame]
     `n_chars`, where there is one, follows the text. Other columns are unchanged.
     """
     found = with_repeated_lines(docs, store).filter(F.size("repeated") > 0).distinct()
-    found = found.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), F.col("repeated").alias("_repeated"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce(F.col("text"), F.lit(""))) == F.col("_version"))
+    name = free_name(docs, "repeats")
+    own = F.col(name)
+    found = found.select(F.struct("doc_id", "version", "repeated").alias(name))
+    same = F.col("doc_id").eqNullSafe(own["doc_id"]) & (F.xxhash64(F.coalesce(F.col("text"), F.lit(""))) == own["version"])
     joined = docs.join(found, same, "left")
-    left = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("_repeated", i))
-    text = F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
-    out = joined.withColumn("text", text).filter(F.col("_repeated").isNull() | F.col("text").rlike(WORD))
+    left = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains(own["repeated"], i))
+    text = F.when(own.isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    out = joined.withColumn("text", text).filter(own.isNull() | F.col("text").rlike(WORD))
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("_repeated").isNull(), F.col("n_chars")).otherwise(F.length("text")))
+        out = out.withColumn("n_chars", F.when(own.isNull(), F.col("n_chars")).otherwise(F.length("text")))
     return out.select(*docs.columns)

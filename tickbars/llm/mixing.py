@@ -18,6 +18,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickbars.llm.storage import free_name
+
 #: Relative weights of the sources in code point order, repeated as often as needed.
 SOURCE_WEIGHTS = (3, 1, 2)
 #: Size of the mix, and most uses of a source, in multiples of their words.
@@ -135,27 +137,26 @@ def with_copies(
         .agg(F.coalesce(F.max(F.when(F.col("taken"), F.col("rank"))), F.min("bin") / BINS_PER_UNIT).alias("cut"))
     )
 
+    found = free_name(sized, "mix_source")
     decided = shares.join(cuts.withColumnRenamed("source", "_c"), F.col("source").eqNullSafe(F.col("_c")), "left").select(
-        F.struct("source", "source_size", "target", "rate", "cut").alias("_mix_source")
+        F.struct("source", "source_size", "target", "rate", "cut").alias(found)
     )
-    joined = sized.join(_small(store(decided)), F.col(into)["source"].eqNullSafe(F.col("_mix_source.source")), "left")
-    expected = F.col("_mix_source.rate") * F.col(into)["wish"]
+    joined = sized.join(_small(store(decided)), F.col(into)["source"].eqNullSafe(F.col(found)["source"]), "left")
+    expected = F.col(found)["rate"] * F.col(into)["wish"]
     chance = expected - F.floor(expected)
     odds = F.ln(F.col(into)["random"] / (1 - F.col(into)["random"])) - F.ln(chance / (1 - chance))
-    copies = F.floor(expected) + F.when((chance > 0) & (odds <= F.col("_mix_source.cut")), 1).otherwise(0)
+    copies = F.floor(expected) + F.when((chance > 0) & (odds <= F.col(found)["cut"]), 1).otherwise(0)
     out = F.struct(
         F.col(into)["size"].alias("size"),
-        F.col("_mix_source.source_size").alias("source_size"),
-        F.col("_mix_source.target").alias("target"),
+        F.col(found)["source_size"].alias("source_size"),
+        F.col(found)["target"].alias("target"),
         copies.cast("long").alias("copies"),
     )
-    return joined.withColumn(into, out).drop("_mix_source")
+    return joined.withColumn(into, out).drop(found)
 
 
 def mix_documents(docs: DataFrame, store: Callable[[DataFrame], DataFrame], **options) -> DataFrame:
     """The documents of the mix, each row as often as it is used, with their columns unchanged."""
-    name = "mix"
-    while name in docs.columns:
-        name += "_"
+    name = free_name(docs, "mix")
     mixed = with_copies(docs, store, into=name, **options).filter(F.col(name)["copies"] > 0)
     return mixed.withColumn(name, F.explode(F.sequence(F.lit(1), F.col(name)["copies"].cast("int")))).drop(name)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from tickbars.llm.components import connected_components
+from tickbars.llm.storage import free_name
 from tickbars.llm.words import MIX_A, hash_strings, scramble, split_words, text_slices, window_hashes
 
 SHINGLE_WORDS = 5
@@ -220,17 +221,16 @@ def _few_links(met: DataFrame) -> DataFrame:
     return nodes.select(F.explode(F.array_append("others", F.col("a"))).alias("a"), F.col("least").alias("b")).filter("a <> b").distinct()
 
 
-def near_duplicate_groups(docs: DataFrame, store: Callable[[DataFrame], DataFrame], least_percent: int = LEAST_PERCENT) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id (smallest id that links reach) and kept.
+def _version(text: Column) -> Column:
+    """Tells apart the texts of rows with equal ids."""
+    return F.xxhash64(F.coalesce(text.cast("string"), F.lit("")))
 
-    Documents with equal shingle sets are compared once. A null or empty text
-    has no shingles and links with nothing. Rows with equal ids get one row
-    each and are kept or dropped alike. `store` writes a table to shared
-    storage and returns it; an empty table gives none.
-    """
+
+def _grouped(docs: DataFrame, store: Callable[[DataFrame], DataFrame], least_percent: int) -> DataFrame:
+    """(doc_id, version, n_shingles, component_id) per document."""
     sketch = _sketch(F.col("text").cast("string"), band_count(least_percent))
-    sketches = docs.select(F.col("doc_id").cast("long").alias("doc_id"), sketch.alias("sketch"))
-    sketches = store(sketches.select("doc_id", "sketch.*"))
+    sketches = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _version(F.col("text")).alias("version"), sketch.alias("sketch"))
+    sketches = store(sketches.select("doc_id", "version", "sketch.*"))
     known = sketches.filter("n_shingles > 0 and doc_id is not null")
     distinct = known.groupBy("set_a", "set_b").agg(
         F.min("doc_id").alias("node"), F.max("n_shingles").alias("n_shingles"), F.first("tables").alias("tables")
@@ -247,12 +247,43 @@ def near_duplicate_groups(docs: DataFrame, store: Callable[[DataFrame], DataFram
     sets = sets.select("set_a", "set_b", F.coalesce("root", "node").alias("component_id"))
     found = sketches.drop("tables").join(sets, ["set_a", "set_b"], "left")
     component = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id")).otherwise(F.col("doc_id"))
-    return found.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
-        "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))
-    )
+    return found.select("doc_id", "version", "n_shingles", component.alias("component_id"))
+
+
+def near_duplicate_groups(docs: DataFrame, store: Callable[[DataFrame], DataFrame], least_percent: int = LEAST_PERCENT) -> DataFrame:
+    """One row per document: doc_id, n_shingles, component_id (smallest id that links reach) and kept.
+
+    Documents with equal shingle sets are compared once. A null or empty text
+    has no shingles and links with nothing, and neither has a row without an
+    id. Rows with equal ids get one row each. `store` writes a table to shared
+    storage and returns it; an empty table gives none.
+    """
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return _grouped(docs, store, least_percent).drop("version").withColumn("kept", kept)
 
 
 def drop_near_duplicates(docs: DataFrame, store: Callable[[DataFrame], DataFrame], least_percent: int = LEAST_PERCENT) -> DataFrame:
-    """The documents without near duplicates that have a smaller id; their columns are unchanged."""
-    dropped = near_duplicate_groups(docs, store, least_percent).filter("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    """One document of each group of near duplicates, the one with the smallest id; columns are unchanged.
+
+    Documents without words stay, and so do rows without an id. Where an id
+    comes with several texts, each is judged by itself; of those that would
+    stand for the same group one stays. Of rows equal in id and text one stays.
+    """
+    members = store(_grouped(docs, store, least_percent).filter("doc_id is not null"))
+    rows = members.groupBy("doc_id", "version").agg(
+        F.count("*").alias("rows"), F.first("n_shingles").alias("n_shingles"), F.first("component_id").alias("component_id")
+    )
+    stand = rows.filter("n_shingles > 0 and doc_id = component_id").groupBy("doc_id").agg(F.min("version").alias("chosen"))
+    rows = rows.join(stand, "doc_id", "left")
+    chosen = (F.col("doc_id") == F.col("component_id")) & (F.col("version") == F.col("chosen"))
+    stays = (F.col("n_shingles") == 0) | F.coalesce(chosen, F.lit(False))
+    known = store(rows.select("doc_id", "version", stays.alias("stays"), "rows").filter("not stays or rows > 1"))
+
+    def same(some: DataFrame) -> tuple[DataFrame, Column]:
+        keys = some.select(F.struct("doc_id", "version").alias(name))
+        return keys, (F.col("doc_id") == F.col(name)["doc_id"]) & (_version(F.col("text")) == F.col(name)["version"])
+
+    name = free_name(docs, "same")
+    single = docs.join(*same(known), "left_anti")
+    repeated = docs.join(*same(known.filter("stays"))).dropDuplicates([name]).drop(name)
+    return single.unionByName(repeated)

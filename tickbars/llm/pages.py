@@ -26,13 +26,18 @@ SURGE_CHARACTERS = 80
 RAW = {"script", "style", "template", "noscript", "svg", "textarea", "title", "iframe", "object"}
 #: Elements that hold no part of an article.
 APART = {"nav", "footer", "aside", "form", "head", "button", "select", "dialog", "menu"}
-#: Words of class, id or role that mark such parts.
+#: Words that mark such parts if the name of a class, id or role holds no others than these and the plain ones below.
 APART_WORDS = {
     "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
     "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "menu", "modal", "nav", "navbar", "navigation",
     "newsletter", "notice", "popup", "promo", "related", "replies", "reply", "share", "sharing", "sidebar", "signup", "social",
     "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+PLAIN_WORDS = {
+    "area", "article", "bar", "block", "bottom", "box", "container", "content", "entry", "form", "global", "header", "inner", "item", "items",
+    "left", "link", "links", "list", "main", "outer", "page", "panel", "post", "posts", "primary", "right", "secondary", "section", "site",
+    "story", "thread", "top", "unit", "wrap", "wrapper",
+}
 #: Elements inside a block of text; all others end it.
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q", "s", "samp",
@@ -45,7 +50,12 @@ _MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 
 
 def _marked_apart(attributes: str) -> bool:
-    return any(not APART_WORDS.isdisjoint(re.split(r"[^a-z]+", "".join(m).lower())) for m in _MARKS.findall(attributes))
+    """Whether a name says that the element is such a part ("site-footer"), not just that it has one ("has-sidebar")."""
+    for name in " ".join("".join(m) for m in _MARKS.findall(attributes)).split():
+        words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name) if len(word) > 1}
+        if words & APART_WORDS and words <= APART_WORDS | PLAIN_WORDS:
+            return True
+    return False
 
 
 def text_blocks(page: str) -> list[tuple[str, int, bool]]:
@@ -123,9 +133,13 @@ def text_blocks(page: str) -> list[tuple[str, int, bool]]:
 
 
 def main_text(page: str | None) -> str:
-    """The running text of a page, its blocks joined by one space; empty if there is none."""
+    """The running text of a page, its blocks joined by one space; empty if there is none.
+
+    Where the page has an article element, all running text inside it is kept, however short its parts.
+    """
     blocks = text_blocks(page or "")
-    if any(inside for _, _, inside in blocks):
+    in_article = any(inside for _, _, inside in blocks)
+    if in_article:
         blocks = [block if block[2] else ("", 0, False) for block in blocks]
     sizes = [plain for _, plain, _ in blocks]
     sums = [sum(sizes[k : k + WINDOW_BLOCKS]) for k in range(len(sizes))]
@@ -136,7 +150,7 @@ def main_text(page: str | None) -> str:
         elif start is not None:
             parts.append((max(sums[start:k]), start, k + WINDOW_BLOCKS))
             start = None
-    surges = [part for part in parts if part[0] >= SURGE_CHARACTERS] or sorted(parts)[-1:]
+    surges = [part for part in parts if in_article or part[0] >= SURGE_CHARACTERS] or sorted(parts)[-1:]
     used = sorted({k for _, a, b in surges for k in range(a, min(b, len(blocks))) if blocks[k][0]})
     return " ".join(blocks[k][0] for k in used)
 

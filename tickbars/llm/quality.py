@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from tickbars.llm.storage import free_name
 from tickbars.llm.words import scramble, split_words, text_slices
 
 #: Share of each character class in running text: lower, upper, digit, punctuation, symbol.
@@ -157,7 +158,5 @@ def with_quality(docs: DataFrame, into: str = "quality") -> DataFrame:
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass the quality rules, with their columns unchanged."""
-    name = "quality"
-    while name in docs.columns:
-        name += "_"
+    name = free_name(docs, "quality")
     return with_quality(docs, name).filter(F.col(name)["kept"]).drop(name)

@@ -190,7 +190,7 @@ def repeated_starts(docs: DataFrame, store: Callable[[DataFrame], DataFrame]) ->
 
 
 CUT = StructType(
-    [StructField("n_bytes", LongType()), StructField("n_removed", LongType()), StructField("n_spans", LongType()), StructField("kept_sha256", StringType())]
+    [StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans")] + [StructField(c, StringType()) for c in ("kept_sha256", "kept_text")]
 )
 
 
@@ -209,8 +209,10 @@ def _summary(texts: pa.Array, runs: pa.Array) -> pa.Array:
         data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
         gone = _removed(len(data), own.as_py())
         spans = np.count_nonzero(np.diff(np.concatenate(([0], gone.astype(np.int8)))) == 1)
-        rows.append((len(data), int(gone.sum()), int(spans), hashlib.sha256(data[~gone].tobytes()).hexdigest()))
-    return pa.array([dict(zip(CUT.names, row)) for row in rows], pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string())]))
+        kept = data[~gone].tobytes()
+        rows.append((len(data), int(gone.sum()), int(spans), hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")))
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()]
+    return pa.StructArray.from_arrays([pa.array([row[k] for row in rows], t) for k, t in enumerate(types)], names=CUT.names)
 
 
 @F.arrow_udf(StringType())
@@ -237,7 +239,10 @@ def with_repeats(docs: DataFrame, store: Callable[[DataFrame], DataFrame]) -> Da
 
 
 def summarize_removal(docs: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Per document: n_bytes, n_removed, n_spans and the SHA-256 of the bytes that stay."""
+    """Per document: n_bytes, n_removed, n_spans, the SHA-256 of the bytes that stay, and kept_text.
+
+    A character cut in its middle is left out of kept_text as a whole.
+    """
     return with_repeats(docs, store).select("doc_id", _summary.asNondeterministic()("text", "runs").alias("cut")).select("doc_id", "cut.*")
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from tickbars.llm.storage import free_name
+
 #: Parts of a shard that number their rows independently.
 PARTS = 4096
 
@@ -57,11 +59,14 @@ def with_shards(docs: DataFrame, shards: int, key: str = "doc_id", into: str = "
     part = F.pmod(F.xxhash64(F.lit("part"), key), F.lit(PARTS))
     place = F.struct(shard_of(F.col(key), shards).alias("shard"), shard_of(F.col(key), shards + 1).alias("grown_shard"), part.alias("part"))
     placed = docs.withColumn(into, place)
-    counts = placed.groupBy(F.col(into)["shard"].alias("_shard"), F.col(into)["part"].alias("_part")).agg(F.count("*").alias("_rows"))
-    earlier = Window.partitionBy("_shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = counts.select("_shard", "_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_first"))
-    joined = placed.join(firsts, (F.col(into)["shard"] == F.col("_shard")) & (F.col(into)["part"] == F.col("_part")))
-    within = Window.partitionBy("_shard", "_part").orderBy(key)
-    slot = F.col("_first") + F.row_number().over(within) - 1
+    counts = placed.groupBy(F.col(into)["shard"].alias("shard"), F.col(into)["part"].alias("part")).agg(F.count("*").alias("rows"))
+    earlier = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    first = F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("first")
+    found = free_name(placed, "part_of_shard")
+    firsts = counts.select("shard", "part", first).select(F.struct("shard", "part", "first").alias(found))
+    part = F.col(found)
+    joined = placed.join(firsts, (F.col(into)["shard"] == part["shard"]) & (F.col(into)["part"] == part["part"]))
+    within = Window.partitionBy(part["shard"], part["part"]).orderBy(key)
+    slot = part["first"] + F.row_number().over(within) - 1
     out = F.struct(F.col(into)["shard"].alias("shard"), F.col(into)["grown_shard"].alias("grown_shard"), slot.alias("slot"))
-    return joined.withColumn(into, out).drop("_shard", "_part", "_first")
+    return joined.withColumn(into, out).drop(found)

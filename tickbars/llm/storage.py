@@ -9,6 +9,14 @@ from pyspark.sql import DataFrame
 from tickbars.sources import workdir
 
 
+def free_name(table: DataFrame, name: str) -> str:
+    """A name like the given one that no column of the table has."""
+    taken = {column.lower() for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 class RunFolder:
     """A new folder for the intermediate tables of one run of a job.
 
