@@ -116,6 +116,16 @@ def test_snapshot_files_keep_text_exactly(spark, scratch):
     assert stored[("AAA", "2024-01-03")]["homepage_url"] == ""
 
 
+def test_snapshot_rows_with_unreadable_fields_are_set_aside(spark, scratch):
+    path = os.path.join(scratch, "2024-01-02.csv")  # made up for the test
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("ticker,sic_code,list_date,share_class_shares_outstanding\nA,12,,1e3\nB,n/a,soon,5\nC,70000,2024-01-01,many\n")
+    raw = snapshot_files.read_snapshot_files(spark, [path])
+    assert [r["ticker"] for r in validate.conform_snapshots(raw).collect()] == ["A"]
+    reasons = {r["ticker"]: r["reasons"] for r in validate.quarantine_snapshots(raw).collect()}
+    assert reasons == {"B": ["sic_code", "list_date"], "C": ["sic_code", "share_class_shares_outstanding"]}
+
+
 def test_saved_responses_bind_fields_by_name(spark, scratch):
     # Made-up venue records: the first lacks `mic`, a later one has it.
     doc = {"status": "OK", "results": [{"id": 1, "name": "One", "extra": 5}, {"name": "Two", "mic": "XTWO", "id": 2}, {"id": 2, "mic": "XTW2"}]}

@@ -18,6 +18,8 @@ DAY_EXCLUDED = (12,)
 PRICE_EXCLUDED = (2, 7, 15, 16, 20, 21, 29, 37, 52, 53)
 # Sale conditions whose price counts as last sale only while the day has none.
 FIRST_SALE_ONLY = (10, 22, 32, 33)
+# Sale conditions of a listing venue's official closing price.
+OFFICIAL_CLOSE = (15, 38)
 # Sale conditions whose size does not count toward consolidated volume.
 VOLUME_EXCLUDED = (15, 16, 38)
 
@@ -192,6 +194,11 @@ def sets_first_sale_only(conditions="conditions") -> Column:
     return has_any(conditions, FIRST_SALE_ONLY)
 
 
+def official_close() -> Column:
+    """Is the trade an uncorrected official closing print (of whatever venue)."""
+    return (F.col("correction") == 0) & (F.col("price") != 0) & has_any("conditions", OFFICIAL_CLOSE)
+
+
 def register_rule_functions(spark: SparkSession) -> list[str]:
     """Make every eligibility rule callable from SQL by name; returns the names."""
     for name, params, returns, body in RULE_FUNCTIONS:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.operators import bars, exchanges, export, lookups, reports, series, tickers, validate
+from tickbars.operators import bars, corrections, exchanges, export, lookups, reports, series, tickers, validate
 from tickbars.plans import warehouse
 from tickbars.sources import exchange_csv, store, tables, workdir
 
@@ -327,6 +327,13 @@ def trade_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return reports.trade_corrections(_valid_trades(spark, folder), notices)
 
 
+def apply_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The trades that stand after all correction notices, at their original times."""
+    notices = spark.read.parquet(tables.table_path(folder, "correction_notices"))
+    run = workdir.RunFolder(spark, "corrections")
+    return corrections.apply_corrections(_valid_trades(spark, folder), notices, run.store)
+
+
 def reporting_delays(spark: SparkSession, folder: str) -> DataFrame:
     """How long trades take to reach the consolidated tape, per day, venue and clock."""
     return reports.reporting_delays(_valid_trades(spark, folder))
@@ -342,6 +349,22 @@ def fill_minute_series(spark: SparkSession, folder: str) -> DataFrame:
     return series.fill_minute_series(bars.bars_1m(_valid_trades(spark, folder)))
 
 
+def closing_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Official or last price of each ticker and New York day."""
+    venues = exchanges.venue_table(tables.read_exchange_feed(spark, folder))
+    return series.closing_prices(_valid_trades(spark, folder), _stored_tickers(spark, folder), venues)
+
+
+def find_bad_prints(spark: SparkSession, folder: str) -> DataFrame:
+    """Trades of the live bars whose price is out of line with the trades around them."""
+    return series.find_bad_prints(_valid_trades(spark, folder))
+
+
+def bar_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each daily bar as it was known after every delivery that changed it."""
+    return bars.bar_revisions(_valid_trades(spark, folder))
+
+
 def market_index(spark: SparkSession, folder: str) -> DataFrame:
     """A daily index over all tickers, weighted by market value."""
     return series.market_index(bars.bars_1d(_valid_trades(spark, folder)), _stored_tickers(spark, folder))

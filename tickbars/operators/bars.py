@@ -17,7 +17,7 @@ third of all rows is reduced inside each map task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.functions import rules, timecols
@@ -283,3 +283,27 @@ def bars_1m_consolidated(valid: DataFrame) -> DataFrame:
 def bars_1d_consolidated(valid: DataFrame) -> DataFrame:
     """New York daily bars under consolidated-tape rules."""
     return finish_consolidated_bars(consolidated_partial_bars(valid, DAY))
+
+
+def bar_revisions(valid: DataFrame) -> DataFrame:
+    """Each daily bar as it was known after every file that brought trades of its day, files in name order.
+
+    Trades are reduced to one partial bar per file first. Partials merge
+    exactly, so a revision is the running merge of those up to its file, and a
+    window holds one row per file that reached the day.
+    """
+    per_file = partial_bars(day_trades(valid), DAY, by=["source_file"])
+    day = Window.partitionBy("ticker", "time").orderBy("source_file")
+    upto = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = per_file.select(
+        "ticker",
+        "time",
+        "source_file",
+        F.row_number().over(day).alias("revision"),
+        F.min_by("open", "open_key").over(upto).alias("open"),
+        F.max_by("close", "close_key").over(upto).alias("close"),
+        F.max("high").over(upto).alias("high"),
+        F.min("low").over(upto).alias("low"),
+        *[F.sum(c).over(upto).alias(c) for c in ("volume", "notional", "notional_rest", "count")],
+    )
+    return merged.select("ticker", "time", "source_file", "revision", *["open", "high", "low", "close", "volume"], vwap("volume"), "count")

@@ -1,4 +1,4 @@
-"""Prices over time: the last sale standing after each trade, gapless minute series and a market index."""
+"""Prices over time: last sales, closing prices, prints out of line, gapless minute series and a market index."""
 
 from __future__ import annotations
 
@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.functions import rules, timecols
-from tickbars.operators import tickers
+from tickbars.operators import bars, tickers
 
 #: Trades are followed in slices of this length, which always lie within one New York day.
 SLICE_NS = 5 * timecols.NS_PER_MINUTE
+#: A price is compared with so many trades on either side, and may differ from their median by this share.
+NEIGHBOURS = 10
+MOST_DEVIATION = 0.01
 OPEN_MINUTE, SESSION_MINUTES = 9 * 60 + 30, 390
 
 
@@ -61,6 +64,63 @@ def running_last_sale(valid: DataFrame) -> DataFrame:
     return followed.join(before, ["ticker", "slice"]).select("ticker", "time_ns", "sequence_number", "price", standing.alias("last_price"))
 
 
+def closing_prices(valid: DataFrame, stored: DataFrame, venues: DataFrame) -> DataFrame:
+    """Closing price of each ticker and New York day: the listing venue's official close, else the last sale.
+
+    A ticker is listed where its latest snapshot by that day says. Trades are
+    reduced to one row per ticker, day and venue before that is looked up.
+    """
+    keyed = valid.withColumn("_bucket_ns", bars.bucket_start_ns(bars.DAY))
+    key = bars.order_key(F.col("_bucket_ns"))
+    latest = []
+    for name, counts in (("official", rules.official_close()), ("last", rules.update_day())):
+        own = F.when(counts, key)
+        latest += [F.max_by("price", own).alias(name), F.max(own).alias(f"{name}_key")]
+    closes = keyed.groupBy("ticker", "_bucket_ns", "exchange").agg(*latest).where("official_key is not null or last_key is not null")
+    closes = closes.withColumn("date", timecols.ny_date("_bucket_ns"))
+    # `exchange` is a tinyint, so at most 256 venues are sent to the tasks
+    mics = venues.where(F.col("id").between(-128, 127) & (F.col("mic") != "")).select(F.col("id").cast("tinyint").alias("exchange"), "mic")
+    listed = tickers.attributes_on_days(closes.select("ticker", "date").distinct(), stored, ["primary_exchange"])
+    placed = closes.join(F.broadcast(mics), "exchange", "left").join(listed, ["ticker", "date"], "left")
+    at_home = F.col("mic") == F.col("reference.primary_exchange")
+    days = placed.groupBy("ticker", "date").agg(
+        F.max_by("official", F.when(at_home, F.col("official_key"))).alias("official"), F.max_by("last", "last_key").alias("last")
+    )
+    source = F.when(F.col("official").isNotNull(), "official").otherwise("last")
+    return days.select("ticker", "date", F.coalesce("official", "last").alias("close"), source.alias("source")).where("close is not null")
+
+
+def find_bad_prints(valid: DataFrame) -> DataFrame:
+    """Trades of the live bars whose price is more than 1 % off the median of the trades around them.
+
+    A trade is compared with the ten before and the ten after it on its ticker
+    and New York day, or as many as there are; of two middle prices the lower
+    counts. Copies count once. Days are searched in short slices, so a busy
+    ticker spreads over many tasks. Only trades near the ends of a slice need
+    others: those follow in a second pass over the ends of all slices.
+    """
+    key = ["ticker", "slice", "time_ns", "sequence_number"]
+    trades = bars.intraday_trades(valid).withColumn("slice", timecols.floor_div(F.col("time_ns"), SLICE_NS))
+    trades = trades.select(*key, "price").repartition("ticker", "slice").dropDuplicates(key)
+
+    def with_neighbours(rows: DataFrame, *part) -> DataFrame:
+        order = Window.partitionBy("ticker", *part).orderBy("time_ns", "sequence_number")
+        sides = [order.rowsBetween(-NEIGHBOURS, -1), order.rowsBetween(1, NEIGHBOURS)]
+        return rows.withColumn("around", F.concat(*[F.collect_list("price").over(side) for side in sides]))
+
+    whole = Window.partitionBy("ticker", "slice")
+    before = F.row_number().over(whole.orderBy("time_ns", "sequence_number")) - 1
+    placed = with_neighbours(trades, "slice").withColumn("before", before)
+    placed = placed.withColumn("to_end", F.least("before", F.count(F.lit(1)).over(whole) - 1 - F.col("before")))
+    ends = placed.where(F.col("to_end") < 2 * NEIGHBOURS)
+    ends = with_neighbours(ends, timecols.ny_date("time_ns")).where(F.col("to_end") < NEIGHBOURS)
+    compared = placed.where(F.col("to_end") >= NEIGHBOURS).unionByName(ends)
+    middle = F.call_function("div", F.size("around") - 1, F.lit(2)).cast("int")
+    median = F.when(F.size("around") > 0, F.get(F.array_sort("around"), middle))
+    found = compared.select("ticker", "time_ns", "sequence_number", "price", median.alias("median"))
+    return found.where(F.abs(F.col("price") - F.col("median")) > MOST_DEVIATION * F.abs("median"))
+
+
 def fill_minute_series(minute_bars: DataFrame) -> DataFrame:
     """One row per minute of the regular session (09:30 to 15:59 New York) for each ticker and day with a bar.
 

@@ -101,37 +101,31 @@ def daily_market_cap(daily_bars: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def attributes_on_days(days: DataFrame, stored: DataFrame, columns: list[str]) -> DataFrame:
+    """Text attributes of each (ticker, date) from the ticker's latest snapshot on or before that date.
+
+    Days are unioned with one row per snapshot and take the last snapshot
+    seen, so a ticker's window holds one row per day. The attributes come as
+    one struct, `reference`, which is null before the first snapshot.
+    """
+    nothing = F.lit(None).cast("struct<" + ",".join(f"{c}:string" for c in columns) + ">")
+    asked = days.select("ticker", "date", F.lit(1).alias("_kind"), nothing.alias("_snap"))
+    known = stored.select("ticker", F.col("time").alias("date"), *columns).distinct()
+    snaps = known.select("ticker", "date", F.lit(0).alias("_kind"), F.struct(*columns).alias("_snap"))
+    upto = Window.partitionBy("ticker").orderBy("date", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seen = asked.unionByName(snaps).withColumn("reference", F.last("_snap", ignorenulls=True).over(upto))
+    return seen.where(F.col("_kind") == 1).select("ticker", "date", "reference")
+
 
 def bars_with_reference(minute_bars: DataFrame, stored: DataFrame) -> DataFrame:
     """Minute bars with name, primary exchange and type from the latest snapshot on or before their day.
 
-    The as-of step runs per ticker over days only: the bars' distinct
-    (ticker, New York date) pairs are unioned with one row per snapshot and
-    each day takes the last snapshot seen. Minute bars then get their day's
-    attributes through an equi-join on (ticker, date), so no window ever
-    holds a busy ticker's minute bars.
+    Attributes are found once per ticker and day and then joined to the
+    minute bars, so no window ever holds a busy ticker's minute bars.
     """
+    columns = ["name", "primary_exchange", "type"]
     dated = minute_bars.withColumn("_date", timecols.ny_date_of_ts(F.col("time")))
-    days = dated.select("ticker", F.col("_date").alias("date")).distinct().select(
-        "ticker", "date", F.lit(1).alias("_kind"), F.lit(None).cast("struct<name:string,primary_exchange:string,type:string>").alias("_snap")
-    )
-    snaps = one_row_per_snapshot(stored).select(
-        "ticker",
-        F.col("time").alias("date"),
-        F.lit(0).alias("_kind"),
-        F.struct("name", "primary_exchange", "type").alias("_snap"),
-    )
-    upto = Window.partitionBy("ticker").orderBy("date", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    resolved = (
-        days.unionByName(snaps)
-        .withColumn("_ref", F.last("_snap", ignorenulls=True).over(upto))
-        .where(F.col("_kind") == 1)
-        .select("ticker", F.col("date").alias("_date"), "_ref")
-    )
-    joined = dated.join(resolved, ["ticker", "_date"], "left")
-    return joined.select(
-        *minute_bars.columns,
-        F.col("_ref.name").alias("name"),
-        F.col("_ref.primary_exchange").alias("primary_exchange"),
-        F.col("_ref.type").alias("type"),
-    )
+    days = dated.select("ticker", F.col("_date").alias("date")).distinct()
+    found = attributes_on_days(days, stored, columns).select("ticker", F.col("date").alias("_date"), F.col("reference").alias("_ref"))
+    joined = dated.join(found, ["ticker", "_date"], "left")
+    return joined.select(*minute_bars.columns, *[F.col(f"_ref.{c}").alias(c) for c in columns])

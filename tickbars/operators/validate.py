@@ -99,6 +99,8 @@ def conform_trades(valid: DataFrame, keep_source: bool = False) -> DataFrame:
 
 # ---------------------------------------------------------------- ticker snapshots
 
+#: Column that rows read from text may have: the fields whose text could not be read.
+UNREADABLE = "unreadable"
 SNAPSHOT_FILE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\.csv$"
 
 
@@ -121,17 +123,15 @@ def snapshot_failures() -> list[tuple[str, Column]]:
     ]
 
 
-def snapshot_is_valid() -> Column:
-    bad = None
-    for _, failing in snapshot_failures():
-        bad = failing if bad is None else (bad | failing)
-    return ~bad
+def snapshot_reasons(raw: DataFrame) -> Column:
+    """Names of the rules a snapshot row fails, in rule order, then of its unreadable fields; empty when it passes."""
+    reasons = F.array_compact(F.array(*[F.when(failing, F.lit(name)) for name, failing in snapshot_failures()]))
+    return F.concat(reasons, F.col(UNREADABLE)) if UNREADABLE in raw.columns else reasons
 
 
 def quarantine_snapshots(raw: DataFrame) -> DataFrame:
-    """Snapshot rows that fail a rule, with `reasons` in rule order."""
-    reasons = F.array_compact(F.array(*[F.when(failing, F.lit(name)) for name, failing in snapshot_failures()]))
-    return raw.select(*RAW_TICKER_COLUMNS).where(~snapshot_is_valid()).withColumn("reasons", reasons)
+    """Snapshot rows that fail a rule, with `reasons`."""
+    return raw.withColumn("reasons", snapshot_reasons(raw)).where(F.size("reasons") > 0).select(*RAW_TICKER_COLUMNS, "reasons")
 
 
 def conform_snapshots(raw: DataFrame, keep_source: bool = False) -> DataFrame:
@@ -146,4 +146,4 @@ def conform_snapshots(raw: DataFrame, keep_source: bool = False) -> DataFrame:
             cols.append(F.col(name))
     if keep_source:
         cols.append(F.col("snapshot_file"))
-    return raw.where(snapshot_is_valid()).select(*cols)
+    return raw.where(F.size(snapshot_reasons(raw)) == 0).select(*cols)

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.schema import RAW_TICKER_COLUMNS, TICKER_TEXT_COLUMNS
+from tickbars.operators import validate
+from tickbars.schema import RAW_TICKER_COLUMNS
 from tickbars.sources import delimited
 
 FILE_COLUMNS = [c for c in RAW_TICKER_COLUMNS if c != "snapshot_file"]
@@ -21,27 +22,30 @@ def lenient_date(c: Column) -> Column:
     return F.coalesce(c.try_cast("date"), F.try_to_date(c, "yyyyMMdd"))
 
 
+#: How the fields that are not text are read.
+READERS = {
+    "sic_code": lambda c: c.try_cast("int"),
+    "total_employees": lambda c: c.try_cast("long"),
+    "list_date": lenient_date,
+    "share_class_shares_outstanding": lambda c: c.try_cast("double"),
+    "weighted_shares_outstanding": lambda c: c.try_cast("double"),
+}
+
+
 def parse_snapshot_text(text: DataFrame) -> DataFrame:
-    """Typed raw snapshot rows from the text columns of snapshot files (with `_file`)."""
-
-    def blank_to_null(name: str) -> Column:
-        return F.when(F.col(name) == "", F.lit(None)).otherwise(F.col(name))
-
-    cols = []
-    for name in RAW_TICKER_COLUMNS:
-        if name == "snapshot_file":
-            cols.append(F.col("_file").alias("snapshot_file"))
-        elif name == "ticker" or name in TICKER_TEXT_COLUMNS:
-            cols.append(F.col(name))
-        elif name == "sic_code":
-            cols.append(blank_to_null(name).try_cast("int").alias(name))
-        elif name == "total_employees":
-            cols.append(blank_to_null(name).try_cast("long").alias(name))
-        elif name == "list_date":
-            cols.append(lenient_date(blank_to_null(name)).alias(name))
-        else:
-            cols.append(blank_to_null(name).try_cast("double").alias(name))
-    return text.select(*cols)
+    """Typed raw snapshot rows from the text columns of snapshot files (with `_file`).
+
+    An empty field is null unless it is text. `unreadable` names the fields
+    whose text cannot be read; a row with such a field fails the format checks.
+    """
+    filled = {name: F.when(F.col(name) != "", F.col(name)) for name in READERS}
+    values = {name: read(filled[name]) for name, read in READERS.items()}
+    unreadable = [F.when(filled[name].isNotNull() & values[name].isNull(), F.lit(name)) for name in READERS]
+    columns = {"snapshot_file": F.col("_file"), **values}
+    return text.select(
+        *[columns.get(name, F.col(name)).alias(name) for name in RAW_TICKER_COLUMNS],
+        F.array_compact(F.array(*unreadable)).alias(validate.UNREADABLE),
+    )
 
 
 def read_snapshot_files(spark: SparkSession, paths: list[str]) -> DataFrame:

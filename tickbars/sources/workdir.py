@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -27,3 +27,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A folder no earlier run used, for the tables and checkpoints of one job run."""
     return os.path.join(checkpoint_root(spark), "tickbars", f"{job}-{uuid.uuid4().hex}")
+
+
+class RunFolder:
+    """A new folder for the intermediate tables of one run of a job.
+
+    Written tables end the lineage, so a lost executor costs no more than the
+    work since the last one.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self._spark = spark
+        self._path = new_run_folder(spark, job)
+        self._tables = 0
+
+    def store(self, table: DataFrame) -> DataFrame:
+        """Write a table as Parquet and return it as read from there."""
+        self._tables += 1
+        path = os.path.join(self._path, f"table-{self._tables}")
+        table.write.parquet(path)
+        return self._spark.read.schema(table.schema).parquet(path)
