@@ -1,12 +1,12 @@
-"""Intermediate tables in the storage that all machines of a cluster share."""
+"""Intermediate tables of the corpus operators: where they are written, and free names for their helper columns."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame
 
-from tickbars.sources import workdir
+from tickbars.sources.workdir import RunFolder
+
+__all__ = ["RunFolder", "free_name"]
 
 
 def free_name(table: DataFrame, name: str) -> str:
@@ -15,23 +15,3 @@ def free_name(table: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
-
-
-class RunFolder:
-    """A new folder for the intermediate tables of one run of a job.
-
-    Written tables end the lineage, so a lost executor costs no more than the
-    work since the last one.
-    """
-
-    def __init__(self, spark, job: str):
-        self._spark = spark
-        self._path = workdir.new_run_folder(spark, job)
-        self._tables = 0
-
-    def store(self, table: DataFrame) -> DataFrame:
-        """Write a table as Parquet and return it as read from there."""
-        self._tables += 1
-        path = os.path.join(self._path, f"table-{self._tables}")
-        table.write.parquet(path)
-        return self._spark.read.schema(table.schema).parquet(path)
