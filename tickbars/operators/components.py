@@ -21,7 +21,8 @@ def connected_components(edges: DataFrame, store: Callable[[DataFrame], DataFram
         return rows.groupBy("a").agg(F.min("b").alias("least"))
 
     def state(rows: DataFrame) -> tuple:
-        return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64("a", "b") / 2**20)).first())
+        # whole numbers, so that the order of the rows makes no difference
+        return tuple(rows.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
 
     edges = edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     edges = store(edges.distinct())
