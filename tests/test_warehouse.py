@@ -228,3 +228,23 @@ def test_partition_filter_takes_thousands_of_days(spark):
     assert days.where(store.in_partitions(store.TRADES, wanted)).count() == 5000
     assert days.where(store.in_partitions(store.TRADES, {(None,)})).count() == 1
     assert days.where(store.in_partitions(store.TRADES, set())).count() == 0
+
+
+def test_files_loaded_together_keep_data_files_of_their_own(spark, raw, scratch):
+    names = sorted((r[0] for r in raw.select("source_file").distinct().collect()), reverse=True)[:6]
+    some = raw.where(F.col("source_file").isin(names))
+    writes = []
+    path = store.table_path(scratch, store.TRADES)
+    with pytest.MonkeyPatch.context() as patch:
+        write = store.write_table
+        patch.setattr(store, "write_table", lambda *args: (writes.append(args[1]), write(*args)))
+        assert warehouse.ingest_trade_files(spark, some, scratch, bar_tables=[store.AGG1M, store.AGG1D_INTRA]) == names
+    assert writes.count(store.TRADES) == writes.count(store.AGG1M) == 1
+    for name in (store.TRADES, store.AGG1M, store.AGG1D_INTRA):
+        stored = store.read_table(spark, store.table_path(scratch, name))
+        per_file = stored.groupBy("_metadata.file_path").agg(F.count_distinct("load_id").alias("loads"))
+        assert per_file.where("loads > 1").count() == 0
+        assert {r[0] for r in stored.select("load_id").distinct().collect()} == set(names)
+    assert all(store.has_reached(spark, path, name, "committed") for name in names)
+    assert_same_rows(warehouse.read_trades(spark, scratch).collect(), _expected_trades(some).collect())
+    assert_same_rows(warehouse.read_bars(spark, scratch, store.AGG1D_INTRA).collect(), bars.bars_1d_intraday(validate.valid_trades(some)).collect())
