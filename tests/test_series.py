@@ -49,6 +49,9 @@ def test_minute_series_across_the_clock_change(spark):
     assert len(found) == len(by_time) == 3 * 390
     assert by_time["2024-03-08 09:30"] == (5.0, 0, 0) and by_time["2024-03-08 09:31"] == (6.0, 10, 2) and by_time["2024-03-08 15:59"] == (6.0, 0, 0)
     assert by_time["2024-03-11 09:30"] == (7.0, 10, 2) and by_time["2024-03-12 15:59"] == (None, 0, 0)
+    # the minutes are laid out after the bars are sorted, so no task sorts all of them
+    plan = series.fill_minute_series(bars)._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.index("Generate") < plan.index("Window")
 
 
 def test_bad_prints_equal_looking_around_each_trade(spark):

@@ -125,28 +125,26 @@ def fill_minute_series(minute_bars: DataFrame) -> DataFrame:
     """One row per minute of the regular session (09:30 to 15:59 New York) for each ticker and day with a bar.
 
     A minute without a bar keeps the close of the latest earlier bar of that
-    day, early ones included, and has no volume. The session's minutes are
-    laid between the day's bars, at most one a minute, and take the last one
-    before them.
+    day, early ones included, and has no volume. Each bar yields the session's
+    minutes up to the next one, and a day's first bar also those before it, so
+    only bars are sorted, never the minutes laid out from them.
     """
-    bar = F.struct("time", "close", "volume", "count")
-    days = minute_bars.groupBy("ticker", timecols.ny_date_of_ts(F.col("time")).alias("date")).agg(F.collect_list(bar).alias("bars"))
+    dated = minute_bars.withColumn("date", timecols.ny_date_of_ts(F.col("time")))
     local_open = F.unix_date("date").cast("long") * timecols.US_PER_DAY + OPEN_MINUTE * 60 * 1_000_000
     first = F.unix_micros(F.to_utc_timestamp(F.timestamp_micros(local_open), timecols.NEW_YORK))
-    minutes = F.transform(F.sequence(F.lit(0), F.lit(SESSION_MINUTES - 1)), lambda i: F.timestamp_micros(first + i.cast("long") * 60_000_000))
-    entries = F.concat(
-        F.transform("bars", lambda b: F.struct(b["time"].alias("time"), F.lit(False).alias("asked"), b.alias("bar"))),
-        F.transform(minutes, lambda t: F.struct(t.alias("time"), F.lit(True).alias("asked"), F.lit(None).alias("bar"))),
-    )
-    laid = days.select("ticker", "date", F.inline(entries))
-    upto = Window.partitionBy("ticker", "date").orderBy("time", "asked").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    last = laid.withColumn("bar", F.last("bar", ignorenulls=True).over(upto)).where("asked")
-    own = F.coalesce(F.col("bar.time") == F.col("time"), F.lit(False))
-    return last.select(
+    minute = F.call_function("div", F.unix_micros("time") - first, F.lit(60_000_000)).cast("int")
+    day = Window.partitionBy("ticker", "date").orderBy("time")
+    placed = dated.select("ticker", "date", "time", "close", "volume", "count", first.alias("first"), minute.alias("own"))
+    placed = placed.withColumns({"earlier": F.lag("own").over(day), "next": F.lead("own").over(day)})
+    start = F.when(F.col("earlier").isNull(), F.lit(0)).otherwise(F.greatest("own", F.lit(0)))
+    end = F.least(F.coalesce(F.col("next") - 1, F.lit(SESSION_MINUTES - 1)), F.lit(SESSION_MINUTES - 1))
+    spans = placed.withColumns({"start": start, "end": end}).where("start <= end")
+    laid = spans.withColumn("minute", F.explode(F.sequence("start", "end")))
+    return laid.select(
         "ticker",
-        "time",
-        F.col("bar.close").alias("close"),
-        *[F.when(own, F.col(f"bar.{c}")).otherwise(F.lit(0)).cast("long").alias(c) for c in ("volume", "count")],
+        F.timestamp_micros(F.col("first") + F.col("minute").cast("long") * 60_000_000).alias("time"),
+        F.when(F.col("minute") >= F.col("own"), F.col("close")).alias("close"),
+        *[F.when(F.col("minute") == F.col("own"), F.col(c)).otherwise(F.lit(0)).cast("long").alias(c) for c in ("volume", "count")],
     )
 
 
