@@ -248,3 +248,21 @@ def test_files_loaded_together_keep_data_files_of_their_own(spark, raw, scratch)
     assert all(store.has_reached(spark, path, name, "committed") for name in names)
     assert_same_rows(warehouse.read_trades(spark, scratch).collect(), _expected_trades(some).collect())
     assert_same_rows(warehouse.read_bars(spark, scratch, store.AGG1D_INTRA).collect(), bars.bars_1d_intraday(validate.valid_trades(some)).collect())
+
+
+def test_snapshot_files_are_written_together_as_loads_of_their_own(spark, sf001, scratch):
+    rawt = tables.read_raw_tickers(spark, sf001)
+    names = sorted(r[0] for r in rawt.select("snapshot_file").distinct().collect())[:5]
+    some = rawt.where(F.col("snapshot_file").isin(names))
+    writes = []
+    with pytest.MonkeyPatch.context() as patch:
+        write = store.write_table
+        patch.setattr(store, "write_table", lambda *args: (writes.append(args[1]), write(*args)))
+        warehouse.append_ticker_snapshots(spark, some, scratch)
+        warehouse.append_ticker_snapshots(spark, some, scratch)
+    assert writes.count(store.TICKERS) == 1
+    stored = store.read_table(spark, store.table_path(scratch, store.TICKERS))
+    per_file = stored.groupBy("_metadata.file_path").agg(F.count_distinct("load_id").alias("loads"))
+    assert per_file.where("loads > 1").count() == 0
+    expected = validate.conform_snapshots(some)
+    assert_same_rows(stored.select(*expected.columns).collect(), expected.collect())
