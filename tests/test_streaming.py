@@ -115,3 +115,15 @@ def test_two_enriching_streams_into_one_sink_lose_nothing(spark, sf001, scratch)
         trades.where(part).write.parquet(arrivals)
         ingest.start_enrich_stream(spark.readStream.schema(trades.schema).parquet(arrivals), lookup, sink, checkpoint).awaitTermination()
     assert sorted(r["sequence_number"] for r in spark.read.parquet(sink).collect()) == list(range(1, 14))
+
+
+def test_a_batch_read_by_one_task_is_spread_over_the_cores(spark, sf001, scratch, monkeypatch):
+    raw = tables.read_raw_trades(spark, sf001).coalesce(1)
+    parts = []
+    add = warehouse.add_bar_partials
+    monkeypatch.setattr(warehouse, "add_bar_partials", lambda s, r, rows, *rest: (parts.append(rows.rdd.getNumPartitions()), add(s, r, rows, *rest)))
+    for _ in range(2):
+        ingest.ingest_trade_batch(spark, raw, 0, scratch, "spread", [store.AGG1M, store.AGG1D_INTRA], store_trades=False)
+    assert parts[0] == spark.sparkContext.defaultParallelism
+    expected = bars.bars_1d_intraday(validate.valid_trades(raw))
+    assert_same_rows(warehouse.read_bars(spark, scratch, store.AGG1D_INTRA).collect(), expected.collect())
