@@ -266,3 +266,16 @@ def test_snapshot_files_are_written_together_as_loads_of_their_own(spark, sf001,
     assert per_file.where("loads > 1").count() == 0
     expected = validate.conform_snapshots(some)
     assert_same_rows(stored.select(*expected.columns).collect(), expected.collect())
+
+
+def test_backfill_reads_a_table_of_many_files_a_few_times(spark, raw, scratch, monkeypatch):
+    names = sorted((r[0] for r in raw.select("source_file").distinct().collect()), reverse=True)
+    assert len(names) > warehouse.BACKFILL_READS * warehouse.FILES_AT_ONCE
+    writes, copies = [], []
+    write, stage = store.write_table, store.stage
+    monkeypatch.setattr(store, "write_table", lambda *args: (writes.append(args[1]), write(*args)))
+    monkeypatch.setattr(store, "stage", lambda *args: (copies.append(args[2]), stage(*args))[1])
+    assert warehouse.ingest_trade_files(spark, raw, scratch) == names
+    assert writes.count(store.TRADES) == warehouse.BACKFILL_READS and writes.count(store.QUARANTINE_TRADES) == 1
+    assert copies == []
+    assert_same_rows(warehouse.read_trades(spark, scratch).collect(), _expected_trades(raw).collect())
