@@ -127,3 +127,18 @@ def test_a_batch_read_by_one_task_is_spread_over_the_cores(spark, sf001, scratch
     assert parts[0] == spark.sparkContext.defaultParallelism
     expected = bars.bars_1d_intraday(validate.valid_trades(raw))
     assert_same_rows(warehouse.read_bars(spark, scratch, store.AGG1D_INTRA).collect(), expected.collect())
+
+
+def test_a_replayed_batch_is_not_computed_again(spark, scratch, monkeypatch):
+    trades = golden_trades(spark)
+    computed = []
+    rows_of = warehouse.stored_trade_rows
+    monkeypatch.setattr(warehouse, "stored_trade_rows", lambda *args: (computed.append(args[1]), rows_of(*args))[1])
+    for _ in range(2):
+        ingest.ingest_trade_batch(spark, trades, 0, scratch, "stream", [store.AGG1M])
+    assert computed == [ingest.load_id_of("stream", 0)]
+    # a batch that did not reach every table is applied to the rest
+    ingest.ingest_trade_batch(spark, trades, 0, scratch, "stream", [store.AGG1M, store.AGG1D])
+    valid = validate.valid_trades(trades)
+    assert_same_rows(warehouse.read_bars(spark, scratch, store.AGG1M).collect(), bars.bars_1m(valid).collect())
+    assert_same_rows(warehouse.read_bars(spark, scratch, store.AGG1D).collect(), bars.bars_1d(valid).collect())

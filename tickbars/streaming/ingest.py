@@ -48,6 +48,10 @@ def ingest_trade_batch(
 ) -> None:
     """Apply one micro-batch of raw trades to the warehouse at `root`, once per `prefix` (the stream's name) and batch."""
     load_id = load_id_of(prefix, batch_id)
+    tables = ALL_BARS if bar_tables is None else bar_tables
+    kept = [*tables, *([store.TRADES, store.QUARANTINE_TRADES + "_streamed"] if store_trades else [])]
+    if all(store.has_reached(spark, store.table_path(root, name), load_id, "committed") for name in kept):
+        return
     # A batch may be one file that a single task reads; the work that follows is spread over all cores.
     tasks = spark.sparkContext.defaultParallelism
     rows = warehouse.stored_trade_rows(batch, load_id).repartition(tasks, "ticker", "time_ns").persist()
@@ -57,7 +61,6 @@ def ingest_trade_batch(
             warehouse.append_load(spark, store.TRADES, store.table_path(root, store.TRADES), rows, load_id, root, load_rows)
             bad = warehouse.quarantined_trade_rows(batch, load_id)
             warehouse.append_quarantine(spark, root, bad, load_id)
-        tables = ALL_BARS if bar_tables is None else bar_tables
         if tables:
             warehouse.add_bar_partials(spark, root, rows, load_id, tables, load_rows)
     finally:
