@@ -279,3 +279,17 @@ def test_backfill_reads_a_table_of_many_files_a_few_times(spark, raw, scratch, m
     assert writes.count(store.TRADES) == warehouse.BACKFILL_READS and writes.count(store.QUARANTINE_TRADES) == 1
     assert copies == []
     assert_same_rows(warehouse.read_trades(spark, scratch).collect(), _expected_trades(raw).collect())
+
+
+def test_backfill_reads_the_trades_once_to_plan_its_files(spark, sf001, scratch):
+    raw = tables.read_raw_trades(spark, sf001)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(name: str) -> str:
+        read.add(1)
+        return name
+
+    name = F.udf(counted, "string").asNondeterministic()("source_file")
+    warehouse.ingest_trade_files(spark, raw.withColumn("source_file", name), scratch, files_per_load=1000)
+    # the plan with its counts, the quarantine and the load
+    assert read.value == 3 * raw.count()
