@@ -293,3 +293,11 @@ def test_backfill_reads_the_trades_once_to_plan_its_files(spark, sf001, scratch)
     warehouse.ingest_trade_files(spark, raw.withColumn("source_file", name), scratch, files_per_load=1000)
     # the plan with its counts, the quarantine and the load
     assert read.value == 3 * raw.count()
+
+
+def test_bars_of_one_month_are_written_by_several_tasks(spark, scratch):
+    bars = spark.range(1_500_000).select(
+        F.sha2(F.col("id").cast("string"), 512).alias("ticker"), F.timestamp_seconds("id").alias("time"), F.lit(202401).alias("month")
+    )
+    store.write_table(spark, store.AGG1M, bars, scratch, "replace")
+    assert len(store.read_table(spark, scratch).inputFiles()) > 1
