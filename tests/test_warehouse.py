@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from comparing import assert_same_rows
-from tickbars.operators import bars, validate
+from tickbars.operators import bars, reports, validate
 from tickbars.plans import warehouse
 from tickbars.schema import TRADE_COLUMNS
 from tickbars.sources import store, tables
@@ -301,3 +301,32 @@ def test_bars_of_one_month_are_written_by_several_tasks(spark, scratch):
     )
     store.write_table(spark, store.AGG1M, bars, scratch, "replace")
     assert len(store.read_table(spark, scratch).inputFiles()) > 1
+
+
+def test_backfill_plan_checks_names_by_file(spark, monkeypatch):
+    checked = spark.sparkContext.accumulator(0)
+    file_date = reports.file_date
+
+    def counted(day):
+        checked.add(1)
+        return day
+
+    monkeypatch.setattr(reports, "file_date", lambda name: F.udf(counted, "date")(file_date(name)))
+    files = spark.range(1000).selectExpr("concat(if(id % 6 = 0, 'notes', '2024-01-0' || id % 6), '.csv.zst') AS path")
+    plan = reports.plan_backfill(files, "2024-01-03").orderBy("load_order").collect()
+    assert [(r["path"][:10], str(r["file_date"]), r["load_order"]) for r in plan] == [
+        ("2024-01-03", "2024-01-03", 1),
+        ("2024-01-02", "2024-01-02", 2),
+        ("2024-01-01", "2024-01-01", 3),
+    ]
+    assert checked.value < 50
+
+
+def test_input_of_a_table_write_is_read_by_all_cores(spark, scratch):
+    source, path = os.path.join(scratch, "source"), os.path.join(scratch, "stored")
+    rows = spark.range(400).select(F.col("id").cast("string").alias("ticker"), F.timestamp_seconds("id").alias("time"), F.lit(202401).alias("month"))
+    rows.repartition(40).write.parquet(source)
+    setting = spark.conf.get("spark.sql.files.minPartitionNum", None)
+    store.write_table(spark, store.AGG1M, spark.read.parquet(source).withColumn("part", F.spark_partition_id()), path, "replace")
+    assert store.read_table(spark, path).select("part").distinct().count() == 40
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) == setting
